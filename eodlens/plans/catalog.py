@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlens.plans import envelope_ingest as env_ingest
+from eodlens.plans import file_ingest, fx, market, overview, page_ingest, positions, quality, screens
 from eodlens.plans import flows as flow_reports_mod
+from eodlens.plans import quotes as quotes_mod
 from eodlens.sources.envelopes import envelope_long_rows
 from eodlens.sources.landed import read_landed
 
@@ -121,3 +123,228 @@ def security_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_flow_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return flow_reports_mod.approx_flow_quantiles(_flows(spark, root))
+
+
+# --------------------------------------------------- pages, files, ticks
+
+def _positions(spark: SparkSession, root: str) -> DataFrame:
+    return page_ingest.futures_positions(read_landed(spark, root, "futures_pages"))
+
+
+def _rates(spark: SparkSession, root: str) -> DataFrame:
+    return page_ingest.fx_rates(read_landed(spark, root, "rate_pages"))
+
+
+def _board(spark: SparkSession, root: str) -> DataFrame:
+    return page_ingest.fx_board(read_landed(spark, root, "rate_pages"))
+
+
+def _totals(spark: SparkSession, root: str) -> DataFrame:
+    return env_ingest.investor_totals(read_landed(spark, root, "investor_reports"))
+
+
+def _daily(spark: SparkSession, root: str) -> DataFrame:
+    return env_ingest.market_daily(read_landed(spark, root, "turnover_reports"))
+
+
+def _funds(spark: SparkSession, root: str) -> DataFrame:
+    return file_ingest.fundamentals(read_landed(spark, root, "fundamentals_files"))
+
+
+def _quotes(spark: SparkSession, root: str) -> DataFrame:
+    return file_ingest.quotes(read_landed(spark, root, "quote_ticks"))
+
+
+def _ticks(spark: SparkSession, root: str) -> DataFrame:
+    return read_landed(spark, root, "quote_ticks")
+
+
+def _latest_day(df: DataFrame, col: str) -> str:
+    row = df.agg({col: "max"}).first()
+    return str(row[0]) if row and row[0] is not None else "1970-01-01"
+
+
+def ingest_futures_pages(spark: SparkSession, root: str) -> DataFrame:
+    return _positions(spark, root)
+
+
+def ingest_rate_history_pages(spark: SparkSession, root: str) -> DataFrame:
+    return _rates(spark, root)
+
+
+def ingest_rate_board_pages(spark: SparkSession, root: str) -> DataFrame:
+    return _board(spark, root)
+
+
+def ingest_fundamentals_files(spark: SparkSession, root: str) -> DataFrame:
+    return _funds(spark, root)
+
+
+def ingest_quote_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return _quotes(spark, root)
+
+
+def html_table_grid(spark: SparkSession, root: str, table_index: int = 2) -> DataFrame:
+    return page_ingest.futures_grids(read_landed(spark, root, "futures_pages"), table_index)
+
+
+def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    return page_ingest.rate_table_rows(read_landed(spark, root, "rate_pages"))
+
+
+# ---------------------------------------------------------------- market
+
+def investor_summary(spark: SparkSession, root: str) -> DataFrame:
+    return market.investor_summary(_totals(spark, root))
+
+
+def market_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return market.market_turnover(_daily(spark, root))
+
+
+def investor_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    return market.investor_totals_check(_totals(spark, root))
+
+
+def turnover_index_check(spark: SparkSession, root: str) -> DataFrame:
+    return market.turnover_index_check(_daily(spark, root))
+
+
+def investor_net_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    return market.investor_net_cumulative(_totals(spark, root))
+
+
+def turnover_rolling_average(spark: SparkSession, root: str) -> DataFrame:
+    return market.turnover_rolling_average(_daily(spark, root))
+
+
+def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return market.trading_calendar(_daily(spark, root))
+
+
+# -------------------------------------------------------------------- fx
+
+def fx_history(spark: SparkSession, root: str, as_of=None, currency: str = "USD",
+               months: int = 6) -> DataFrame:
+    rates = _rates(spark, root)
+    as_of = as_of or _latest_day(rates, "rate_date")
+    return fx.fx_history(rates, as_of, currency, months)
+
+
+def fx_spot(spark: SparkSession, root: str) -> DataFrame:
+    return fx.fx_spot(_board(spark, root))
+
+
+def fx_ewma(spark: SparkSession, root: str) -> DataFrame:
+    return fx.fx_ewma(_rates(spark, root))
+
+
+def fx_month_end_rates(spark: SparkSession, root: str) -> DataFrame:
+    return fx.fx_month_end_rates(_rates(spark, root))
+
+
+def fx_spread_history(spark: SparkSession, root: str) -> DataFrame:
+    return fx.fx_spread_history(_rates(spark, root))
+
+
+def fx_board_history_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    pages = read_landed(spark, root, "rate_pages")
+    fetched = pages.where("kind = 'board'").select("page_id", "fetched_at")
+    return fx.fx_board_history_reconcile(page_ingest.fx_board(pages), fetched, page_ingest.fx_rates(pages))
+
+
+# --------------------------------------------------------------- futures
+
+def futures_open_interest(spark: SparkSession, root: str) -> DataFrame:
+    return positions.futures_open_interest(_positions(spark, root))
+
+
+def futures_oi_changes(spark: SparkSession, root: str) -> DataFrame:
+    return positions.futures_oi_changes(_positions(spark, root))
+
+
+# ---------------------------------------------------------------- screens
+
+def value_screen(spark: SparkSession, root: str) -> DataFrame:
+    return screens.value_screen(_funds(spark, root))
+
+
+def value_screen_history(spark: SparkSession, root: str) -> DataFrame:
+    return screens.value_screen_history(_funds(spark, root))
+
+
+def screen_entries_exits(spark: SparkSession, root: str) -> DataFrame:
+    funds = _funds(spark, root)
+    return screens.screen_entries_exits(screens.value_screen_history(funds), funds)
+
+
+def screened_common_buys(spark: SparkSession, root: str) -> DataFrame:
+    return screens.screened_common_buys(flow_reports_mod.common_buys(_flows(spark, root)), _funds(spark, root))
+
+
+# --------------------------------------------------------------- overview
+
+def daily_overview(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    totals = _totals(spark, root)
+    as_of = as_of or _latest_day(totals, "trade_date")
+    return overview.daily_overview(totals, _positions(spark, root), _rates(spark, root), as_of)
+
+
+def daily_positioning(spark: SparkSession, root: str) -> DataFrame:
+    return overview.daily_positioning(_flows(spark, root), _totals(spark, root), _positions(spark, root))
+
+
+# ---------------------------------------------------------------- quality
+
+def flow_report_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.flow_report_quality(read_landed(spark, root, "flow_reports"))
+
+
+def flow_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.flow_coverage_gaps(read_landed(spark, root, "flow_reports"), _daily(spark, root))
+
+
+# ----------------------------------------------------------------- quotes
+
+def quote_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.quote_minute_bars(_quotes(spark, root))
+
+
+def quote_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.quote_daily_summary(_quotes(spark, root))
+
+
+def top_movers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return quotes_mod.top_movers(quotes_mod.quote_daily_summary(_quotes(spark, root)), k)
+
+
+def quote_vwap(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.quote_vwap(_quotes(spark, root))
+
+
+def quote_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.quote_latest_state(_quotes(spark, root))
+
+
+def watchlist_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.watchlist_quotes(_quotes(spark, root), read_landed(spark, root, "watchlist"))
+
+
+def quote_poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.quote_poll_gaps(_ticks(spark, root))
+
+
+def quote_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.quote_delivery_lag(_ticks(spark, root))
+
+
+def approx_distinct_quoted_securities(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.approx_distinct_quoted_securities(_ticks(spark, root))
+
+
+def approx_tick_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.approx_tick_heavy_hitters(_ticks(spark, root))
+
+
+def approx_trade_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return quotes_mod.approx_trade_size_percentiles(_quotes(spark, root))
