@@ -8,14 +8,22 @@ they also run over tables already written by :mod:`eodlens.plans.refresh`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eodlens.plans import envelope_ingest as env_ingest
 from eodlens.plans import file_ingest, fx, market, overview, page_ingest, positions, quality, screens
 from eodlens.plans import flows as flow_reports_mod
 from eodlens.plans import quotes as quotes_mod
+from eodlens.plans import flow_table
+from eodlens.session import checkpoint_dir, scratch_path
+from eodlens.sources import sinks
 from eodlens.sources.envelopes import envelope_long_rows
 from eodlens.sources.landed import read_landed
+from eodlens.streaming import flows as stream_flows
+from eodlens.streaming import quotes as stream_quotes
 
 # Defaults of the dashboard views.
 DEFAULT_TOP_K = 50
@@ -348,3 +356,67 @@ def approx_tick_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_trade_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return quotes_mod.approx_trade_size_percentiles(_quotes(spark, root))
+
+
+# ------------------------------------------- maintained tables and streams
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the session's shared checkpoint folder."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def flow_upsert_merge(spark: SparkSession, root: str, split_at=None) -> DataFrame:
+    """Build the table from fetches landed before ``split_at``, then merge
+    the later fetches into it in place; the result equals a full ingest.
+    ``split_at`` defaults to two weeks before the newest fetch."""
+    landed = read_landed(spark, root, "flow_reports")
+    if split_at is None:
+        newest = landed.agg({"fetched_at": "max"}).first()[0]
+        split_at = (newest - datetime.timedelta(days=14)) if newest else datetime.datetime(1970, 1, 1)
+    table = _fresh_folder(spark, "security-flows")
+    staging = checkpoint_dir(spark)
+    cut = F.lit(split_at).cast("timestamp_ntz")
+    flow_table.merge_fetches(spark, landed.where(F.col("fetched_at") < cut), table, staging)
+    flow_table.merge_fetches(spark, landed.where(F.col("fetched_at") >= cut), table, staging)
+    return flow_table.read_security_flows(spark, table)
+
+
+def flow_reports_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the flow stream over the landed fetches and return the table."""
+    work = _fresh_folder(spark, "flow-stream")
+    stream_flows.run_flow_refresh(spark, root, f"{work}/security_flows", f"{work}/checkpoint",
+                                  checkpoint_dir(spark), file_glob="flow_reports.parquet")
+    return flow_table.read_security_flows(spark, f"{work}/security_flows")
+
+
+def _run_quote_stream(spark: SparkSession, root: str, with_bars: bool) -> str:
+    work = _fresh_folder(spark, "quote-stream")
+    stream_quotes.run_quote_stream(
+        spark, root, f"{work}/quotes", f"{work}/late_ticks", f"{work}/checkpoint",
+        checkpoint_dir(spark), bars_table=f"{work}/bars" if with_bars else None,
+        file_glob="quote_ticks.parquet")
+    if with_bars:
+        stream_quotes.flush_bars(spark, f"{work}/quotes", f"{work}/bars")
+    return work
+
+
+def quote_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_quote_stream(spark, root, with_bars=False)
+    return stream_quotes.read_quotes(spark, f"{work}/quotes")
+
+
+def quote_stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_quote_stream(spark, root, with_bars=True)
+    return stream_quotes.read_bars(spark, f"{work}/bars")
+
+
+def json_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each day's common buys as one ordered JSON array; also written as one
+    document per day under ``out`` (a fresh shared folder by default)."""
+    common = flow_reports_mod.common_buys(_flows(spark, root))
+    records = sinks.json_records(common, "trade_date", "rank",
+                                 ["security_code", "security_name", "foreign_net", "trust_net"])
+    target = out or _fresh_folder(spark, "common-buys-json")
+    sinks.write_json_documents(records, "trade_date", target)
+    return spark.read.text(target).select(
+        F.col("trade_date").cast("date").alias("trade_date"), F.col("value").alias("records"))

@@ -100,9 +100,11 @@ def tick_millis(c="tlong") -> F.Column:
     return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.try_cast("bigint"))
 
 
-def type_quotes(ticks: DataFrame) -> DataFrame:
-    """Raw quote fields to typed columns (no deduplication)."""
+def type_quotes(ticks: DataFrame, keep=()) -> DataFrame:
+    """Raw quote fields to typed columns (no deduplication), plus the raw
+    columns named in ``keep``."""
     return ticks.select(
+        *[F.col(c) for c in keep],
         F.lower(F.trim("ex")).alias("market"),
         F.col("c").alias("security_code"),
         strip_ws("n").alias("security_name"),

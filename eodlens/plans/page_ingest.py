@@ -13,10 +13,7 @@ from eodlens.functions.dates import slash_date
 from eodlens.functions.numbers import decimal_or_null, lenient_long
 from eodlens.functions.text import remove_ws
 from eodlens.operators.cleaning import (
-    drop_empty_columns,
-    drop_empty_rows,
     exclude_matching,
-    grid_width,
     keep_latest,
     name_by_position,
     require_element,
@@ -75,21 +72,19 @@ def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
     """Landed futures pages -> ``futures_positions`` and quarantine.
 
     Per page_date the latest fetch counts. Its third table's grid loses
-    all-empty rows, then all-empty columns (decided per page), and must be
-    15 wide. After five heading rows and the total, subtotal and repeated
-    heading rows, each product's rows are labelled dealer, trust, foreign by
+    all-empty rows, then all-empty columns (decided per page, in the same
+    pass that parses the page), and must be 15 wide. After five heading
+    rows and the total, subtotal and repeated heading rows, each
+    product's rows are labelled dealer, trust, foreign by
     their order on the page; a product without exactly three rows is
     quarantined and left out.
     """
-    chosen = keep_latest(futures_pages, ["page_date"],
-                         [F.col("fetched_at").desc(), F.col("page_id").desc()])
-    grids = futures_grids(chosen, keep_missing=True)
-    cleaned = grids.select("page_id", "page_date",
-                           drop_empty_columns(drop_empty_rows("grid")).alias("grid"),
-                           F.col("grid").isNull().alias("_missing"))
-    width = grid_width("grid")
+    grids = html_table_grid(futures_pages, "html", ["page_id", "page_date", "fetched_at"],
+                            FUTURES_TABLE_INDEX, keep_missing=True, drop_empty=True)
+    cleaned = keep_latest(grids, ["page_date"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    width = F.coalesce(F.size(F.get(F.col("grid"), 0)), F.lit(0))
     cleaned = cleaned.withColumn(
-        "_reason", F.when(F.col("_missing"), F.lit("missing_table"))
+        "_reason", F.when(F.col("grid").isNull(), F.lit("missing_table"))
                     .when(width != len(FUTURES_COLUMNS),
                           F.concat(F.lit("grid_width_"), width.cast("string"))))
     page_quarantine = cleaned.where(F.col("_reason").isNotNull()).select(

@@ -29,23 +29,39 @@ def _id_schema(df: DataFrame, ids: Sequence[str]) -> str:
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in ids)
 
 
+def spread_pages(pages: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Spread pages over at least the cluster's default parallelism.
+
+    Parsing costs far more per byte than reading, so a few large files must
+    not become a few long parse tasks. The page feeds grow with the span of
+    the archive only (a few pages a day), so this shuffle is small; an
+    explicit partition count also keeps adaptive execution from merging
+    the parse back into one task.
+    """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(max(1, parallelism), *ids)
+
+
 def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index: int = 2,
-                    keep_missing: bool = False) -> DataFrame:
+                    keep_missing: bool = False, drop_empty: bool = False) -> DataFrame:
     """The ``index``-th table of every page as ``grid ARRAY<ARRAY<STRING>>``.
 
     Tables count in document order from 0; header rows (``<thead>``, or
     leading all-``<th>`` rows) are left out; spans repeat their text; blank
     cells are NULL; short rows are padded. Pages without that table give no
-    row, or a NULL grid with ``keep_missing``.
+    row, or a NULL grid with ``keep_missing``. With ``drop_empty``, all-NULL
+    rows and then all-NULL columns are removed in the same pass (see
+    :func:`eodlens.operators.cleaning.drop_empty_rows` for the column form).
     """
     ids = list(ids)
     schema = f"{_id_schema(pages, ids)}, table_index int, grid {GRID_TYPE}"
 
     grid_of = html_parse.table_grid
+    clean = html_parse.drop_empty if drop_empty else (lambda g: g)
 
     def extract(batches):
         for pdf in batches:
-            grids = [grid_of(h, index) for h in pdf[html_col]]
+            grids = [clean(grid_of(h, index)) for h in pdf[html_col]]
             out = pdf[ids].copy()
             out["table_index"] = index
             out["grid"] = grids
@@ -53,7 +69,7 @@ def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index:
                 out = out[[g is not None for g in grids]]
             yield out
 
-    return pages.select(*ids, html_col).mapInPandas(extract, schema)
+    return spread_pages(pages.select(*ids, html_col), ids[:1]).mapInPandas(extract, schema)
 
 
 def html_table_rows(pages: DataFrame, html_col: str, ids: Sequence[str], title: str) -> DataFrame:
@@ -83,7 +99,7 @@ def html_table_rows(pages: DataFrame, html_col: str, ids: Sequence[str], title:
                     records["elements"].append(elements)
             yield frame(records, columns=ids + ["row_pos", "elements"])
 
-    return pages.select(*ids, html_col).mapInPandas(extract, schema)
+    return spread_pages(pages.select(*ids, html_col), ids[:1]).mapInPandas(extract, schema)
 
 
 # ----------------------------------------------------- element selectors

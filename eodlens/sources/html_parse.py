@@ -247,3 +247,13 @@ def titled_table_rows(html: str | None, title: str):
             })
         rows.append(records)
     return rows
+
+
+def drop_empty(grid):
+    """A grid without all-None rows, then without all-None columns."""
+    if grid is None:
+        return None
+    rows = [r for r in grid if any(c is not None for c in r)]
+    width = max((len(r) for r in rows), default=0)
+    keep = [i for i in range(width) if any(i < len(r) and r[i] is not None for r in rows)]
+    return [[r[i] if i < len(r) else None for i in keep] for r in rows]
