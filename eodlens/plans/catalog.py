@@ -17,7 +17,7 @@ from eodlens.plans import envelope_ingest as env_ingest
 from eodlens.plans import file_ingest, fx, market, overview, page_ingest, positions, quality, screens
 from eodlens.plans import flows as flow_reports_mod
 from eodlens.plans import quotes as quotes_mod
-from eodlens.plans import flow_table
+from eodlens.plans import flow_table, models
 from eodlens.session import checkpoint_dir, scratch_path
 from eodlens.sources import sinks
 from eodlens.sources.envelopes import envelope_long_rows
@@ -420,3 +420,24 @@ def json_records(spark: SparkSession, root: str, out: str | None = None) -> Data
     sinks.write_json_documents(records, "trade_date", target)
     return spark.read.text(target).select(
         F.col("trade_date").cast("date").alias("trade_date"), F.col("value").alias("records"))
+
+
+# ------------------------------------------------------------- statistics
+
+def flow_correlation_components(spark: SparkSession, root: str) -> DataFrame:
+    return models.flow_correlation_components(spark, _flows(spark, root))
+
+
+def flow_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.flow_profile_clusters(_flows(spark, root))
+
+
+def flow_direction_classifier(spark: SparkSession, root: str) -> DataFrame:
+    flows = _flows(spark, root)
+    return models.flow_direction_classifier(
+        flows, flow_reports_mod.rolling_net_flows(flows, DEFAULT_ROLLING_DAYS),
+        flow_reports_mod.flow_streaks(flows))
+
+
+def turnover_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.turnover_forecast(_daily(spark, root), _totals(spark, root), _flows(spark, root))
