@@ -17,7 +17,7 @@ from eodlens.plans import envelope_ingest as env_ingest
 from eodlens.plans import file_ingest, fx, market, overview, page_ingest, positions, quality, screens
 from eodlens.plans import flows as flow_reports_mod
 from eodlens.plans import quotes as quotes_mod
-from eodlens.plans import flow_table, models
+from eodlens.plans import flow_table, models, refresh
 from eodlens.session import checkpoint_dir, scratch_path
 from eodlens.sources import sinks
 from eodlens.sources.envelopes import envelope_long_rows
@@ -441,3 +441,11 @@ def flow_direction_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def turnover_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.turnover_forecast(_daily(spark, root), _totals(spark, root), _flows(spark, root))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily refresh over the landed tables into a fresh warehouse
+    folder; returns the row count of every table it maintains."""
+    work = _fresh_folder(spark, "warehouse")
+    return refresh.daily_refresh(spark, root, f"{work}/tables", f"{work}/checkpoints",
+                                 checkpoint_dir(spark))

@@ -80,13 +80,16 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
             .select("trade_date", "segment", "report_id", "request_date", "reason"))
 
 
-def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_root: str) -> int:
+def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_root: str,
+                  changes: tuple[str, str] | None = None) -> int:
     """Merge landed flow fetches into the table at ``table``.
 
     Returns the number of slices replaced. ``staging_root`` is a folder on
     shared storage (the session's checkpoint folder) for the new partition
     contents, which are written there first because a partition cannot be
-    overwritten by a query that reads it.
+    overwritten by a query that reads it. With ``changes = (log_path,
+    run_id)`` the trade dates rewritten are also recorded in a small change
+    log, so downstream reports can refresh just those dates.
     """
     parsed = parse_flow_fetches(batch).withColumn("trade_date", compact_date("request_date"))
     parsed = parsed.where(F.col("trade_date").isNotNull())
@@ -132,6 +135,9 @@ def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_roo
         for part in ("rows", "slices"):
             staged = spark.read.parquet(f"{stage}/{part}")
             write_partitioned(staged, f"{table}/{part}", ["trade_date"])
+        if changes:
+            log_path, run_id = changes
+            dates.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(log_path)
         return replaced
     finally:
         _delete_own(spark, stage)

@@ -26,7 +26,8 @@ def flow_reports_stream(spark: SparkSession, landing_dir: str, file_glob: str =
 
 
 def run_flow_refresh(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
-                     staging_root: str, file_glob: str = "*.parquet") -> None:
+                     staging_root: str, file_glob: str = "*.parquet",
+                     changes: tuple[str, str] | None = None) -> None:
     """Process every landed file not yet processed, then stop.
 
     ``trigger(availableNow=True)`` makes this a restartable batch job: the
@@ -34,7 +35,7 @@ def run_flow_refresh(spark: SparkSession, landing_dir: str, table: str, checkpoi
     only newly landed files.
     """
     def merge_batch(batch_df, epoch_id):
-        merge_fetches(spark, batch_df, table, staging_root)
+        merge_fetches(spark, batch_df, table, staging_root, changes)
 
     query = (flow_reports_stream(spark, landing_dir, file_glob)
              .writeStream.foreachBatch(merge_batch)
