@@ -57,3 +57,13 @@ def epoch_millis_local(c, utc_offset_hours: int = 8) -> Column:
     ms = F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.try_cast("bigint"))
     base = F.lit(f"1970-01-01 {utc_offset_hours:02d}:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MILLISECOND", ms, base)
+
+
+def minute_start(c) -> Column:
+    """A TIMESTAMP_NTZ truncated to its minute, kept as TIMESTAMP_NTZ.
+
+    ``date_trunc`` would turn a wall-clock time into a zoned timestamp
+    through the session time zone; rebuilding it from its parts does not.
+    """
+    t = _col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))

@@ -49,7 +49,7 @@ def ingest_fundamentals_files(files: DataFrame) -> Ingested:
                          F.posexplode(F.split(text, "\r?\n")).alias("line_no", "line"))
     header = (lines.where(F.col("line_no") == 0)
               .select("file_id", F.transform(_csv_cells(F.col("line")),
-                                             lambda h: F.trim(h)).alias("header")))
+                                             lambda h: F.coalesce(F.trim(h), F.lit(""))).alias("header")))
     present = F.lit(True)
     missing = F.lit(None).cast("string")
     for name in reversed(list(FUNDAMENTAL_HEADERS.values())):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from eodlens.functions.dates import compact_date
+from eodlens.functions.dates import compact_date, minute_start
 from eodlens.operators.ranking import rank_within
 
 QUOTE_COLUMNS = ["market", "security_code", "security_name", "last_price", "trade_volume",
@@ -33,7 +33,7 @@ def quote_minute_bars(quotes: DataFrame) -> DataFrame:
     the polling rate. Bars are a partial aggregation; the volume difference
     is a window over bars (at most one row per minute) per security-day.
     """
-    q = quotes.withColumn("bar_start", F.date_trunc("minute", "quote_time"))
+    q = quotes.withColumn("bar_start", minute_start("quote_time"))
     bars = q.groupBy("security_code", "bar_start").agg(
         F.min_by("last_price", _priced_time()).alias("open"),
         F.max("last_price").alias("high"),

@@ -35,8 +35,10 @@ def _table(warehouse: str, name: str) -> str:
     return os.path.join(warehouse, name)
 
 
-def refresh_market_tables(spark: SparkSession, landing_root: str, warehouse: str) -> dict[str, str]:
-    """Rebuild the market-wide typed tables (and their quarantines)."""
+def refresh_market_tables(spark: SparkSession, landing_root: str, warehouse: str) -> dict[str, tuple]:
+    """Rebuild the market-wide typed tables (and their quarantines).
+    Returns ``{table: (path, schema)}``; tables are read back with their
+    schema, since a partitioned write of no rows leaves no files."""
     written = {}
     jobs = {
         "investor_totals": (envelope_ingest.ingest_investor_reports, "investor_reports", ["trade_date"]),
@@ -53,19 +55,24 @@ def refresh_market_tables(spark: SparkSession, landing_root: str, warehouse: str
         else:
             sinks.write_table(result.table, path)
         sinks.write_table(result.quarantine, _table(warehouse, f"{table}_quarantine"))
-        written[table] = path
+        written[table] = (path, result.table.schema)
     board = page_ingest.fx_board(read_landed(spark, landing_root, "rate_pages"))
     sinks.write_table(board, _table(warehouse, "fx_board"))
-    written["fx_board"] = _table(warehouse, "fx_board")
+    written["fx_board"] = (_table(warehouse, "fx_board"), board.schema)
     return written
 
 
-def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str, run_id: str) -> dict[str, str]:
+def _read_back(spark: SparkSession, written: dict, name: str) -> DataFrame:
+    path, schema = written[name]
+    return spark.read.schema(schema).parquet(path)
+
+
+def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str, run_id: str,
+                         fundamentals: DataFrame) -> dict[str, tuple]:
     """Rewrite the per-day flow reports for the dates this run changed."""
     touched = spark.read.parquet(changes_log).where(F.col("run_id") == run_id).select("trade_date").distinct()
     table = flow_table.read_security_flows(spark, _table(warehouse, "security_flows"))
     day_flows = table.join(touched, "trade_date", "left_semi")
-    fundamentals = spark.read.parquet(_table(warehouse, "fundamentals"))
     common = flows.common_buys(day_flows)
     reports = {
         "common_buys": common,
@@ -79,11 +86,10 @@ def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str,
     for name, df in reports.items():
         path = _table(warehouse, name)
         sinks.write_partitioned(df, path, ["trade_date"])
-        written[name] = path
+        written[name] = (path, df.schema)
     records = sinks.json_records(common, "trade_date", "rank",
                                  ["security_code", "security_name", "foreign_net", "trust_net"])
     sinks.write_json_documents(records, "trade_date", _table(warehouse, "common_buys_json"))
-    written["common_buys_json"] = _table(warehouse, "common_buys_json")
     return written
 
 
@@ -102,31 +108,26 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
         bars_table=_table(warehouse, "minute_bars"),
         file_glob=os.path.basename(landed_path(landing_root, "quote_ticks")))
     written = refresh_market_tables(spark, landing_root, warehouse)
-    daily = spark.read.parquet(written["market_daily"])
-    totals = spark.read.parquet(written["investor_totals"])
-    sinks.write_table(market.investor_summary(totals), _table(warehouse, "investor_summary"))
-    sinks.write_table(market.market_turnover(daily), _table(warehouse, "market_turnover"))
-    sinks.write_table(screens.value_screen(spark.read.parquet(written["fundamentals"])),
-                      _table(warehouse, "value_screen"))
+    daily = _read_back(spark, written, "market_daily")
+    totals = _read_back(spark, written, "investor_totals")
+    funds = _read_back(spark, written, "fundamentals")
+    for name, df in (("investor_summary", market.investor_summary(totals)),
+                     ("market_turnover", market.market_turnover(daily)),
+                     ("value_screen", screens.value_screen(funds))):
+        sinks.write_table(df, _table(warehouse, name))
+        written[name] = (_table(warehouse, name), df.schema)
     if _has_files(spark, changes_log):
-        written.update(refresh_flow_reports(spark, warehouse, changes_log, run_id))
-    summary = []
-    for name in sorted(set(written) | {"investor_summary", "market_turnover", "value_screen",
-                                       "security_flows", "quotes", "minute_bars"}):
-        path = _table(warehouse, name)
-        summary.append((name, path))
-    counts = []
-    for name, path in summary:
-        if name == "security_flows":
-            n = flow_table.read_security_flows(spark, path).count()
-        elif name == "common_buys_json":
-            n = spark.read.text(path).count() if _has_files(spark, path) else 0
-        elif _has_files(spark, path):
-            n = spark.read.parquet(path).count()
-        else:
-            n = 0
-        counts.append((name, path, int(n)))
-    return spark.createDataFrame(counts, "table STRING, path STRING, rows BIGINT")
+        written.update(refresh_flow_reports(spark, warehouse, changes_log, run_id, funds))
+    counts = [(name, path, _read_back(spark, written, name).count())
+              for name, (path, _) in sorted(written.items())]
+    counts.append(("security_flows", _table(warehouse, "security_flows"),
+                   flow_table.read_security_flows(spark, _table(warehouse, "security_flows")).count()))
+    counts.append(("quotes", _table(warehouse, "quotes"),
+                   stream_quotes.read_quotes(spark, _table(warehouse, "quotes")).count()))
+    counts.append(("minute_bars", _table(warehouse, "minute_bars"),
+                   stream_quotes.read_bars(spark, _table(warehouse, "minute_bars")).count()))
+    return spark.createDataFrame([(n, p, int(c)) for n, p, c in counts],
+                                 "table STRING, path STRING, rows BIGINT")
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
