@@ -36,6 +36,15 @@ def _flows(spark: SparkSession, root: str) -> DataFrame:
     return env_ingest.security_flows(read_landed(spark, root, "flow_reports"))
 
 
+def _flows_reused(spark: SparkSession, root: str) -> DataFrame:
+    """The ingested flows, materialized once in the shared checkpoint folder
+    for jobs that read them more than once: different column needs of the
+    branches would otherwise defeat exchange reuse and parse every envelope
+    once per branch."""
+    checkpoint_dir(spark)
+    return _flows(spark, root).checkpoint(eager=True)
+
+
 def _latest_flow_day(flows: DataFrame) -> str:
     """The newest trade_date in the table (a one-row aggregate)."""
     row = flows.agg({"trade_date": "max"}).first()
@@ -92,14 +101,14 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_common_buys(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    flows = _flows(spark, root)
+    flows = _flows_reused(spark, root)
     as_of = as_of or _latest_flow_day(flows)
     return flow_reports_mod.latest_common_buys(flows, as_of, DEFAULT_STEP_BACK_ATTEMPTS)
 
 
 def paginate(spark: SparkSession, root: str, trade_date=None, page: int = 0,
              size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    flows = _flows(spark, root)
+    flows = _flows_reused(spark, root)
     trade_date = trade_date or _latest_flow_day(flows)
     return flow_reports_mod.paginate_common_buys(flow_reports_mod.common_buys(flows),
                                                  trade_date, page, size)
@@ -110,11 +119,11 @@ def table_search(spark: SparkSession, root: str, query: str = "00") -> DataFrame
 
 
 def rolling_net_flows(spark: SparkSession, root: str) -> DataFrame:
-    return flow_reports_mod.rolling_net_flows(_flows(spark, root), DEFAULT_ROLLING_DAYS)
+    return flow_reports_mod.rolling_net_flows(_flows_reused(spark, root), DEFAULT_ROLLING_DAYS)
 
 
 def multi_day_top_flows(spark: SparkSession, root: str) -> DataFrame:
-    return flow_reports_mod.multi_day_top_flows(_flows(spark, root), DEFAULT_ROLLING_DAYS, DEFAULT_TOP_K)
+    return flow_reports_mod.multi_day_top_flows(_flows_reused(spark, root), DEFAULT_ROLLING_DAYS, DEFAULT_TOP_K)
 
 
 def segment_net_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +131,7 @@ def segment_net_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return flow_reports_mod.flow_streaks(_flows(spark, root))
+    return flow_reports_mod.flow_streaks(_flows_reused(spark, root))
 
 
 def security_name_history(spark: SparkSession, root: str) -> DataFrame:
@@ -425,7 +434,7 @@ def json_records(spark: SparkSession, root: str, out: str | None = None) -> Data
 # ------------------------------------------------------------- statistics
 
 def flow_correlation_components(spark: SparkSession, root: str) -> DataFrame:
-    return models.flow_correlation_components(spark, _flows(spark, root))
+    return models.flow_correlation_components(spark, _flows_reused(spark, root))
 
 
 def flow_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -433,7 +442,7 @@ def flow_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_direction_classifier(spark: SparkSession, root: str) -> DataFrame:
-    flows = _flows(spark, root)
+    flows = _flows_reused(spark, root)
     return models.flow_direction_classifier(
         flows, flow_reports_mod.rolling_net_flows(flows, DEFAULT_ROLLING_DAYS),
         flow_reports_mod.flow_streaks(flows))

@@ -130,7 +130,7 @@ def search_common_buys(common: DataFrame, query: str | None) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def rolling_net_flows(flows: DataFrame, n: int = 5) -> DataFrame:
+def rolling_net_flows(flows: DataFrame, n: int = 5, keep=()) -> DataFrame:
     """For each security and trading day, foreign and trust net shares
     summed over the n latest market dates ending that day.
 
@@ -141,7 +141,7 @@ def rolling_net_flows(flows: DataFrame, n: int = 5) -> DataFrame:
     numbered = with_day_numbers(flows, "trade_date")
     w = Window.partitionBy("security_code").orderBy("day_no").rangeBetween(-(n - 1), 0)
     return numbered.select(
-        "trade_date", "security_code",
+        "trade_date", "security_code", *keep,
         F.sum("foreign_net").over(w).cast("bigint").alias("foreign_net_nd"),
         F.sum("trust_net").over(w).cast("bigint").alias("trust_net_nd"),
         F.count(F.lit(1)).over(w).cast("int").alias("days_present"))
@@ -149,9 +149,7 @@ def rolling_net_flows(flows: DataFrame, n: int = 5) -> DataFrame:
 
 def multi_day_top_flows(flows: DataFrame, n: int = 5, k: int = 50) -> DataFrame:
     """Per day, investor class and side, the top-k of n-day accumulated net."""
-    rolled = rolling_net_flows(flows, n).join(
-        flows.select("trade_date", "security_code", "security_name"),
-        ["trade_date", "security_code"], "inner")
+    rolled = rolling_net_flows(flows, n, keep=["security_name"])
     long = rolled.select(
         "trade_date", "security_code", "security_name",
         F.explode(F.array(
