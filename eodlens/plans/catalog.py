@@ -101,9 +101,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_common_buys(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    flows = _flows_reused(spark, root)
-    as_of = as_of or _latest_flow_day(flows)
-    return flow_reports_mod.latest_common_buys(flows, as_of, DEFAULT_STEP_BACK_ATTEMPTS)
+    as_of = as_of or _latest_landed_day(spark, root, "flow_reports", "request_date", "yyyyMMdd")
+    return flow_reports_mod.latest_common_buys(_flows_reused(spark, root), as_of, DEFAULT_STEP_BACK_ATTEMPTS)
 
 
 def paginate(spark: SparkSession, root: str, trade_date=None, page: int = 0,
@@ -176,8 +175,13 @@ def _ticks(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "quote_ticks")
 
 
-def _latest_day(df: DataFrame, col: str) -> str:
-    row = df.agg({col: "max"}).first()
+def _latest_landed_day(spark: SparkSession, root: str, table: str, column: str,
+                       fmt: str | None = None) -> str:
+    """The newest date among a landed table's metadata column: a scan of one
+    small column, so default dates never parse documents."""
+    df = read_landed(spark, root, table)
+    day = F.try_to_date(F.col(column), fmt) if fmt else F.to_date(F.col(column))
+    row = df.agg(F.max(day)).first()
     return str(row[0]) if row and row[0] is not None else "1970-01-01"
 
 
@@ -243,9 +247,8 @@ def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def fx_history(spark: SparkSession, root: str, as_of=None, currency: str = "USD",
                months: int = 6) -> DataFrame:
-    rates = _rates(spark, root)
-    as_of = as_of or _latest_day(rates, "rate_date")
-    return fx.fx_history(rates, as_of, currency, months)
+    as_of = as_of or _latest_landed_day(spark, root, "rate_pages", "fetched_at")
+    return fx.fx_history(_rates(spark, root), as_of, currency, months)
 
 
 def fx_spot(spark: SparkSession, root: str) -> DataFrame:
@@ -302,9 +305,8 @@ def screened_common_buys(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- overview
 
 def daily_overview(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    totals = _totals(spark, root)
-    as_of = as_of or _latest_day(totals, "trade_date")
-    return overview.daily_overview(totals, _positions(spark, root), _rates(spark, root), as_of)
+    as_of = as_of or _latest_landed_day(spark, root, "investor_reports", "request_date", "yyyyMMdd")
+    return overview.daily_overview(_totals(spark, root), _positions(spark, root), _rates(spark, root), as_of)
 
 
 def daily_positioning(spark: SparkSession, root: str) -> DataFrame:
