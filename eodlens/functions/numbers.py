@@ -32,6 +32,16 @@ def strict_long_or_null(c) -> Column:
     return lenient_long(c)
 
 
+def strict_cast(c, type_name: str) -> Column:
+    """Cast text to ``type_name``, failing the query on a value that does
+    not convert (whatever the session's ANSI setting); NULL stays NULL."""
+    c = _col(c)
+    converted = c.try_cast(type_name)
+    return F.when(c.isNotNull() & converted.isNull(),
+                  F.raise_error(F.concat(F.lit(f"not a valid {type_name}: "), c.cast("string")))
+                  ).otherwise(converted)
+
+
 def finite_or_null(x: Column) -> Column:
     """NULL out NaN and infinities so comparisons follow SQL NULL logic."""
     return F.when(~(F.isnan(x) | (F.abs(x) == F.lit(float("inf")))), x)

@@ -103,3 +103,40 @@ def name_by_position(rows: DataFrame, cells: str, names: Sequence[str]) -> DataF
 def require_element(rows: DataFrame, elements: str, tag: str) -> DataFrame:
     """Keep parsed HTML rows holding at least one element with ``tag``."""
     return rows.where(F.exists(F.col(elements), lambda e: e["tag"] == F.lit(tag)))
+
+
+def skip_rows(df: DataFrame, n: int, by, order: str, position: str | None = None) -> DataFrame:
+    """Drop the first ``n`` rows of each group in ``order``.
+
+    Counted after earlier filters, as a per-group ``row_number``; when the
+    order column is already a dense 0-based position (straight after a
+    ``posexplode``), pass ``position`` to filter without a window.
+    """
+    if position:
+        return df.where(F.col(position) >= n)
+    w = Window.partitionBy(*([by] if isinstance(by, str) else by)).orderBy(order)
+    return df.withColumn("_skip_n", F.row_number().over(w)).where(F.col("_skip_n") > n).drop("_skip_n")
+
+
+def label_by_position(df: DataFrame, labels, by, order: str, label_col: str = "label",
+                      position_col: str = "row_pos", count_col: str = "_group_rows") -> DataFrame:
+    """Label each group's rows by their order: the i-th row gets ``labels[i]``
+    and a 0-based ``position_col``. ``count_col`` holds the group's row
+    count so callers can reject groups whose size is not ``len(labels)``."""
+    keys = [by] if isinstance(by, str) else list(by)
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy(order)
+    arr = F.array(*[F.lit(x) for x in labels])
+    return (df.withColumn(count_col, F.count(F.lit(1)).over(group))
+              .withColumn(position_col, (F.row_number().over(ordered) - 1).cast("int"))
+              .withColumn(label_col, F.get(arr, F.col(position_col))))
+
+
+def sort_rows(df: DataFrame, keys, descending: bool = False, tiebreak: str | None = None) -> DataFrame:
+    """A total order on one key (either direction) with an ascending
+    tie-break, so equal keys always come out the same way."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    cols = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
+    if tiebreak:
+        cols.append(F.col(tiebreak).asc())
+    return df.orderBy(*cols)

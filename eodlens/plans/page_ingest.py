@@ -7,7 +7,7 @@ labelling and deduplication are Spark expressions and windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from eodlens.functions.dates import slash_date
 from eodlens.functions.numbers import decimal_or_null, lenient_long
@@ -15,8 +15,10 @@ from eodlens.functions.text import remove_ws
 from eodlens.operators.cleaning import (
     exclude_matching,
     keep_latest,
+    label_by_position,
     name_by_position,
     require_element,
+    skip_rows,
 )
 from eodlens.plans.envelope_ingest import Ingested
 from eodlens.sources.html import (
@@ -93,22 +95,18 @@ def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
 
     good = cleaned.where(F.col("_reason").isNull())
     rows = good.select("page_id", "page_date", F.posexplode("grid").alias("grid_row", "cells"))
-    rows = rows.where(F.col("grid_row") >= FUTURES_HEADING_ROWS)
+    rows = skip_rows(rows, FUTURES_HEADING_ROWS, "page_id", "grid_row", position="grid_row")
     named = name_by_position(rows, "cells", FUTURES_COLUMNS)
     named = exclude_matching(named, "seq", FUTURES_NON_POSITION_ROWS)
-
-    per_product = Window.partitionBy("page_id", "product")
-    ordered = per_product.orderBy("grid_row")
-    labelled = (named.withColumn("_n", F.count(F.lit(1)).over(per_product))
-                     .withColumn("row_pos", (F.row_number().over(ordered) - 1).cast("int")))
+    # The page's own investor text is ignored: classes follow row order.
+    labelled = label_by_position(named.drop("investor"), INVESTOR_ORDER, ["page_id", "product"],
+                                 "grid_row", label_col="investor", count_col="_n")
     product_quarantine = (labelled.where(F.col("_n") != len(INVESTOR_ORDER))
                           .select("page_id", F.col("page_date").alias("trade_date"), "product",
                                   F.concat(F.lit("product_rows_"), F.col("_n").cast("string")).alias("reason"))
                           .distinct())
-    labels = F.array(*[F.lit(x) for x in INVESTOR_ORDER])
     table = labelled.where(F.col("_n") == len(INVESTOR_ORDER)).select(
-        F.col("page_date").alias("trade_date"), "product",
-        F.get(labels, F.col("row_pos")).alias("investor"), "row_pos",
+        F.col("page_date").alias("trade_date"), "product", "investor", "row_pos",
         lenient_long("net_oi_lots").alias("net_oi_lots"),
         lenient_long("net_oi_value").alias("net_oi_value"))
     return Ingested(table, page_quarantine.unionByName(product_quarantine))

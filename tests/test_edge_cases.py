@@ -294,7 +294,7 @@ def test_rate_pages(spark):
 # ------------------------------------------------------------ fundamentals
 
 def test_fundamentals_csv_quirks_and_screen(spark):
-    body1 = ("﻿code,name,EPS,EPS_growth,ROE,P/E,P/B\r\n"
+    body1 = ("\ufeffcode,name,EPS,EPS_growth,ROE,P/E,P/B\r\n"
              "000001,\"Alpha, pref\",1.0,0.2,0.2,10,1.0\r\n"
              "000002,Beta,1.0,0.2,0.15,10,1.0\r\n"
              "000003,Gamma,1.0,0.2,nan,10,1.0\r\n"
@@ -331,3 +331,36 @@ def test_quote_ticks_collapse_to_first_observation(spark):
     assert got[0]["last_price"] == 580.0 and got[0]["trade_volume"] == 36
     assert got[0]["quote_time"] == dt.datetime(2024, 12, 20, 9, 0, 2, 572000)
     assert result.quarantine.count() == 1
+
+
+# ------------------------------------------------------- generic operators
+
+def test_csv_scan_reads_files_by_header(spark, tmp_path):
+    path = tmp_path / "valuation.csv"
+    path.write_text("\ufeffname,code,EPS\r\n\"Alpha, pref\",000001,1.5\r\nBeta,000002,N/A\r\n", encoding="utf-8")
+    from eodlens.sources.files import csv_scan
+    got = csv_scan(spark, str(path), {"code": "security_code:string", "name": "security_name:string",
+                                      "EPS": "eps:double", "ROE": "roe:double"}).orderBy("security_code").collect()
+    assert [tuple(r) for r in got] == [("000001", "Alpha, pref", 1.5, None), ("000002", "Beta", None, None)]
+
+
+def test_strict_cast_fails_on_bad_text(spark):
+    from eodlens.functions.numbers import strict_cast
+    ok = spark.createDataFrame([("1.5",), (None,)], "c STRING").select(strict_cast("c", "double")).collect()
+    assert [r[0] for r in ok] == [1.5, None]
+    with pytest.raises(Exception):
+        spark.createDataFrame([("--",)], "c STRING").select(strict_cast("c", "double")).collect()
+
+
+def test_skip_label_and_sort(spark):
+    from eodlens.operators.cleaning import label_by_position, skip_rows, sort_rows
+    df = spark.createDataFrame([("p", i, f"r{i}") for i in range(7)] + [("q", 0, "s0")],
+                               "doc STRING, pos INT, v STRING")
+    kept = skip_rows(df, 5, "doc", "pos")
+    assert sorted(r["v"] for r in kept.collect()) == ["r5", "r6"]
+    labelled = label_by_position(kept, ["a", "b"], "doc", "pos").collect()
+    assert sorted((r["v"], r["label"], r["row_pos"], r["_group_rows"]) for r in labelled) == [
+        ("r5", "a", 0, 2), ("r6", "b", 1, 2)]
+    ordered = sort_rows(df, "pos", descending=True, tiebreak="doc").collect()
+    assert [(r["doc"], r["pos"]) for r in ordered][:3] == [("p", 6), ("p", 5), ("p", 4)]
+    assert [(r["doc"], r["pos"]) for r in ordered][-2:] == [("p", 0), ("q", 0)]
