@@ -45,28 +45,28 @@ def ingest_fundamentals_files(files: DataFrame) -> Ingested:
     then a by-name lookup per file.
     """
     text = F.regexp_replace(F.col("body"), r"^\uFEFF", "")
-    lines = files.select("file_id", "published_on",
-                         F.posexplode(F.split(text, "\r?\n")).alias("line_no", "line"))
-    header = (lines.where(F.col("line_no") == 0)
-              .select("file_id", F.transform(_csv_cells(F.col("line")),
-                                             lambda h: F.coalesce(F.trim(h), F.lit(""))).alias("header")))
+    # The header travels with every line of its own file (no join), so a
+    # very large file is split across tasks like any other input.
+    per_file = files.select("file_id", "published_on", F.split(text, "\r?\n").alias("_lines"))
+    per_file = per_file.withColumn(
+        "header", F.transform(_csv_cells(F.get(F.col("_lines"), 0)),
+                              lambda h: F.coalesce(F.trim(h), F.lit(""))))
     present = F.lit(True)
     missing = F.lit(None).cast("string")
     for name in reversed(list(FUNDAMENTAL_HEADERS.values())):
         has = F.array_contains(F.col("header"), F.lit(name))
         present = present & has
         missing = F.when(~has, F.lit(name)).otherwise(missing)
-    header = header.withColumn("_ok", present).withColumn("_missing", missing)
+    per_file = per_file.withColumn("_ok", F.coalesce(present, F.lit(False))).withColumn("_missing", missing)
 
-    quarantine = files.select("file_id", "published_on").join(
-        header.select("file_id", "_ok", "_missing"), "file_id", "left").where(
-        ~F.coalesce(F.col("_ok"), F.lit(False))).select(
+    quarantine = per_file.where(~F.col("_ok")).select(
         "file_id", "published_on",
         F.when(F.col("_missing").isNotNull(), F.concat(F.lit("missing_header:"), F.col("_missing")))
          .otherwise(F.lit("empty_file")).alias("reason"))
 
+    lines = per_file.where("_ok").select("file_id", "published_on", "header",
+                                         F.posexplode("_lines").alias("line_no", "line"))
     data = lines.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""))
-    data = data.join(header.where("_ok").select("file_id", "header"), "file_id", "inner")
     cells = data.select("file_id", "published_on", "line_no", "header",
                         _csv_cells(F.col("line")).alias("cells"))
 

@@ -111,8 +111,12 @@ def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_roo
             return 0
         keys = winners.select("trade_date", "segment").distinct()
         dates = keys.select("trade_date").distinct()
+        # The dates a batch touches are few (at most one per calendar day it
+        # covers); naming them turns the reads below into partition pruning.
+        touched = [r[0] for r in dates.collect()]
+        in_touched = F.col("trade_date").isin(touched)
 
-        old_rows = _read(spark, f"{table}/rows", ROW_SCHEMA).join(dates, "trade_date", "left_semi")
+        old_rows = _read(spark, f"{table}/rows", ROW_SCHEMA).where(in_touched)
         kept_rows = old_rows.join(keys, ["trade_date", "segment"], "left_anti")
         new_rows = flow_rows(winners).select(*ROW_COLUMNS)
         markers = winners.select(
@@ -125,7 +129,7 @@ def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_roo
 
         reasons = flow_quarantine(winners).select("report_id", "reason")
         new_reg = winners.join(reasons, "report_id", "left")
-        old_reg = registry.join(dates, "trade_date", "left_semi")
+        old_reg = registry.where(in_touched)
         kept_reg = old_reg.join(keys, ["trade_date", "segment"], "left_anti")
         kept_reg.select(*SLICE_COLUMNS).unionByName(new_reg.select(*SLICE_COLUMNS)) \
             .write.parquet(f"{stage}/slices")

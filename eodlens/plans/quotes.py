@@ -127,15 +127,27 @@ def watchlist_quotes(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def quote_poll_gaps(ticks: DataFrame, threshold_seconds: float = 300.0) -> DataFrame:
     """Collector outages: consecutive distinct poll times of a day more than
-    ``threshold_seconds`` apart. Repeated rows collapse in a map-side
-    distinct before the per-day ordering."""
-    polls = ticks.select(F.to_date("polled_at").alias("poll_date"), "polled_at").distinct()
-    w = Window.partitionBy("poll_date").orderBy("polled_at")
-    nxt = polls.withColumn("gap_end", F.lead("polled_at").over(w))
-    secs = F.timestamp_diff("MICROSECOND", F.col("polled_at"), F.col("gap_end")) / F.lit(1e6)
-    out = nxt.select("poll_date", F.col("polled_at").alias("gap_start"), "gap_end",
-                     secs.alias("gap_seconds"))
-    return out.where(F.col("gap_seconds") > threshold_seconds)
+    ``threshold_seconds`` apart.
+
+    Two levels, so no task orders a whole day of polls: consecutive polls
+    within each hour of a day, then the step from each non-empty hour's
+    last poll to the next non-empty hour's first (at most 24 rows a day).
+    Repeated and late rows collapse in a map-side distinct first.
+    """
+    polls = ticks.select(F.to_date("polled_at").alias("poll_date"),
+                         F.hour("polled_at").alias("_h"), "polled_at").distinct()
+    within = polls.select(
+        "poll_date", F.col("polled_at").alias("gap_start"),
+        F.lead("polled_at").over(Window.partitionBy("poll_date", "_h").orderBy("polled_at")).alias("gap_end"))
+    hours = polls.groupBy("poll_date", "_h").agg(F.min("polled_at").alias("_first"),
+                                                  F.max("polled_at").alias("_last"))
+    across = hours.select(
+        "poll_date", F.col("_last").alias("gap_start"),
+        F.lead("_first").over(Window.partitionBy("poll_date").orderBy("_h")).alias("gap_end"))
+    pairs = within.unionByName(across).where(F.col("gap_end").isNotNull())
+    secs = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end")) / F.lit(1e6)
+    return pairs.select("poll_date", "gap_start", "gap_end", secs.alias("gap_seconds")) \
+        .where(F.col("gap_seconds") > threshold_seconds)
 
 
 TICK_COLUMNS = ["received_at", "polled_at", "ex", "c", "n", "z", "tv", "v", "o", "h", "l",

@@ -44,12 +44,10 @@ def value_screen_history(funds: DataFrame, rules=VALUE_SCREEN) -> DataFrame:
     """
     per_day = keep_latest(funds, ["security_code", "published_on"], [F.col("file_id").desc()])
     dates = day_numbers(funds, "published_on", "_d")
-    last_no = dates.agg(F.max("_d").alias("_last"))
+    last_no = dates.agg(F.max("_d")).first()[0] or 0
     numbered = per_day.join(F.broadcast(dates), "published_on", "inner")
     w = Window.partitionBy("security_code").orderBy("_d")
-    spans = numbered.withColumn("_until", F.lead("_d").over(w) - 1)
-    spans = spans.join(F.broadcast(last_no), how="inner").withColumn(
-        "_until", F.coalesce("_until", F.col("_last")))
+    spans = numbered.withColumn("_until", F.coalesce(F.lead("_d").over(w) - 1, F.lit(last_no)))
     passing = spans.where(passes_screen(rules))
     exploded = passing.select("*", F.explode(F.sequence("_d", "_until")).alias("_asof_no"))
     as_of = dates.select(F.col("_d").alias("_asof_no"), F.col("published_on").alias("as_of"))
@@ -61,12 +59,12 @@ def screen_entries_exits(history: DataFrame, funds: DataFrame) -> DataFrame:
     """Securities entering or leaving the screen between consecutive
     publication dates, from the per-date pass list."""
     dates = day_numbers(funds, "published_on", "_d").withColumnRenamed("published_on", "as_of")
-    last_no = dates.agg(F.max("_d").alias("_last"))
+    last_no = dates.agg(F.max("_d")).first()[0] or 0
     numbered = history.select("as_of", "security_code").join(F.broadcast(dates), "as_of", "inner")
     w = Window.partitionBy("security_code").orderBy("_d")
     staged = (numbered.withColumn("_prev", F.lag("_d").over(w))
                       .withColumn("_next", F.lead("_d").over(w))
-                      .join(F.broadcast(last_no), how="inner"))
+                      .withColumn("_last", F.lit(last_no)))
     entries = staged.where((F.col("_d") > 1)
                            & (F.col("_prev").isNull() | (F.col("_prev") != F.col("_d") - 1))).select(
         "security_code", F.col("_d").alias("_at"), F.lit("entry").alias("change"))

@@ -364,3 +364,17 @@ def test_skip_label_and_sort(spark):
     ordered = sort_rows(df, "pos", descending=True, tiebreak="doc").collect()
     assert [(r["doc"], r["pos"]) for r in ordered][:3] == [("p", 6), ("p", 5), ("p", 4)]
     assert [(r["doc"], r["pos"]) for r in ordered][-2:] == [("p", 0), ("q", 0)]
+
+
+def test_poll_gaps_across_hours_and_repeats(spark):
+    from eodlens.plans.quotes import quote_poll_gaps
+    base = dt.datetime(2024, 12, 20, 9, 0, 0)
+    # Made-up poll times: every 30 s, an outage from 9:55 to 11:40, a
+    # repeated poll time, and a gap of exactly the threshold (not reported).
+    times = [base + dt.timedelta(seconds=30 * i) for i in range(0, 111)]
+    times += [dt.datetime(2024, 12, 20, 11, 40, 0), dt.datetime(2024, 12, 20, 11, 40, 0),
+              dt.datetime(2024, 12, 20, 11, 45, 0)]
+    schema = "received_at TIMESTAMP_NTZ, polled_at TIMESTAMP_NTZ, c STRING"
+    ticks = spark.createDataFrame([(t, t, "x") for t in times], schema)
+    got = [(r["gap_start"], r["gap_end"], r["gap_seconds"]) for r in quote_poll_gaps(ticks).collect()]
+    assert got == [(dt.datetime(2024, 12, 20, 9, 55, 0), dt.datetime(2024, 12, 20, 11, 40, 0), 6300.0)]
