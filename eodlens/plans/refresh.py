@@ -93,6 +93,30 @@ def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str,
     return written
 
 
+NAME_BUCKETS = 64
+
+
+def refresh_name_history(spark: SparkSession, warehouse: str, changes_log: str, run_id: str,
+                         staging_root: str) -> dict[str, tuple]:
+    """Merge the security-name dimension: recompute the name runs of every
+    code that appears on a date this run changed, and replace only the
+    code-hash buckets holding those codes (dynamic partition overwrite)."""
+    touched = spark.read.parquet(changes_log).where(F.col("run_id") == run_id).select("trade_date").distinct()
+    table = flow_table.read_security_flows(spark, _table(warehouse, "security_flows"))
+    bucket = F.pmod(F.xxhash64("security_code"), F.lit(NAME_BUCKETS)).cast("int")
+    buckets = (table.join(touched, "trade_date", "left_semi")
+               .select(bucket.alias("code_bucket")).distinct())
+    codes = table.withColumn("code_bucket", bucket).join(buckets, "code_bucket", "left_semi")
+    history = flows.security_name_history(codes).withColumn("code_bucket", bucket)
+    path = _table(warehouse, "security_name_history")
+    stage = os.path.join(staging_root, f"names-{uuid.uuid4().hex}")
+    history.write.parquet(stage)
+    sinks.write_partitioned(spark.read.parquet(stage), path, ["code_bucket"])
+    p = spark._jvm.org.apache.hadoop.fs.Path(stage)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+    return {"security_name_history": (path, history.schema)}
+
+
 def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkpoint_root: str,
                   staging_root: str) -> DataFrame:
     """Run the whole refresh; returns (table, path, rows) for every table."""
@@ -106,7 +130,8 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
         spark, landing_root, _table(warehouse, "quotes"), _table(warehouse, "late_quote_ticks"),
         os.path.join(checkpoint_root, "quotes"), staging_root,
         bars_table=_table(warehouse, "minute_bars"),
-        file_glob=os.path.basename(landed_path(landing_root, "quote_ticks")))
+        file_glob=os.path.basename(landed_path(landing_root, "quote_ticks")),
+        latest_table=_table(warehouse, "quote_latest_state"))
     written = refresh_market_tables(spark, landing_root, warehouse)
     daily = _read_back(spark, written, "market_daily")
     totals = _read_back(spark, written, "investor_totals")
@@ -118,6 +143,7 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
         written[name] = (_table(warehouse, name), df.schema)
     if _has_files(spark, changes_log):
         written.update(refresh_flow_reports(spark, warehouse, changes_log, run_id, funds))
+        written.update(refresh_name_history(spark, warehouse, changes_log, run_id, staging_root))
     counts = [(name, path, _read_back(spark, written, name).count())
               for name, (path, _) in sorted(written.items())]
     counts.append(("security_flows", _table(warehouse, "security_flows"),
@@ -126,6 +152,10 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
                    stream_quotes.read_quotes(spark, _table(warehouse, "quotes")).count()))
     counts.append(("minute_bars", _table(warehouse, "minute_bars"),
                    stream_quotes.read_bars(spark, _table(warehouse, "minute_bars")).count()))
+    counts.append(("quote_latest_state", _table(warehouse, "quote_latest_state"),
+                   spark.read.schema(stream_quotes.LATEST_SCHEMA)
+                   .parquet(_table(warehouse, "quote_latest_state")).count()
+                   if _has_files(spark, _table(warehouse, "quote_latest_state")) else 0))
     return spark.createDataFrame([(n, p, int(c)) for n, p, c in counts],
                                  "table STRING, path STRING, rows BIGINT")
 

@@ -16,8 +16,14 @@ from pyspark.sql import DataFrame, functions as F
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       mode: str = "overwrite") -> None:
     """Write a table partitioned by ``partition_by``, replacing only the
-    partitions present in ``df``."""
-    (df.repartition(*partition_by)
+    partitions present in ``df``.
+
+    The ``rebalance`` hint clusters rows by the partition columns so each
+    partition gets few files, while adaptive execution splits a skewed
+    partition (one very large day) over several tasks and merges small
+    ones; a plain ``repartition`` would write each day from one task.
+    """
+    (df.hint("rebalance", *partition_by)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
@@ -51,7 +57,7 @@ def json_records(df: DataFrame, by: str, order: str, fields: Sequence[str],
 def write_json_documents(records: DataFrame, by: str, path: str, column: str = "records") -> None:
     """Write one JSON document per ``by`` value (one text file in each
     ``by=value`` folder), replacing only the values written."""
-    (records.repartition(by)
+    (records.hint("rebalance", by)
             .select(by, column)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -154,13 +154,17 @@ def _write_staged_bars(spark: SparkSession, bars: DataFrame, bars_table: str) ->
 
 def run_quote_stream(spark: SparkSession, landing_dir: str, quotes_table: str, late_table: str,
                      checkpoint: str, staging_root: str, bars_table: str | None = None,
-                     file_glob: str = "*.parquet") -> None:
-    """Ingest every landed quote file not yet processed (and emit complete
-    bars when ``bars_table`` is given), then stop."""
+                     file_glob: str = "*.parquet", latest_table: str | None = None) -> None:
+    """Ingest every landed quote file not yet processed (emitting complete
+    bars when ``bars_table`` is given and upserting the current state when
+    ``latest_table`` is given), then stop."""
     def process(batch_df, epoch_id):
         ingest_quote_batch(spark, batch_df, epoch_id, quotes_table, late_table, staging_root)
         if bars_table:
             emit_complete_bars(spark, quotes_table, bars_table, epoch_id)
+        if latest_table:
+            new = _read(spark, quotes_table, STORED_QUOTE_SCHEMA).where(F.col("batch_id") == epoch_id)
+            upsert_latest_state(spark, new, latest_table, staging_root)
 
     query = (quote_tick_stream(spark, landing_dir, file_glob)
              .writeStream.foreachBatch(process)
@@ -176,3 +180,29 @@ def read_quotes(spark: SparkSession, quotes_table: str) -> DataFrame:
 
 def read_bars(spark: SparkSession, bars_table: str) -> DataFrame:
     return _read(spark, bars_table, BAR_SCHEMA).select(*BAR_COLUMNS)
+
+
+LATEST_SCHEMA = ("market STRING, security_code STRING, security_name STRING, last_price DOUBLE, "
+                 "trade_volume BIGINT, total_volume BIGINT, open_price DOUBLE, high_price DOUBLE, "
+                 "low_price DOUBLE, prev_close DOUBLE, quote_time TIMESTAMP_NTZ")
+
+
+def upsert_latest_state(spark: SparkSession, updates: DataFrame, table: str, staging_root: str) -> None:
+    """Upsert quote updates into a current-state table keyed by security.
+
+    The state has one row per security, so the merge reads the state and
+    the new updates, keeps the update with the greatest quote_time per
+    security (``max_by``, combined map-side) and replaces the state. An
+    older update arriving late never wins, so the result does not depend on
+    arrival order, and applying the same updates twice changes nothing.
+    """
+    from eodlens.plans.quotes import quote_latest_state
+
+    current = _read(spark, table, LATEST_SCHEMA)
+    merged = quote_latest_state(current.unionByName(updates.select(*QUOTE_COLUMNS)))
+    stage = f"{staging_root}/latest-state-{uuid.uuid4().hex}"
+    try:
+        merged.write.parquet(stage)
+        spark.read.parquet(stage).write.mode("overwrite").parquet(table)
+    finally:
+        _delete_own(spark, stage)

@@ -87,3 +87,18 @@ def test_quote_stream_equals_batch_over_on_time_rows(spark):
     late = spark.read.parquet(late_t)
     assert late.count() == ticks.where(stream_quotes.is_late()).count()
     assert rows(stream_quotes.read_bars(spark, bars_t)) == rows(quote_minute_bars(expected))
+
+
+def test_latest_state_upsert_ignores_arrival_order(spark):
+    root = data_root(ROOT)
+    quotes = file_ingest.quotes(read_landed(spark, root, "quote_ticks"))
+    expected = rows(catalog.quote_latest_state(spark, root))
+    staging = spark.conf.get("spark.checkpoint.dir")
+    table = tempfile.mkdtemp(prefix="latest-", dir=staging)
+    newer = quotes.where(F.col("quote_time") >= F.lit("2024-12-25").cast("timestamp_ntz"))
+    older = quotes.where(F.col("quote_time") < F.lit("2024-12-25").cast("timestamp_ntz"))
+    # Newer updates first, then older ones arriving late, then a replay.
+    for part in (newer, older, older):
+        stream_quotes.upsert_latest_state(spark, part, table, staging)
+    got = spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(table)
+    assert rows(got) == expected
