@@ -86,18 +86,18 @@ def flow_fetch_status(env: str = "env") -> Column:
              .otherwise(F.lit("ok")))
 
 
-def parse_flow_fetches(fetches: DataFrame) -> DataFrame:
+def parse_flow_fetches(fetches: DataFrame, keep=()) -> DataFrame:
     """Per fetch: its ids, the parsed envelope and its status."""
     return (fetches
-            .select("report_id", "request_date", "segment", "fetched_at",
+            .select("report_id", "request_date", "segment", "fetched_at", *keep,
                     parse_envelope("body").alias("env"))
             .withColumn("status", flow_fetch_status("env")))
 
 
-def flow_rows(parsed: DataFrame) -> DataFrame:
+def flow_rows(parsed: DataFrame, keep=()) -> DataFrame:
     """Typed rows of ok fetches, with the fetch's ordering columns kept."""
     ok = parsed.where(F.col("status") == "ok")
-    rows = ok.select("report_id", "request_date", "segment", "fetched_at", "env",
+    rows = ok.select("report_id", "request_date", "segment", "fetched_at", "env", *keep,
                      F.posexplode("env.data").alias("row_pos", "row"))
     return rows.select(
         compact_date("request_date").alias("trade_date"),
@@ -105,7 +105,7 @@ def flow_rows(parsed: DataFrame) -> DataFrame:
         strip_ws(_cell("env", FLOW_FIELDS["security_name"])).alias("security_name"),
         lenient_long(_cell("env", FLOW_FIELDS["foreign_net"])).alias("foreign_net"),
         lenient_long(_cell("env", FLOW_FIELDS["trust_net"])).alias("trust_net"),
-        "segment", "report_id", "fetched_at", "row_pos")
+        "segment", "report_id", "fetched_at", "row_pos", *keep)
 
 
 def settle_flow_rows(rows: DataFrame) -> DataFrame:
@@ -136,9 +136,19 @@ def ingest_flow_reports(flow_reports: DataFrame) -> Ingested:
     found by name; net cells are read leniently (NULL when not an integer);
     a code repeated within a day keeps the later fetch, then the later row.
     """
-    chosen = _latest_fetch(flow_reports, ["request_date", "segment"])
-    parsed = parse_flow_fetches(chosen)
-    return Ingested(settle_flow_rows(flow_rows(parsed)), flow_quarantine(parsed))
+    # One exchange serves both windows: a slice and every row it yields
+    # share the trade date, so hashing on it satisfies the slice choice
+    # (date, request_date, segment) and the code dedup (date, code) alike.
+    # A day's fetches are bounded by the securities listed that day.
+    by_day = flow_reports.withColumn("_day", compact_date("request_date")).repartition("_day")
+    chosen = keep_latest(by_day, ["_day", "request_date", "segment"],
+                         [F.col("fetched_at").desc(), F.col("report_id").desc()])
+    parsed = parse_flow_fetches(chosen, keep=["_day"])
+    rows = flow_rows(parsed, keep=["_day"])
+    # _day is the trade date; naming the hashed column keeps the exchange.
+    settled = keep_latest(rows, ["_day", "security_code"],
+                          [F.col("fetched_at").desc(), F.col("report_id").desc(), F.col("row_pos").desc()])
+    return Ingested(settled.select(*SECURITY_FLOWS_COLUMNS), flow_quarantine(parsed))
 
 
 def security_flows(flow_reports: DataFrame) -> DataFrame:
