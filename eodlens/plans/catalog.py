@@ -460,3 +460,12 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     work = _fresh_folder(spark, "warehouse")
     return refresh.daily_refresh(spark, root, f"{work}/tables", f"{work}/checkpoints",
                                  checkpoint_dir(spark))
+
+
+def foreign_trust_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return flow_reports_mod.foreign_trust_agreement(_flows(spark, root))
+
+
+def spot_futures_divergence(spark: SparkSession, root: str) -> DataFrame:
+    positioning = overview.daily_positioning(_flows(spark, root), _totals(spark, root), _positions(spark, root))
+    return overview.spot_futures_divergence(positioning)

@@ -244,3 +244,19 @@ def approx_flow_quantiles(flows: DataFrame, accuracy: int = 10_000) -> DataFrame
                       F.col("_q")[0].cast("bigint").alias("q10"),
                       F.col("_q")[1].cast("bigint").alias("q50"),
                       F.col("_q")[2].cast("bigint").alias("q90"))
+
+
+def foreign_trust_agreement(flows: DataFrame) -> DataFrame:
+    """Per day, how the two institutional classes' directions line up over
+    securities where both have a non-zero net: both bought, both sold, or
+    opposite, and the share that agreed. One partial aggregation by day."""
+    f, t = F.col("foreign_net"), F.col("trust_net")
+    both = flows.where(f.isNotNull() & t.isNotNull() & (f != 0) & (t != 0))
+    agg = both.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("securities"),
+        F.count(F.when((f > 0) & (t > 0), 1)).alias("both_bought"),
+        F.count(F.when((f < 0) & (t < 0), 1)).alias("both_sold"),
+        F.count(F.when((f > 0) & (t < 0), 1)).alias("foreign_bought_trust_sold"),
+        F.count(F.when((f < 0) & (t > 0), 1)).alias("foreign_sold_trust_bought"))
+    return agg.withColumn("agreement_share",
+                          (F.col("both_bought") + F.col("both_sold")) / F.col("securities"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from eodlens.plans.fx import fx_history
 from eodlens.plans.market import investor_summary
@@ -60,3 +60,22 @@ def daily_positioning(flows: DataFrame, totals: DataFrame, positions: DataFrame)
     out = days.join(shares, "trade_date", "left").join(amount, "trade_date", "left").join(oi, "trade_date", "left")
     return out.select("trade_date", "foreign_net_shares", "foreign_net_amount",
                       "foreign_net_oi_lots", "foreign_net_oi_value")
+
+
+def spot_futures_divergence(positioning: DataFrame) -> DataFrame:
+    """Per day with both figures: foreign investors' stated spot net amount
+    and the day-over-day change of their net open interest in the main
+    index future, flagged ``divergent`` when the two point in opposite
+    directions (for example buying shares while adding short futures, a
+    hedge). The change is against the previous day that has a futures
+    figure; the daily table has one row per day, so its window is small."""
+    w = Window.orderBy("trade_date")
+    with_oi = positioning.where(F.col("foreign_net_oi_lots").isNotNull())
+    changes = with_oi.select(
+        "trade_date", "foreign_net_amount", "foreign_net_oi_lots",
+        (F.col("foreign_net_oi_lots") - F.lag("foreign_net_oi_lots").over(w)).alias("oi_change_lots"))
+    out = changes.where(F.col("foreign_net_amount").isNotNull() & F.col("oi_change_lots").isNotNull())
+    return out.withColumn(
+        "divergent",
+        ((F.col("foreign_net_amount") > 0) & (F.col("oi_change_lots") < 0))
+        | ((F.col("foreign_net_amount") < 0) & (F.col("oi_change_lots") > 0)))

@@ -322,3 +322,16 @@ def test_latest_common_buys_and_positioning(spark, typed):
     for d in list(all_days)[:50]:
         s = sums.get(d)
         assert got[d]["foreign_net_shares"] == (None if s is None or pd.isna(s) else int(s))
+
+
+def test_spot_futures_divergence(spark, typed):
+    from eodlens.plans.overview import daily_positioning, spot_futures_divergence
+    pos = daily_positioning(spark.createDataFrame(typed["flows"]), spark.createDataFrame(typed["totals"]),
+                            spark.createDataFrame(typed["positions"])).toPandas()
+    pos = pos[pos.foreign_net_oi_lots.notna()].sort_values("trade_date")
+    pos["chg"] = pos.foreign_net_oi_lots.diff()
+    exp = pos[pos.foreign_net_amount.notna() & pos.chg.notna()]
+    expected = [(r.trade_date, bool((r.foreign_net_amount > 0 and r.chg < 0) or (r.foreign_net_amount < 0 and r.chg > 0)))
+                for r in exp.itertuples()]
+    got = spot_futures_divergence(spark.createDataFrame(pos.drop(columns=["chg"])))
+    assert spark_rows(got, ["trade_date", "divergent"]) == normalized(expected)
