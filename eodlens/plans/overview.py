@@ -16,11 +16,15 @@ OVERVIEW_COLUMNS = ["section", "trade_date", "label", "metric", "value"]
 
 
 def _latest_on_or_before(df: DataFrame, as_of) -> DataFrame:
-    """Rows of the latest trade_date on or before ``as_of``."""
+    """Rows of the latest trade_date on or before ``as_of``.
+
+    A window max rather than an aggregate joined back, so the input (parsed
+    pages) is computed once; the sections hold a few rows per trading day.
+    """
     day = F.to_date(F.lit(str(as_of)))
     upto = df.where(F.col("trade_date") <= day)
-    latest = upto.agg(F.max("trade_date").alias("trade_date"))
-    return upto.join(latest, "trade_date", "left_semi")
+    latest = F.max("trade_date").over(Window.partitionBy())
+    return upto.withColumn("_latest", latest).where(F.col("trade_date") == F.col("_latest")).drop("_latest")
 
 
 def _long(df: DataFrame, section: str, label: str, metrics) -> DataFrame:
