@@ -12,7 +12,7 @@ FIELDS = ["證券代號", "證券名稱", "外陸資買賣超股數(不含外資
 
 def test_flow_envelopes_round_trip(spark):
     flows = catalog._flows(spark, data_root("sf0.01"))
-    # Every third segment lists its columns in another order; null nets are
+    # About a third of the segments list their columns in another order; null nets are
     # written as "--"; numbers carry thousands separators.
     def cell(c):
         return F.coalesce(F.format_number(F.col(c), 0), F.lit("--"))
