@@ -335,3 +335,109 @@ def test_spot_futures_divergence(spark, typed):
                 for r in exp.itertuples()]
     got = spot_futures_divergence(spark.createDataFrame(pos.drop(columns=["chg"])))
     assert spark_rows(got, ["trade_date", "divergent"]) == normalized(expected)
+
+
+def test_flow_coverage_gaps(spark, typed):
+    landed = read_landed(spark, typed["root"], "flow_reports").toPandas()
+    trading = set(typed["daily"].trade_date)
+    fields = ["證券代號", "證券名稱", "外陸資買賣超股數(不含外資自營商)", "投信買賣超股數"]
+    landed["day"] = pd.to_datetime(landed.request_date, format="%Y%m%d").dt.date
+    chosen = landed.sort_values(["fetched_at", "report_id"]).groupby(["request_date", "segment"]).tail(1)
+
+    def outcome(body):
+        try:
+            env = json.loads(body)
+        except (TypeError, ValueError):
+            return "rejected"
+        if not isinstance(env, dict):
+            return "rejected"
+        data = env.get("data")
+        if env.get("total") == 0 or not isinstance(data, list):
+            return "empty"
+        if any(f not in (env.get("fields") or []) for f in fields):
+            return "rejected" if data else "empty"
+        return "rows" if data else "empty"
+
+    status = {(r.day, r.segment): outcome(r.body) for r in chosen.itertuples()}
+    expected = []
+    for seg, g in landed.groupby("segment"):
+        for d in sorted(trading):
+            if g.day.min() <= d <= g.day.max():
+                s = status.get((d, seg))
+                if s is None:
+                    expected.append((d, seg, "missing"))
+                elif s != "rows":
+                    expected.append((d, seg, s))
+    expected += [(d, seg, "unexpected") for (d, seg), s in status.items() if s == "rows" and d not in trading]
+    got = quality.flow_coverage_gaps(read_landed(spark, typed["root"], "flow_reports"),
+                                     spark.createDataFrame(typed["daily"]))
+    assert spark_rows(got, ["trade_date", "segment", "reason"]) == normalized(expected)
+
+
+def test_board_history_reconcile(spark, typed):
+    pages = read_landed(spark, data_root("odd"), "rate_pages")
+    from eodlens.plans import page_ingest
+    board = page_ingest.fx_board(pages).toPandas()
+    rates = page_ingest.fx_rates(pages).toPandas()
+    meta = pages.where("kind = 'board'").select("page_id", "fetched_at").toPandas()
+    b = board.merge(meta, on="page_id")
+    day_page = b.sort_values(["fetched_at", "page_id"]).groupby("board_date").tail(1)[["board_date", "page_id"]]
+    b = b.merge(day_page, on=["board_date", "page_id"])
+    b = b[b.currency.notna()].sort_values("row_pos").groupby(["board_date", "currency"]).head(1)
+    hist = {(r.currency, r.rate_date): (r.buy_rate, r.sell_rate) for r in rates.itertuples()}
+    expected = []
+
+    def differs(x, y):
+        xn, yn = x is None or pd.isna(x), y is None or pd.isna(y)
+        return xn != yn or (not xn and abs(x - y) > 1e-9)
+
+    for r in b.itertuples():
+        h = hist.get((r.currency, r.board_date))
+        buy = None if pd.isna(r.buy_rate) else r.buy_rate
+        sell = None if pd.isna(r.sell_rate) else r.sell_rate
+        if h is None:
+            if buy is not None or sell is not None:
+                expected.append((r.board_date, r.currency, buy, sell, None, None, "no_history"))
+        elif differs(buy, h[0]) or differs(sell, h[1]):
+            expected.append((r.board_date, r.currency, buy, sell, h[0], h[1], "mismatch"))
+    got = fx.fx_board_history_reconcile(spark.createDataFrame(board), spark.createDataFrame(meta),
+                                        spark.createDataFrame(rates))
+    cols = ["board_date", "currency", "board_buy", "board_sell", "history_buy", "history_sell", "status"]
+    assert spark_rows(got, cols) == normalized(expected)
+    assert len(expected) > 0
+
+
+def test_value_screen_and_trade_size_percentiles(spark, typed):
+    funds = typed["funds"]
+    latest = funds.sort_values(["published_on", "file_id"]).groupby("security_code").tail(1)
+    expected = sorted(latest[latest.apply(passes, axis=1)].security_code)
+    got = sorted(r["security_code"] for r in screens.value_screen(spark.createDataFrame(funds)).collect())
+    assert got == expected
+
+    q = typed["quotes"]
+    rows = {r["security_code"]: r for r in quotes.approx_trade_size_percentiles(spark.createDataFrame(q)).collect()}
+    for code, g in q.dropna(subset=["trade_volume"]).groupby("security_code"):
+        v = np.sort(g.trade_volume.to_numpy())
+        n = len(v)
+        assert rows[code]["n"] == n
+        for p, val in ((0.5, rows[code]["p50_lots"]), (0.9, rows[code]["p90_lots"])):
+            pos = np.nonzero(v == val)[0] + 1
+            assert len(pos) and min(abs(pos - math.ceil(p * n))) <= 0.01 * n + 1
+
+
+def test_daily_overview_sections(spark, typed):
+    from eodlens.plans.overview import daily_overview
+    totals, posd, rates = typed["totals"], typed["positions"], typed["rates"]
+    as_of = sorted(totals.trade_date.unique())[len(totals.trade_date.unique()) // 2]
+    got = daily_overview(spark.createDataFrame(totals), spark.createDataFrame(posd),
+                         spark.createDataFrame(rates), as_of).toPandas()
+    inv_day = max(d for d in totals.trade_date if d <= as_of)
+    inv = got[got.section == "investors"]
+    assert set(inv.trade_date) == {inv_day} and len(inv) == len(totals[totals.trade_date == inv_day])
+    main = posd[posd["product"] == "臺股期貨"]
+    fut_day = max(d for d in main.trade_date if d <= as_of)
+    fut = got[got.section == "futures"]
+    assert set(fut.trade_date) == {fut_day} and len(fut) == 2 * len(main[main.trade_date == fut_day])
+    lo = (pd.Timestamp(as_of) - pd.DateOffset(months=6)).date()
+    usd = rates[(rates.currency == "USD") & (rates.rate_date >= lo) & (rates.rate_date <= as_of)]
+    assert len(got[got.section == "fx"]) == 2 * len(usd)
