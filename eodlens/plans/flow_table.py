@@ -91,9 +91,8 @@ def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_roo
     run_id)`` the trade dates rewritten are also recorded in a small change
     log, so downstream reports can refresh just those dates.
     """
-    parsed = parse_flow_fetches(batch).withColumn("trade_date", compact_date("request_date"))
-    parsed = parsed.where(F.col("trade_date").isNotNull())
-    newest = keep_latest(parsed, ["request_date", "segment"],
+    landed = batch.withColumn("trade_date", compact_date("request_date")).where(F.col("trade_date").isNotNull())
+    newest = keep_latest(landed, ["request_date", "segment"],
                          [F.col("fetched_at").desc(), F.col("report_id").desc()])
     registry = _read(spark, f"{table}/slices", SLICE_SCHEMA)
     reg = registry.select("trade_date", "segment", F.col("report_id").alias("_rid"),
@@ -103,12 +102,15 @@ def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_roo
              | ((F.col("fetched_at") == F.col("_rfa")) & (F.col("report_id") > F.col("_rid"))))
     stage = f"{staging_root}/flow-merge-{uuid.uuid4().hex}"
     winners_path = f"{stage}/winners"
-    candidates.where(newer).drop("_rid", "_rfa").write.parquet(winners_path)
+    # Winning fetches are staged as landed (compact text), parsed after.
+    candidates.where(newer).select("report_id", "request_date", "segment", "fetched_at", "body",
+                                   "trade_date").write.parquet(winners_path)
     try:
-        winners = spark.read.parquet(winners_path)
-        replaced = winners.count()
+        raw_winners = spark.read.parquet(winners_path)
+        replaced = raw_winners.count()
         if replaced == 0:
             return 0
+        winners = parse_flow_fetches(raw_winners, keep=["trade_date"])
         keys = winners.select("trade_date", "segment").distinct()
         dates = keys.select("trade_date").distinct()
         # The dates a batch touches are few (at most one per calendar day it
