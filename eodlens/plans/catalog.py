@@ -386,7 +386,7 @@ def flow_upsert_merge(spark: SparkSession, root: str, split_at=None) -> DataFram
         split_at = (newest - datetime.timedelta(days=14)) if newest else datetime.datetime(1970, 1, 1)
     table = _fresh_folder(spark, "security-flows")
     staging = checkpoint_dir(spark)
-    cut = F.lit(split_at).cast("timestamp_ntz")
+    cut = F.lit(str(split_at)).cast("timestamp_ntz")
     flow_table.merge_fetches(spark, landed.where(F.col("fetched_at") < cut), table, staging)
     flow_table.merge_fetches(spark, landed.where(F.col("fetched_at") >= cut), table, staging)
     return flow_table.read_security_flows(spark, table)

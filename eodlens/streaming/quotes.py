@@ -122,7 +122,9 @@ def emit_complete_bars(spark: SparkSession, quotes_table: str, bars_table: str,
     horizon = quotes.agg(F.max("received_at").alias("_r")).first()[0]
     if horizon is None:
         return
-    safe = F.timestamp_add("SECOND", F.lit(-LATE_AFTER_SECONDS), F.lit(horizon).cast("timestamp_ntz"))
+    # Wall-clock text, so no time zone is applied on the way in.
+    latest = F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz")
+    safe = F.timestamp_add("SECOND", F.lit(-LATE_AFTER_SECONDS), latest)
     frontier = (quotes.where(F.col("polled_at") <= safe).groupBy("security_code")
                 .agg(F.max("polled_at").alias("_frontier")))
     bars = _pending_bars(spark, quotes_table, bars_table, batch_id).join(frontier, "security_code", "inner")
