@@ -8,7 +8,7 @@ from eodlens.functions.numbers import (
     decimal_or_null,
     finite_or_null,
     lenient_long,
-    strict_long_or_null,
+    strict_cast,
     to_hundred_millions,
 )
 from eodlens.functions.text import strip_ws, remove_ws
@@ -21,7 +21,7 @@ from eodlens.functions.dates import (
 )
 
 __all__ = [
-    "decimal_or_null", "finite_or_null", "lenient_long", "strict_long_or_null",
+    "decimal_or_null", "finite_or_null", "lenient_long", "strict_cast",
     "to_hundred_millions", "strip_ws", "remove_ws", "compact_date", "minguo_date",
     "slash_date", "lookback_dates", "epoch_millis_local",
 ]

@@ -26,12 +26,6 @@ def lenient_long(c) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def strict_long_or_null(c) -> Column:
-    """Same reading as :func:`lenient_long`. Strict feeds treat a NULL
-    produced from a non-NULL cell as a failure of the whole document."""
-    return lenient_long(c)
-
-
 def strict_cast(c, type_name: str) -> Column:
     """Cast text to ``type_name``, failing the query on a value that does
     not convert (whatever the session's ANSI setting); NULL stays NULL."""

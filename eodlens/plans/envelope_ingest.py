@@ -108,14 +108,6 @@ def flow_rows(parsed: DataFrame, keep=()) -> DataFrame:
         "segment", "report_id", "fetched_at", "row_pos", *keep)
 
 
-def settle_flow_rows(rows: DataFrame) -> DataFrame:
-    """One row per (trade_date, security_code): later fetch, then later row."""
-    settled = keep_latest(rows, ["trade_date", "security_code"],
-                          [F.col("fetched_at").desc(), F.col("report_id").desc(),
-                           F.col("row_pos").desc()])
-    return settled.select(*SECURITY_FLOWS_COLUMNS)
-
-
 def flow_quarantine(parsed: DataFrame) -> DataFrame:
     """Fetches rejected by the ingest: unparsable, or with data rows but
     lacking a required field."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from eodlens.operators.cleaning import product_filter
 from eodlens.plans.page_ingest import MAIN_INDEX_FUTURE
 
 
 def futures_open_interest(positions: DataFrame, product: str = MAIN_INDEX_FUTURE) -> DataFrame:
     """Per day, net open interest (lots and value) of dealers, trusts and
     foreign investors in one product, matched exactly."""
-    return positions.where(F.col("product") == F.lit(product)).select(
+    return product_filter(positions, product).select(
         "trade_date", "investor", "net_oi_lots", "net_oi_value")
 
 

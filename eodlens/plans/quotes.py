@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eodlens.functions.dates import compact_date, minute_start
-from eodlens.operators.ranking import rank_within
+from eodlens.operators.ranking import bottom_k, top_k
 
 QUOTE_COLUMNS = ["market", "security_code", "security_name", "last_price", "trade_volume",
                  "total_volume", "open_price", "high_price", "low_price", "prev_close", "quote_time"]
@@ -79,10 +79,10 @@ def top_movers(summary: DataFrame, k: int = 10) -> DataFrame:
     before the shuffle."""
     base = summary.where(F.col("change_pct").isNotNull())
     cols = ["trade_date", "side", "rank", "security_code", "close", "prev_close", "change_pct"]
-    gain = rank_within(base, ["trade_date"], [F.col("change_pct").desc(), F.col("security_code").asc()])
-    loss = rank_within(base, ["trade_date"], [F.col("change_pct").asc(), F.col("security_code").asc()])
-    return (gain.where(F.col("rank") <= k).withColumn("side", F.lit("gain")).select(*cols)
-            .unionByName(loss.where(F.col("rank") <= k).withColumn("side", F.lit("loss")).select(*cols)))
+    gain = top_k(base, "change_pct", k, ["trade_date"], "security_code")
+    loss = bottom_k(base, "change_pct", k, ["trade_date"], "security_code")
+    return (gain.withColumn("side", F.lit("gain")).select(*cols)
+            .unionByName(loss.withColumn("side", F.lit("loss")).select(*cols)))
 
 
 def quote_vwap(quotes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eodlens.operators.calendar import day_numbers
-from eodlens.operators.cleaning import keep_latest, threshold_condition
+from eodlens.operators.cleaning import keep_latest, threshold_condition, threshold_filter
 from eodlens.operators.joins import carry_forward_asof
 from eodlens.operators.ranking import rank_within
 
@@ -27,7 +27,7 @@ def latest_fundamentals(funds: DataFrame) -> DataFrame:
 def value_screen(funds: DataFrame, rules=VALUE_SCREEN) -> DataFrame:
     """Securities whose latest fundamentals pass the screen, whole rows."""
     latest = latest_fundamentals(funds)
-    return latest.where(passes_screen(rules)).select(
+    return threshold_filter(latest, rules).select(
         "security_code", "security_name", "eps", "eps_growth", "roe", "pe", "pb",
         "published_on", "file_id")
 

@@ -378,3 +378,11 @@ def test_poll_gaps_across_hours_and_repeats(spark):
     ticks = spark.createDataFrame([(t, t, "x") for t in times], schema)
     got = [(r["gap_start"], r["gap_end"], r["gap_seconds"]) for r in quote_poll_gaps(ticks).collect()]
     assert got == [(dt.datetime(2024, 12, 20, 9, 55, 0), dt.datetime(2024, 12, 20, 11, 40, 0), 6300.0)]
+
+
+def test_select_rename_and_grid_width(spark):
+    from eodlens.operators.cleaning import grid_width, select_rename
+    df = spark.createDataFrame([(1, "a", [["x"], ["y", "z", None]])], "id INT, v STRING, g ARRAY<ARRAY<STRING>>")
+    out = select_rename(df, {"v": "value", "id": "key"})
+    assert out.columns == ["value", "key"] and out.first()["value"] == "a"
+    assert df.select(grid_width("g")).first()[0] == 3
