@@ -6,13 +6,18 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: ANSI casts, AQE for runtime re-planning
-# (coalescing, skew splits, broadcast of small sides found at run time), and
-# wall-clock timestamps handled without a session-zone dependency.
+# Settings the jobs are tuned for: ANSI casts; AQE for runtime re-planning
+# (coalescing small shuffle partitions, splitting skewed ones, broadcasting
+# sides measured small); 64 MB input splits, because landed documents expand
+# several times when parsed into rows; 128 MB target shuffle partitions.
+# No job depends on the session time zone: archive times are TIMESTAMP_NTZ.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
