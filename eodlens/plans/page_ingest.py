@@ -12,14 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from eodlens.functions.dates import slash_date
 from eodlens.functions.numbers import decimal_or_null, lenient_long
 from eodlens.functions.text import remove_ws
-from eodlens.operators.cleaning import (
-    exclude_matching,
-    keep_latest,
-    label_by_position,
-    name_by_position,
-    require_element,
-    skip_rows,
-)
+from eodlens.operators.cleaning import keep_latest, require_element
 from eodlens.plans.envelope_ingest import Ingested
 from eodlens.sources.html import (
     attr_value,
@@ -81,9 +74,14 @@ def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
     their order on the page; a product without exactly three rows is
     quarantined and left out.
     """
-    grids = html_table_grid(futures_pages, "html", ["page_id", "page_date", "fetched_at"],
-                            FUTURES_TABLE_INDEX, keep_missing=True, drop_empty=True)
-    cleaned = keep_latest(grids, ["page_date"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    # The job's only exchange, on page_date: it spreads pages for the parse
+    # and holds every fetch of a date for the choice of page; the rest
+    # happens inside each page's row.
+    parallelism = futures_pages.sparkSession.sparkContext.defaultParallelism
+    by_day = futures_pages.repartition(max(1, parallelism), "page_date")
+    chosen = keep_latest(by_day, ["page_date"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    cleaned = html_table_grid(chosen, "html", ["page_id", "page_date"], FUTURES_TABLE_INDEX,
+                              keep_missing=True, drop_empty=True, spread=False)
     width = F.coalesce(F.size(F.get(F.col("grid"), 0)), F.lit(0))
     cleaned = cleaned.withColumn(
         "_reason", F.when(F.col("grid").isNull(), F.lit("missing_table"))
@@ -94,19 +92,27 @@ def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
         F.col("_reason").alias("reason"))
 
     good = cleaned.where(F.col("_reason").isNull())
-    rows = good.select("page_id", "page_date", F.posexplode("grid").alias("grid_row", "cells"))
-    rows = skip_rows(rows, FUTURES_HEADING_ROWS, "page_id", "grid_row", position="grid_row")
-    named = name_by_position(rows, "cells", FUTURES_COLUMNS)
-    named = exclude_matching(named, "seq", FUTURES_NON_POSITION_ROWS)
-    # The page's own investor text is ignored: classes follow row order.
-    labelled = label_by_position(named.drop("investor"), INVESTOR_ORDER, ["page_id", "product"],
-                                 "grid_row", label_col="investor", count_col="_n")
-    product_quarantine = (labelled.where(F.col("_n") != len(INVESTOR_ORDER))
+    # Everything below works inside each page's own grid with array
+    # functions: the page is one row, so positions within a product need no
+    # shuffle. Rows: drop the heading rows, name the cells, drop total,
+    # subtotal and repeated heading rows, then number each product's rows.
+    body = F.slice("grid", FUTURES_HEADING_ROWS + 1, 1 << 20)
+    named = F.transform(body, lambda r, i: F.struct(
+        (i + FUTURES_HEADING_ROWS).alias("grid_row"),
+        *[F.get(r, j).alias(name) for j, name in enumerate(FUTURES_COLUMNS) if name != "investor"]))
+    kept = F.filter(named, lambda x: ~F.coalesce(x["seq"].rlike(FUTURES_NON_POSITION_ROWS), F.lit(False)))
+    labelled = F.transform(kept, lambda x, i: x.withField(
+        "row_pos", F.size(F.filter(F.slice(kept, 1, i), lambda y: y["product"].eqNullSafe(x["product"]))))
+        .withField("_n", F.size(F.filter(kept, lambda y: y["product"].eqNullSafe(x["product"])))))
+    rows = good.select("page_id", "page_date", F.explode(labelled).alias("r")).select("page_id", "page_date", "r.*")
+    product_quarantine = (rows.where(F.col("_n") != len(INVESTOR_ORDER))
                           .select("page_id", F.col("page_date").alias("trade_date"), "product",
                                   F.concat(F.lit("product_rows_"), F.col("_n").cast("string")).alias("reason"))
                           .distinct())
-    table = labelled.where(F.col("_n") == len(INVESTOR_ORDER)).select(
-        F.col("page_date").alias("trade_date"), "product", "investor", "row_pos",
+    labels = F.array(*[F.lit(x) for x in INVESTOR_ORDER])
+    table = rows.where(F.col("_n") == len(INVESTOR_ORDER)).select(
+        F.col("page_date").alias("trade_date"), "product",
+        F.get(labels, F.col("row_pos")).alias("investor"), F.col("row_pos").cast("int").alias("row_pos"),
         lenient_long("net_oi_lots").alias("net_oi_lots"),
         lenient_long("net_oi_value").alias("net_oi_value"))
     return Ingested(table, page_quarantine.unionByName(product_quarantine))

@@ -43,7 +43,8 @@ def spread_pages(pages: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 
 def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index: int = 2,
-                    keep_missing: bool = False, drop_empty: bool = False) -> DataFrame:
+                    keep_missing: bool = False, drop_empty: bool = False,
+                    spread: bool = True) -> DataFrame:
     """The ``index``-th table of every page as ``grid ARRAY<ARRAY<STRING>>``.
 
     Tables count in document order from 0; header rows (``<thead>``, or
@@ -52,6 +53,8 @@ def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index:
     row, or a NULL grid with ``keep_missing``. With ``drop_empty``, all-NULL
     rows and then all-NULL columns are removed in the same pass (see
     :func:`eodlens.operators.cleaning.drop_empty_rows` for the column form).
+    Pass ``spread=False`` when the pages are already partitioned for the
+    parse by the caller.
     """
     ids = list(ids)
     schema = f"{_id_schema(pages, ids)}, table_index int, grid {GRID_TYPE}"
@@ -69,7 +72,10 @@ def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index:
                 out = out[[g is not None for g in grids]]
             yield out
 
-    return spread_pages(pages.select(*ids, html_col), ids[:1]).mapInPandas(extract, schema)
+    source = pages.select(*ids, html_col)
+    if spread:
+        source = spread_pages(source, ids[:1])
+    return source.mapInPandas(extract, schema)
 
 
 def html_table_rows(pages: DataFrame, html_col: str, ids: Sequence[str], title: str) -> DataFrame:
