@@ -14,7 +14,7 @@ def _col(c) -> Column:
 
 def digits(c) -> Column:
     """Cell text with thousands separators and outer spaces removed."""
-    return F.trim(F.regexp_replace(_col(c), ",", ""))
+    return F.trim(F.replace(_col(c), F.lit(","), F.lit("")))
 
 
 def lenient_long(c) -> Column:
@@ -36,9 +36,16 @@ def strict_cast(c, type_name: str) -> Column:
                   ).otherwise(converted)
 
 
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
 def finite_or_null(x: Column) -> Column:
-    """NULL out NaN and infinities so comparisons follow SQL NULL logic."""
-    return F.when(~(F.isnan(x) | (F.abs(x) == F.lit(float("inf")))), x)
+    """NULL out NaN and infinities so comparisons follow SQL NULL logic.
+
+    One range test: Spark orders NaN above every number, so NaN and both
+    infinities fall outside the finite range.
+    """
+    return F.when(x.between(-_MAX_DOUBLE, _MAX_DOUBLE), x)
 
 
 def decimal_or_null(c) -> Column:
