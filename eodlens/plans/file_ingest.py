@@ -22,16 +22,12 @@ FUNDAMENTAL_HEADERS = {
 }
 FUNDAMENTALS_COLUMNS = ["file_id", "published_on", "security_code", "security_name",
                         "eps", "eps_growth", "roe", "pe", "pb"]
-# Widest CSV line the positional parse keeps; extra cells are ignored.
-_CSV_WIDTH = 32
-_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(_CSV_WIDTH))
-
-
-def _csv_cells(line) -> F.Column:
-    """A CSV line as an array of cell texts (quotes and inner commas handled
-    by Spark's CSV reader, not by splitting on commas)."""
-    parsed = F.from_csv(line, _CSV_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(_CSV_WIDTH)])
+def _csv_cells(line, width: int) -> F.Column:
+    """A CSV line as an array of ``width`` cell texts (quotes and inner
+    commas handled by Spark's CSV reader, not by splitting on commas)."""
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def ingest_fundamentals_files(files: DataFrame) -> Ingested:
@@ -48,8 +44,13 @@ def ingest_fundamentals_files(files: DataFrame) -> Ingested:
     # The header travels with every line of its own file (no join), so a
     # very large file is split across tasks like any other input.
     per_file = files.select("file_id", "published_on", F.split(text, "\r?\n").alias("_lines"))
+    # Cells are read up to the widest header (commas counted, an upper
+    # bound even with quoted commas): every named column is within it.
+    first_line = F.substring_index(text, "\n", 1)
+    widest = files.agg(F.max(F.size(F.split(first_line, ",")))).first()[0]
+    width = max(len(FUNDAMENTAL_HEADERS), int(widest or 0))
     per_file = per_file.withColumn(
-        "header", F.transform(_csv_cells(F.get(F.col("_lines"), 0)),
+        "header", F.transform(_csv_cells(F.get(F.col("_lines"), 0), width),
                               lambda h: F.coalesce(F.trim(h), F.lit(""))))
     present = F.lit(True)
     missing = F.lit(None).cast("string")
@@ -68,7 +69,7 @@ def ingest_fundamentals_files(files: DataFrame) -> Ingested:
                                          F.posexplode("_lines").alias("line_no", "line"))
     data = lines.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""))
     cells = data.select("file_id", "published_on", "line_no", "header",
-                        _csv_cells(F.col("line")).alias("cells"))
+                        _csv_cells(F.col("line"), width).alias("cells"))
 
     def by_name(name):
         idx = (F.array_position(F.col("header"), F.lit(name)) - 1).cast("int")

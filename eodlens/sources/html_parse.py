@@ -189,8 +189,8 @@ def table_grid(html: str | None, index: int):
                 out[col] = pending.pop((r, col))
                 col += 1
             text = clean_text(_text_of(cell))
-            colspan = _span(cell.attr("colspan"))
-            rowspan = _span(cell.attr("rowspan"))
+            colspan = _span(cell.attr("colspan"), MAX_COLSPAN)
+            rowspan = _span(cell.attr("rowspan"), MAX_ROWSPAN)
             for dc in range(colspan):
                 out[col + dc] = text
                 for dr in range(1, rowspan):
@@ -205,12 +205,17 @@ def table_grid(html: str | None, index: int):
     return [row + [None] * (width - len(row)) for row in grid]
 
 
-def _span(value: str | None) -> int:
+# Largest spans the HTML standard allows; browsers clamp to these too.
+MAX_COLSPAN = 1000
+MAX_ROWSPAN = 65534
+
+
+def _span(value: str | None, limit: int) -> int:
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return max(1, min(n, 1000))
+    return max(1, min(n, limit))
 
 
 def titled_table_rows(html: str | None, title: str):
