@@ -54,18 +54,22 @@ def _latest_flow_day(flows: DataFrame) -> str:
 # --------------------------------------------------------------- ingest
 
 def ingest_flow_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Typed security_flows: foreign and trust net shares per security and trading day."""
     return _flows(spark, root)
 
 
 def ingest_investor_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Typed investor_totals: buy, sell and net amounts per investor class and day."""
     return env_ingest.investor_totals(read_landed(spark, root, "investor_reports"))
 
 
 def ingest_turnover_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Typed market_daily: shares, value, trades, index level and change per day."""
     return env_ingest.market_daily(read_landed(spark, root, "turnover_reports"))
 
 
 def envelope_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed envelope of the three JSON feeds as (source, id, row, field, cell) rows."""
     parts = [envelope_long_rows(read_landed(spark, root, name), name)
              for name in ("flow_reports", "investor_reports", "turnover_reports")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -74,26 +78,32 @@ def envelope_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- flows
 
 def foreign_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the foreign net ranking and its top-k buy and sell lists."""
     return flow_reports_mod.foreign_flows(_flows(spark, root), DEFAULT_TOP_K)
 
 
 def trust_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the investment-trust net ranking and its top-k buy and sell lists."""
     return flow_reports_mod.trust_flows(_flows(spark, root), DEFAULT_TOP_K)
 
 
 def common_buys(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, securities both foreign investors and trusts net-bought, ranked by trust net."""
     return flow_reports_mod.common_buys(_flows(spark, root))
 
 
 def common_sells(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, securities both classes net-sold, most sold by trusts first."""
     return flow_reports_mod.common_sells(_flows(spark, root))
 
 
 def join_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the non-zero foreign list joined with the non-zero trust list on code."""
     return flow_reports_mod.join_flows(_flows(spark, root))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """For each calendar date, the latest trading day with flows at most four days back."""
     landed = read_landed(spark, root, "flow_reports")
     flows = env_ingest.security_flows(landed)
     return flow_reports_mod.latest_snapshot(flows, flow_reports_mod.request_calendar(landed),
@@ -101,12 +111,16 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_common_buys(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Common buys of the latest trading day on or before ``as_of`` (default: the
+    newest landed request date), within the five-day step-back window."""
     as_of = as_of or _latest_landed_day(spark, root, "flow_reports", "request_date", "yyyyMMdd")
     return flow_reports_mod.latest_common_buys(_flows_reused(spark, root), as_of, DEFAULT_STEP_BACK_ATTEMPTS)
 
 
 def paginate(spark: SparkSession, root: str, trade_date=None, page: int = 0,
              size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of a day's ranked common buys (default: page 0 of the newest
+    trading day, ten rows a page)."""
     flows = _flows_reused(spark, root)
     trade_date = trade_date or _latest_flow_day(flows)
     return flow_reports_mod.paginate_common_buys(flow_reports_mod.common_buys(flows),
@@ -114,30 +128,37 @@ def paginate(spark: SparkSession, root: str, trade_date=None, page: int = 0,
 
 
 def table_search(spark: SparkSession, root: str, query: str = "00") -> DataFrame:
+    """Common buys in which every word of ``query`` occurs, ignoring case."""
     return flow_reports_mod.search_common_buys(flow_reports_mod.common_buys(_flows(spark, root)), query)
 
 
 def rolling_net_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per security and day, net shares summed over the last five market days."""
     return flow_reports_mod.rolling_net_flows(_flows_reused(spark, root), DEFAULT_ROLLING_DAYS)
 
 
 def multi_day_top_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, top-k lists of five-day accumulated net shares per investor class."""
     return flow_reports_mod.multi_day_top_flows(_flows_reused(spark, root), DEFAULT_ROLLING_DAYS, DEFAULT_TOP_K)
 
 
 def segment_net_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and feed segment, net totals and buyer and seller counts."""
     return flow_reports_mod.segment_net_flows(_flows(spark, root))
 
 
 def flow_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per security and day, consecutive market days of net buying per class."""
     return flow_reports_mod.flow_streaks(_flows_reused(spark, root))
 
 
 def security_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each code's successive names with the dates they were reported."""
     return flow_reports_mod.security_name_history(_flows(spark, root))
 
 
 def approx_flow_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, approximate 10th, 50th and 90th percentiles of foreign net shares."""
     return flow_reports_mod.approx_flow_quantiles(_flows(spark, root))
 
 
@@ -186,60 +207,74 @@ def _latest_landed_day(spark: SparkSession, root: str, table: str, column: str,
 
 
 def ingest_futures_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Typed futures_positions: net open interest per day, product and investor class."""
     return _positions(spark, root)
 
 
 def ingest_rate_history_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fx_rates: cash buy and sell rate per currency and date."""
     return _rates(spark, root)
 
 
 def ingest_rate_board_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fx_board: per board page and row, currency, cash rates and history link."""
     return _board(spark, root)
 
 
 def ingest_fundamentals_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fundamentals history: EPS, growth, ROE, P/E and P/B per file and security."""
     return _funds(spark, root)
 
 
 def ingest_quote_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Typed quotes: one row per distinct security update, repeats collapsed."""
     return _quotes(spark, root)
 
 
 def html_table_grid(spark: SparkSession, root: str, table_index: int = 2) -> DataFrame:
+    """The n-th table of every futures page as a grid of cell texts."""
     return page_ingest.futures_grids(read_landed(spark, root, "futures_pages"), table_index)
 
 
 def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Body rows of the rate-history table of every rate page, as element lists."""
     return page_ingest.rate_table_rows(read_landed(spark, root, "rate_pages"))
 
 
 # ---------------------------------------------------------------- market
 
 def investor_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each investor class's stated net amount per day in units of 100 million."""
     return market.investor_summary(_totals(spark, root))
 
 
 def market_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, traded value in units of 100 million and the index change."""
     return market.market_turnover(_daily(spark, root))
 
 
 def investor_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    """Investor totals whose net is not buy minus sell, and days whose total row disagrees."""
     return market.investor_totals_check(_totals(spark, root))
 
 
 def turnover_index_check(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose index change disagrees with the difference of consecutive closes."""
     return market.turnover_index_check(_daily(spark, root))
 
 
 def investor_net_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """Running total of each investor class's stated net amount."""
     return market.investor_net_cumulative(_totals(spark, root))
 
 
 def turnover_rolling_average(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, traded value with its 5- and 20-day trailing averages."""
     return market.turnover_rolling_average(_daily(spark, root))
 
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar date, whether it traded, and its neighbouring trading days."""
     return market.trading_calendar(_daily(spark, root))
 
 
@@ -247,27 +282,34 @@ def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def fx_history(spark: SparkSession, root: str, as_of=None, currency: str = "USD",
                months: int = 6) -> DataFrame:
+    """Cash rates of one currency over the months up to ``as_of`` (default: the
+    newest rate-page fetch date), ascending."""
     as_of = as_of or _latest_landed_day(spark, root, "rate_pages", "fetched_at")
     return fx.fx_history(_rates(spark, root), as_of, currency, months)
 
 
 def fx_spot(spark: SparkSession, root: str) -> DataFrame:
+    """From each board page, the first listed currency with its cash rates and history link."""
     return fx.fx_spot(_board(spark, root))
 
 
 def fx_ewma(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency and date, the exponentially weighted moving average of the mid rate."""
     return fx.fx_ewma(_rates(spark, root))
 
 
 def fx_month_end_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency and month, the rates of the last quoted date."""
     return fx.fx_month_end_rates(_rates(spark, root))
 
 
 def fx_spread_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency and date, mid rate, cash spread and spread in basis points."""
     return fx.fx_spread_history(_rates(spark, root))
 
 
 def fx_board_history_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Board cash rates that disagree with, or lack, the history rate of the same day."""
     pages = read_landed(spark, root, "rate_pages")
     fetched = pages.where("kind = 'board'").select("page_id", "fetched_at")
     return fx.fx_board_history_reconcile(page_ingest.fx_board(pages), fetched, page_ingest.fx_rates(pages))
@@ -276,96 +318,118 @@ def fx_board_history_reconcile(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- futures
 
 def futures_open_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, net open interest of dealers, trusts and foreign investors in one product."""
     return positions.futures_open_interest(_positions(spark, root))
 
 
 def futures_oi_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of net open interest per product and investor class."""
     return positions.futures_oi_changes(_positions(spark, root))
 
 
 # ---------------------------------------------------------------- screens
 
 def value_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Securities whose latest fundamentals pass the value screen."""
     return screens.value_screen(_funds(spark, root))
 
 
 def value_screen_history(spark: SparkSession, root: str) -> DataFrame:
+    """The value screen re-run as of every publication date."""
     return screens.value_screen_history(_funds(spark, root))
 
 
 def screen_entries_exits(spark: SparkSession, root: str) -> DataFrame:
+    """Securities entering or leaving the screen between publication dates."""
     funds = _funds(spark, root)
     return screens.screen_entries_exits(screens.value_screen_history(funds), funds)
 
 
 def screened_common_buys(spark: SparkSession, root: str) -> DataFrame:
+    """Common buys of securities passing the screen on fundamentals known that day."""
     return screens.screened_common_buys(flow_reports_mod.common_buys(_flows(spark, root)), _funds(spark, root))
 
 
 # --------------------------------------------------------------- overview
 
 def daily_overview(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The front page as one long table for ``as_of`` (default: the newest
+    landed investor request date)."""
     as_of = as_of or _latest_landed_day(spark, root, "investor_reports", "request_date", "yyyyMMdd")
     return overview.daily_overview(_totals(spark, root), _positions(spark, root), _rates(spark, root), as_of)
 
 
 def daily_positioning(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, foreign spot net shares and amount and main-future net open interest."""
     return overview.daily_positioning(_flows(spark, root), _totals(spark, root), _positions(spark, root))
 
 
 # ---------------------------------------------------------------- quality
 
 def flow_report_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed flow fetch, its status, row count and unparsable net cells."""
     return quality.flow_report_quality(read_landed(spark, root, "flow_reports"))
 
 
 def flow_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days on which a flow segment has no usable data, and rows on non-trading days."""
     return quality.flow_coverage_gaps(read_landed(spark, root, "flow_reports"), _daily(spark, root))
 
 
 # ----------------------------------------------------------------- quotes
 
 def quote_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute OHLC bars with volume per security."""
     return quotes_mod.quote_minute_bars(_quotes(spark, root))
 
 
 def quote_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per security and day, open, high, low, close, previous close, volume and change."""
     return quotes_mod.quote_daily_summary(_quotes(spark, root))
 
 
 def top_movers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per day, the largest percentage gainers and losers."""
     return quotes_mod.top_movers(quotes_mod.quote_daily_summary(_quotes(spark, root)), k)
 
 
 def quote_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Per security and day, the volume-weighted average price of observed trades."""
     return quotes_mod.quote_vwap(_quotes(spark, root))
 
 
 def quote_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each security's most recent quote update."""
     return quotes_mod.quote_latest_state(_quotes(spark, root))
 
 
 def watchlist_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Quote updates of watched securities with the watchlist's market."""
     return quotes_mod.watchlist_quotes(_quotes(spark, root), read_landed(spark, root, "watchlist"))
 
 
 def quote_poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Intervals of a day with no poll for more than five minutes."""
     return quotes_mod.quote_poll_gaps(_ticks(spark, root))
 
 
 def quote_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day, rows, re-deliveries, late rows and the largest lag."""
     return quotes_mod.quote_delivery_lag(_ticks(spark, root))
 
 
 def approx_distinct_quoted_securities(spark: SparkSession, root: str) -> DataFrame:
+    """Per update date, an estimate of the number of quoted securities."""
     return quotes_mod.approx_distinct_quoted_securities(_ticks(spark, root))
 
 
 def approx_tick_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Securities holding at least 5% of all tick rows, with their counts."""
     return quotes_mod.approx_tick_heavy_hitters(_ticks(spark, root))
 
 
 def approx_trade_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per security, approximate median and 90th percentile trade size."""
     return quotes_mod.approx_trade_size_percentiles(_quotes(spark, root))
 
 
@@ -412,11 +476,13 @@ def _run_quote_stream(spark: SparkSession, root: str, with_bars: bool) -> str:
 
 
 def quote_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the quote stream over the landed ticks and return the quotes table."""
     work = _run_quote_stream(spark, root, with_bars=False)
     return stream_quotes.read_quotes(spark, f"{work}/quotes")
 
 
 def quote_stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Run the quote stream with bar emission and return the bars table."""
     work = _run_quote_stream(spark, root, with_bars=True)
     return stream_quotes.read_bars(spark, f"{work}/bars")
 
@@ -436,14 +502,17 @@ def json_records(spark: SparkSession, root: str, out: str | None = None) -> Data
 # ------------------------------------------------------------- statistics
 
 def flow_correlation_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of securities whose daily foreign net flows move together."""
     return models.flow_correlation_components(spark, _flows_reused(spark, root))
 
 
 def flow_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """K-means clusters of securities by foreign and trust flow profile."""
     return models.flow_profile_clusters(_flows(spark, root))
 
 
 def flow_direction_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day foreign net-buying predictions from a time-split logistic model."""
     flows = _flows_reused(spark, root)
     return models.flow_direction_classifier(
         flows, flow_reports_mod.rolling_net_flows(flows, DEFAULT_ROLLING_DAYS),
@@ -451,6 +520,7 @@ def flow_direction_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def turnover_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """One-day-ahead traded value forecasts from turnover history and flows."""
     return models.turnover_forecast(_daily(spark, root), _totals(spark, root), _flows(spark, root))
 
 
@@ -463,9 +533,11 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_trust_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how often foreign investors and trusts traded in the same direction."""
     return flow_reports_mod.foreign_trust_agreement(_flows(spark, root))
 
 
 def spot_futures_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Days when foreign spot buying and main-future positioning point opposite ways."""
     positioning = overview.daily_positioning(_flows(spark, root), _totals(spark, root), _positions(spark, root))
     return overview.spot_futures_divergence(positioning)
