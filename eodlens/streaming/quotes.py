@@ -103,17 +103,54 @@ def ingest_quote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, quo
         _delete_own(spark, stage)
 
 
-def _pending_bars(spark: SparkSession, quotes_table: str, bars_table: str, batch_id: int) -> DataFrame:
-    """Bars of every day not yet fully emitted, minus those already emitted."""
+PENDING_SCHEMA = "security_code STRING, pending_from DATE, batch_id BIGINT"
+
+
+def _pending_state(spark: SparkSession, bars_table: str, batch_id: int) -> DataFrame:
+    """Per security, the first quote date that may still hold un-emitted
+    bars, as left by the latest batch before ``batch_id``. The state has one
+    row per security and one version per batch, so a replayed batch reads
+    exactly what it read the first time."""
+    state = _read(spark, f"{bars_table}_pending", PENDING_SCHEMA).where(F.col("batch_id") < batch_id)
+    last = state.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "security_code STRING, pending_from DATE")
+    return state.where(F.col("batch_id") == last).select("security_code", "pending_from")
+
+
+def _pending_bars(spark: SparkSession, quotes_table: str, bars_table: str, batch_id: int,
+                  everything: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Bars not yet emitted, computed from whole days from each security's
+    pending date on (only those partitions are read), and the state they
+    came from. ``everything`` reads every day instead (final flush)."""
     quotes = _read(spark, quotes_table, STORED_QUOTE_SCHEMA).where(F.col("batch_id") <= batch_id)
     emitted = _read(spark, bars_table, BAR_SCHEMA).where(F.col("batch_id") < batch_id)
-    # Per security, whole days from the day of its last emitted bar on:
-    # earlier days are fully emitted, and a day is needed whole for volume.
-    last = emitted.groupBy("security_code").agg(F.max("bar_date").alias("_last"))
-    quotes = quotes.join(last, "security_code", "left").where(
-        F.col("_last").isNull() | (F.col("quote_date") >= F.col("_last")))
+    pending = _pending_state(spark, bars_table, batch_id)
+    if not everything:
+        new = (quotes.where(F.col("batch_id") == batch_id).groupBy("security_code")
+               .agg(F.min("quote_date").alias("_new_from")))
+        pending = (pending.join(new, "security_code", "full")
+                   .select("security_code", F.least("pending_from", "_new_from").alias("pending_from")))
+        oldest = pending.agg(F.min("pending_from")).first()[0]
+        if oldest is None:
+            empty = spark.createDataFrame([], BAR_SCHEMA).select(*BAR_COLUMNS)
+            return empty, pending
+        quotes = quotes.where(F.col("quote_date") >= F.lit(oldest)).join(
+            pending, "security_code", "inner").where(F.col("quote_date") >= F.col("pending_from"))
     bars = quote_minute_bars(quotes.select(*QUOTE_COLUMNS))
-    return bars.join(emitted.select("security_code", "bar_start"), ["security_code", "bar_start"], "left_anti")
+    todo = bars.join(emitted.select("security_code", "bar_start"), ["security_code", "bar_start"], "left_anti")
+    return todo, pending
+
+
+def _save_pending(spark: SparkSession, bars_table: str, left: DataFrame, batch_id: int) -> None:
+    """Record, per security, the date of its earliest bar still not emitted."""
+    state = (left.groupBy("security_code").agg(F.min(F.to_date("bar_start")).alias("pending_from"))
+             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    stage = f"{bars_table}-pending-staging-{uuid.uuid4().hex}"
+    try:
+        _write_via(spark, state, stage, f"{bars_table}_pending", ["batch_id"])
+    finally:
+        _delete_own(spark, stage)
 
 
 def emit_complete_bars(spark: SparkSession, quotes_table: str, bars_table: str, batch_id: int) -> None:
@@ -125,13 +162,29 @@ def emit_complete_bars(spark: SparkSession, quotes_table: str, bars_table: str,
     # Wall-clock text, so no time zone is applied on the way in.
     latest = F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz")
     safe = F.timestamp_add("SECOND", F.lit(-LATE_AFTER_SECONDS), latest)
-    frontier = (quotes.where(F.col("polled_at") <= safe).groupBy("security_code")
-                .agg(F.max("polled_at").alias("_frontier")))
-    bars = _pending_bars(spark, quotes_table, bars_table, batch_id).join(frontier, "security_code", "inner")
-    done = bars.where(F.timestamp_add("MINUTE", F.lit(1), F.col("bar_start")) <= F.col("_frontier"))
-    out = done.select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start")) \
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _write_staged_bars(spark, out, bars_table)
+    todo, _ = _pending_bars(spark, quotes_table, bars_table, batch_id)
+    stage = f"{bars_table}-candidates-{uuid.uuid4().hex}"
+    try:
+        todo.write.parquet(stage)
+        todo = spark.read.parquet(stage)
+        first_day = todo.agg(F.min(F.to_date("bar_start"))).first()[0]
+        if first_day is None:
+            _save_pending(spark, bars_table, todo, batch_id)
+            return
+        # Polls after a pending bar observed updates no older than it, so
+        # the frontier only needs the pending days' partitions.
+        recent = (quotes.where((F.col("quote_date") >= F.lit(first_day)) & (F.col("polled_at") <= safe))
+                  .join(todo.select("security_code").distinct(), "security_code", "left_semi"))
+        frontier = recent.groupBy("security_code").agg(F.max("polled_at").alias("_frontier"))
+        judged = todo.join(frontier, "security_code", "left").withColumn(
+            "_done", F.coalesce(F.timestamp_add("MINUTE", F.lit(1), F.col("bar_start")) <= F.col("_frontier"),
+                                F.lit(False)))
+        out = judged.where("_done").select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start")) \
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        _write_staged_bars(spark, out, bars_table)
+        _save_pending(spark, bars_table, judged.where(~F.col("_done")), batch_id)
+    finally:
+        _delete_own(spark, stage)
 
 
 def flush_bars(spark: SparkSession, quotes_table: str, bars_table: str) -> None:
@@ -140,7 +193,7 @@ def flush_bars(spark: SparkSession, quotes_table: str, bars_table: str) -> None:
     top = quotes.agg(F.max("batch_id")).first()[0]
     emitted_top = _read(spark, bars_table, BAR_SCHEMA).agg(F.max("batch_id")).first()[0]
     flush_id = max(top if top is not None else -1, emitted_top if emitted_top is not None else -1) + 1
-    bars = _pending_bars(spark, quotes_table, bars_table, flush_id)
+    bars, _ = _pending_bars(spark, quotes_table, bars_table, flush_id, everything=True)
     out = bars.select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start")) \
         .withColumn("batch_id", F.lit(flush_id).cast("bigint"))
     _write_staged_bars(spark, out, bars_table)
