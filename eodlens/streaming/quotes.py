@@ -92,9 +92,11 @@ def ingest_quote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, quo
         first = keep_latest(on_time, ["c", "_ms"], [F.col("received_at").asc()])
         typed = type_quotes(first, keep=["polled_at", "received_at"])
         typed = typed.withColumn("quote_date", F.to_date("quote_time"))
+        # A batch spans few quote dates; naming them prunes the table read
+        # to those partitions.
+        dates = [r[0] for r in typed.select("quote_date").distinct().collect()]
         seen = (_read(spark, quotes_table, STORED_QUOTE_SCHEMA)
-                .where(F.col("batch_id") < batch_id)
-                .join(typed.select("quote_date").distinct(), "quote_date", "left_semi")
+                .where((F.col("batch_id") < batch_id) & F.col("quote_date").isin(dates))
                 .select("security_code", "quote_time"))
         new = typed.join(seen, ["security_code", "quote_time"], "left_anti")
         new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
