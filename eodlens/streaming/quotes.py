@@ -158,7 +158,10 @@ def _save_pending(spark: SparkSession, bars_table: str, left: DataFrame, batch_i
 def emit_complete_bars(spark: SparkSession, quotes_table: str, bars_table: str, batch_id: int) -> None:
     """Append the bars that became complete with this batch."""
     quotes = _read(spark, quotes_table, STORED_QUOTE_SCHEMA).where(F.col("batch_id") <= batch_id)
-    horizon = quotes.agg(F.max("received_at").alias("_r")).first()[0]
+    # Latest arrival seen, from this batch's partition only: an earlier batch
+    # can only hold a later arrival if files landed out of order, and then a
+    # smaller horizon merely delays emission, never emits a bar too early.
+    horizon = quotes.where(F.col("batch_id") == batch_id).agg(F.max("received_at")).first()[0]
     if horizon is None:
         return
     # Wall-clock text, so no time zone is applied on the way in.
