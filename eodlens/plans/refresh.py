@@ -71,8 +71,11 @@ def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str,
                          fundamentals: DataFrame) -> dict[str, tuple]:
     """Rewrite the per-day flow reports for the dates this run changed."""
     touched = spark.read.parquet(changes_log).where(F.col("run_id") == run_id).select("trade_date").distinct()
+    # At most one row per calendar day the run touched: naming the dates
+    # prunes the table read to those partitions.
+    dates = [r[0] for r in touched.collect()]
     table = flow_table.read_security_flows(spark, _table(warehouse, "security_flows"))
-    day_flows = table.join(touched, "trade_date", "left_semi")
+    day_flows = table.where(F.col("trade_date").isin(dates))
     common = flows.common_buys(day_flows)
     reports = {
         "common_buys": common,
