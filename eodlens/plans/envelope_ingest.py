@@ -5,9 +5,12 @@ ties to the larger id), parses its envelope on the executors, resolves
 columns by name within each document, and returns the typed table together
 with a quarantine of rejected envelopes (id and reason).
 
-Shape of every job: one shuffle to choose the fetch (pre-trimmed per map
-task by WindowGroupLimit), narrow parsing and exploding, and one shuffle on
-the output key to settle repeated keys.
+Shape of the jobs: the choice of fetch is a ``row_number() == 1`` window
+(pre-trimmed per map task by WindowGroupLimit), parsing and exploding are
+narrow, and repeated output keys are settled by a second window. The flow
+ingest needs one exchange for both windows (both keys contain the trade
+date); the investor and turnover feeds take the trade date from inside the
+document, so they settle keys after a second, small exchange.
 """
 
 from __future__ import annotations
