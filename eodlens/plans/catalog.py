@@ -541,3 +541,13 @@ def spot_futures_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Days when foreign spot buying and main-future positioning point opposite ways."""
     positioning = overview.daily_positioning(_flows(spark, root), _totals(spark, root), _positions(spark, root))
     return overview.spot_futures_divergence(positioning)
+
+
+def quote_stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Run the quote stream with the current-state upsert and return the
+    state table: one row per security, its most recent update."""
+    work = _fresh_folder(spark, "quote-state")
+    stream_quotes.run_quote_stream(
+        spark, root, f"{work}/quotes", f"{work}/late_ticks", f"{work}/checkpoint",
+        checkpoint_dir(spark), file_glob="quote_ticks.parquet", latest_table=f"{work}/latest")
+    return spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(f"{work}/latest")

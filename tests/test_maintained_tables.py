@@ -102,3 +102,11 @@ def test_latest_state_upsert_ignores_arrival_order(spark):
         stream_quotes.upsert_latest_state(spark, part, table, staging)
     got = spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(table)
     assert rows(got) == expected
+
+
+def test_stream_latest_state_equals_batch_over_on_time_rows(spark):
+    root = data_root(ROOT)
+    ticks = read_landed(spark, root, "quote_ticks")
+    from eodlens.plans.quotes import quote_latest_state
+    expected = rows(quote_latest_state(file_ingest.quotes(ticks.where(~stream_quotes.is_late()))))
+    assert rows(catalog.quote_stream_latest_state(spark, root)) == expected
