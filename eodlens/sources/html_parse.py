@@ -174,7 +174,8 @@ def table_grid(html: str | None, index: int):
     grid of cell texts, or None when the page has no such table.
 
     Spans repeat their text into every covered cell; blank cells are None;
-    short rows are padded with None to the widest row.
+    short rows are padded with None to the widest row. Where malformed
+    spans overlap, the cell placed first keeps the slot.
     """
     tables = _tables(parse_html(html))
     if index < 0 or index >= len(tables):
@@ -194,7 +195,7 @@ def table_grid(html: str | None, index: int):
             for dc in range(colspan):
                 out[col + dc] = text
                 for dr in range(1, rowspan):
-                    pending[(r + dr, col + dc)] = text
+                    pending.setdefault((r + dr, col + dc), text)
             col += colspan
         for key in [k for k in pending if k[0] == r]:
             out[key[1]] = pending.pop(key)

@@ -53,3 +53,38 @@ def test_titled_rows_and_element_records():
     assert rows[0][1]["attrs"] == [{"name": "href", "value": "/x"}]
     assert titled_table_rows(html, "missing") is None
     assert titled_table_rows(None, "t") is None
+
+
+from hypothesis import given, settings, strategies as st
+
+cells = st.tuples(st.integers(1, 3), st.integers(1, 3), st.sampled_from(["a", "b", "c", "", " d "]))
+
+
+def occupancy_grid(rows):
+    """Independent span expansion: place each cell at the first free slot of
+    its row in a dict of occupied positions; where spans overlap, the slot
+    keeps the cell placed first."""
+    taken = {}
+    for r, row in enumerate(rows):
+        c = 0
+        for colspan, rowspan, text in row:
+            while (r, c) in taken:
+                c += 1
+            value = text.strip() or None
+            for dr in range(rowspan):
+                for dc in range(colspan):
+                    taken.setdefault((r + dr, c + dc), value)
+            c += colspan
+    height = len(rows)
+    width = max((c + 1 for (r, c) in taken if r < height), default=0)
+    return [[taken.get((r, c)) for c in range(width)] for r in range(height)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(cells, min_size=1, max_size=4), min_size=1, max_size=5))
+def test_span_expansion_matches_an_occupancy_grid(rows):
+    # Made-up tables with random spans and blank cells.
+    html = "<table>" + "".join(
+        "<tr>" + "".join(f'<td colspan="{cs}" rowspan="{rs}">{t}</td>' for cs, rs, t in row) + "</tr>"
+        for row in rows) + "</table>"
+    assert table_grid(html, 0) == occupancy_grid(rows)
