@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_TYPED_TABLES = ("security_flows", "investor_totals", "market_daily", "quotes")
+_TYPED_TABLES = ("security_flows", "investor_totals", "market_daily", "quotes", "quotes_on_time")
 
 
 def _read(name: str) -> str:
