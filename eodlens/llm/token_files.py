@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from eodlens.llm.tables import stored
 
 END_ID = 0
-REMEMBERED = 400_000  # word encodings that a task keeps at a time
+REMEMBERED = 400_000    # word encodings that a task keeps at a time
+ENCODED_AT_ONCE = 5000  # words, to bound the tokenizer's working memory
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -46,39 +47,65 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.opening: dict[str, bytes] = {}  # words that open a line
+        self.inner: dict[str, bytes] = {}    # words after a blank
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        """Encode new words, many in one text with a line each."""
+        if len(self.opening) + len(self.inner) > REMEMBERED:
+            known.clear()
+        new = [w for w in words if w not in known]
+        line_end = self._ids("\n")[0]
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        for i in range(0, len(plain), ENCODED_AT_ONCE):
+            part = plain[i:i + ENCODED_AT_ONCE]
+            ids = self._ids("\n".join(before + w for w in part))
+            cuts = [-1, *np.flatnonzero(ids == line_end).tolist(), len(ids)]
+            known.update((w, ids[a + 1:b].tobytes()) for w, a, b in zip(part, cuts, cuts[1:], strict=False))
+        if len(plain) < len(new):
+            known.update((w, self._ids(before + w).tobytes()) for w in set(new).difference(plain))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        pieces: list[list[str]] = []
-        for text in texts:
-            if SPACES.search(text) or self.special.search(text):
-                pieces.append([text])
-                continue
-            parts = text.replace("\n", " \n ").split(" ")
-            # a word keeps the blank before it, unless it opens the text or a line
-            pieces.append([p if i == 0 or p == "\n" or parts[i - 1] == "\n" else " " + p
-                           for i, p in enumerate(parts)] if text else [])
-        missing = list({p for row in pieces for p in row}.difference(self.known))
-        if len(self.known) + len(missing) > REMEMBERED:
-            self.known = {}
-            missing = list({p for row in pieces for p in row})
-        self.known.update(zip(missing, self._ids(missing)))
-        return [b"".join(map(self.known.__getitem__, row)) for row in pieces]
+        texts_lines = [None if SPACES.search(text) or self.special.search(text) else
+                       [line.split(" ") for line in text.split("\n")] for text in texts]
+        openings, inner = set(), set()
+        for lines in filter(None, texts_lines):
+            openings.update([words[0] for words in lines])
+            inner.update(*lines)
+        self._learn(self.opening, openings, "")
+        self._learn(self.inner, inner, " ")
+        line_end = self._ids("\n").tobytes()
+        return [self._ids(text).tobytes() if lines is None else line_end.join(map(self._line, lines))
+                for text, lines in zip(texts, texts_lines)]
+
+    def _line(self, words: list[str]) -> bytes:
+        rest = iter(words)
+        return self.opening[next(rest)] + b"".join(map(self.inner.__getitem__, rest))
+
+
+def worker_encoder(definition: str) -> TextEncoder:
+    """The Python worker's encoder, with the words that earlier tasks have learned.
+
+    It is kept on the tokenizers module, which lives as long as the worker.
+    """
+    import tokenizers
+    kept = getattr(tokenizers, "_text_encoder", None)
+    if kept is None or kept[0] != definition:
+        kept = tokenizers._text_encoder = (definition, TextEncoder(definition))
+    return kept[1]
 
 
 def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id, tokens array<int>, shard, row``: range-partitioned, in ascending doc_id order."""
     def run(batches):
-        encoder, row = TextEncoder(definition), 0
+        encoder, row = worker_encoder(definition), 0
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            for first in range(0, len(texts), 500):
-                ids = encoder.encode(texts[first:first + 500])
+            for first in range(0, len(batch), 500):
+                ids = encoder.encode(batch.column("text").slice(first, 500).fill_null("").to_pylist())
                 end = np.array([END_ID], "<u4").tobytes()
                 sizes = [len(x) // 4 + 1 for x in ids]
                 n = len(ids)
