@@ -10,6 +10,7 @@ with its closing sentence (the answer), decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -108,7 +109,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray, seed: int = 11) -> tu
         terms = rows.term.to_numpy(np.int64)
         if not len(terms):
             return terms, np.zeros((0, LATENT), np.float32)
-        matrix = np.frombuffer(b"".join(rows.part), np.float32).reshape(len(terms), LATENT)
+        matrix = np.frombuffer(b"".join(rows.part), np.float32).reshape(len(terms), -1)
         left, strength, _ = np.linalg.svd(matrix, full_matrices=False)
         basis = (left * (strength > 1e-5 * strength[0])).astype(np.float32)
     return terms, basis
@@ -166,11 +167,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "item_id", (-F.col("best.col4")).alias("word"), "best.cosine", "best.share", "best.answer_share")
 
 
+def _close(term: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray, place: np.ndarray,
+           scaled: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """(window, item, cosine) of windows near an item in the latent space.
+
+    ``length`` leaves repetitions out, so a cosine is never taken too small.
+    """
+    for at in range(0, len(start), 256):
+        inside = start[at:at + 256, None] + np.arange(WINDOW)
+        known = place[term[np.minimum(inside, len(term) - 1)]]
+        known[inside >= end[at:at + 256, None]] = -1  # the last row of `scaled` is zero
+        cosines = scaled[known].sum(axis=1) @ points.T / length[at:at + 256, None]
+        for k, i in zip(*np.nonzero(cosines >= CLOSE)):
+            yield at + int(k), int(i), min(1.0, float(cosines[k, i]))
+
+
 def _search(docs: DataFrame, items: pd.DataFrame, weights: np.ndarray, terms: np.ndarray,
             basis: np.ndarray) -> DataFrame:
     place = np.full(TERMS, -1)
     place[terms] = np.arange(len(terms))
-    points = np.zeros((len(items), LATENT), np.float32)
+    points = np.zeros((len(items), basis.shape[1]), np.float32)
     for i, (term, value) in enumerate(vectors(pa.array(items.text, pa.string()), weights)):
         points[i] = value.astype(np.float32) @ basis[place[term]]
     words = [_hashes(t) for t in items.text]
@@ -181,7 +197,8 @@ def _search(docs: DataFrame, items: pd.DataFrame, weights: np.ndarray, terms: np
 
     def run(batches):
         weights, place, basis, points, words, answers, ids = shared.value
-        weight = np.append(weights, 0).astype(np.float64)
+        weight = weights.astype(np.float64)
+        scaled = np.vstack([basis * weights[place >= 0][:, None], np.zeros((1, basis.shape[1]), np.float32)])
         for batch in batches:
             raw, offsets = utf8(batch.column("text"))
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
@@ -200,23 +217,21 @@ def _search(docs: DataFrame, items: pd.DataFrame, weights: np.ndarray, terms: np
                 near = known[end] - known[start] >= CLOSE**2 * (mass[end] - mass[start])
                 near &= mass[end] > mass[start]
                 checked: set[tuple[int, int, int]] = set()
-                for r, a, b in zip(row[near].tolist(), start[near].tolist(), end[near].tolist()):
-                    seen, times = np.unique(term[a:b], return_counts=True)
-                    value = (times * weight[seen]).astype(np.float32)
-                    inside = place[seen] >= 0
-                    cosines = points @ (value[inside] @ basis[place[seen[inside]]]) / np.linalg.norm(value)
-                    for i in np.flatnonzero(cosines >= CLOSE).tolist():
-                        if (r, i, a - STRIDE) in checked:  # the window before took this one in
-                            continue
-                        checked.add((r, i, a))
-                        span = hashes[max(bounds[r], a - len(words[i])):
-                                      min(bounds[r + 1], b + STRIDE + len(words[i]))].tolist()
-                        share = common_words(words[i], span) / max(1, len(words[i]))
-                        if share < SHARE:
-                            continue
-                        answer = common_words(answers[i], span) / max(1, len(answers[i]))
-                        if answer >= ANSWER_SHARE or share >= WHOLE:
-                            rows.append((doc_ids[first + r], ids[i], a - int(bounds[r]), float(cosines[i]), share, answer))
+                row, start, end = row[near], start[near], end[near]
+                length = np.sqrt(mass[end] - mass[start])
+                for k, i, cosine in _close(term, start, end, length, place, scaled, points):
+                    r, a, b = int(row[k]), int(start[k]), int(end[k])
+                    if (r, i, a - STRIDE) in checked:  # the window before took this one in
+                        continue
+                    checked.add((r, i, a))
+                    span = hashes[max(bounds[r], a - len(words[i])):
+                                  min(bounds[r + 1], b + STRIDE + len(words[i]))].tolist()
+                    share = common_words(words[i], span) / max(1, len(words[i]))
+                    if share < SHARE:
+                        continue
+                    answer = common_words(answers[i], span) / max(1, len(answers[i]))
+                    if answer >= ANSWER_SHARE or share >= WHOLE:
+                        rows.append((doc_ids[first + r], ids[i], a - int(bounds[r]), cosine, share, answer))
             if rows:
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
