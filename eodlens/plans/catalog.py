@@ -21,7 +21,7 @@ from eodlens.plans import flow_table, models, refresh
 from eodlens.session import checkpoint_dir, scratch_path
 from eodlens.sources import sinks
 from eodlens.sources.envelopes import envelope_long_rows
-from eodlens.sources.landed import read_landed
+from eodlens.sources.landed import landed_stream_path, read_landed
 from eodlens.streaming import flows as stream_flows
 from eodlens.streaming import quotes as stream_quotes
 
@@ -459,17 +459,17 @@ def flow_upsert_merge(spark: SparkSession, root: str, split_at=None) -> DataFram
 def flow_reports_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the flow stream over the landed fetches and return the table."""
     work = _fresh_folder(spark, "flow-stream")
-    stream_flows.run_flow_refresh(spark, root, f"{work}/security_flows", f"{work}/checkpoint",
-                                  checkpoint_dir(spark), file_glob="flow_reports.parquet")
+    stream_flows.run_flow_refresh(spark, landed_stream_path(spark, root, "flow_reports"),
+                                  f"{work}/security_flows", f"{work}/checkpoint", checkpoint_dir(spark))
     return flow_table.read_security_flows(spark, f"{work}/security_flows")
 
 
 def _run_quote_stream(spark: SparkSession, root: str, with_bars: bool) -> str:
     work = _fresh_folder(spark, "quote-stream")
     stream_quotes.run_quote_stream(
-        spark, root, f"{work}/quotes", f"{work}/late_ticks", f"{work}/checkpoint",
-        checkpoint_dir(spark), bars_table=f"{work}/bars" if with_bars else None,
-        file_glob="quote_ticks.parquet")
+        spark, landed_stream_path(spark, root, "quote_ticks"), f"{work}/quotes", f"{work}/late_ticks",
+        f"{work}/checkpoint",
+        checkpoint_dir(spark), bars_table=f"{work}/bars" if with_bars else None)
     if with_bars:
         stream_quotes.flush_bars(spark, f"{work}/quotes", f"{work}/bars")
     return work
@@ -495,8 +495,7 @@ def json_records(spark: SparkSession, root: str, out: str | None = None) -> Data
                                  ["security_code", "security_name", "foreign_net", "trust_net"])
     target = out or _fresh_folder(spark, "common-buys-json")
     sinks.write_json_documents(records, "trade_date", target)
-    return spark.read.text(target).select(
-        F.col("trade_date").cast("date").alias("trade_date"), F.col("value").alias("records"))
+    return records
 
 
 # ------------------------------------------------------------- statistics
@@ -548,6 +547,17 @@ def quote_stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
     state table: one row per security, its most recent update."""
     work = _fresh_folder(spark, "quote-state")
     stream_quotes.run_quote_stream(
-        spark, root, f"{work}/quotes", f"{work}/late_ticks", f"{work}/checkpoint",
-        checkpoint_dir(spark), file_glob="quote_ticks.parquet", latest_table=f"{work}/latest")
+        spark, landed_stream_path(spark, root, "quote_ticks"), f"{work}/quotes", f"{work}/late_ticks",
+        f"{work}/checkpoint",
+        checkpoint_dir(spark), latest_table=f"{work}/latest")
     return spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(f"{work}/latest")
+
+
+def sector_net_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Net shares bought per trading day and industry sector."""
+    return flow_reports_mod.sector_net_flows(_flows(spark, root), read_landed(spark, root, "security_master"))
+
+
+def investor_flow_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """How concentrated foreign net buying was on each trading day."""
+    return flow_reports_mod.investor_flow_contribution(_flows(spark, root))

@@ -260,3 +260,32 @@ def foreign_trust_agreement(flows: DataFrame) -> DataFrame:
         F.count(F.when((f < 0) & (t > 0), 1)).alias("foreign_sold_trust_bought"))
     return agg.withColumn("agreement_share",
                           (F.col("both_bought") + F.col("both_sold")) / F.col("securities"))
+
+
+NO_SECTOR = "未分類"
+
+
+def sector_net_flows(flows: DataFrame, master: DataFrame) -> DataFrame:
+    """Per trading day and industry sector, net shares bought by foreign investors and trusts.
+
+    Securities without a master row or a sector count under NO_SECTOR, so a
+    day's sectors add up to all its securities.
+    """
+    sectors = master.select("security_code", F.regexp_replace(
+        "sector", r"^[\s\u3000]+|[\s\u3000]+$", "").alias("sector"))
+    joined = flows.join(sectors, "security_code", "left")
+    sector = F.coalesce(F.when(F.col("sector") != "", F.col("sector")), F.lit(NO_SECTOR))
+    return joined.groupBy("trade_date", sector.alias("sector")).agg(
+        F.sum("foreign_net").cast("bigint").alias("foreign_net_total"),
+        F.sum("trust_net").cast("bigint").alias("trust_net_total"), F.count("*").alias("securities"))
+
+
+def investor_flow_contribution(flows: DataFrame) -> DataFrame:
+    """Per day, each net-bought security's share of foreign investors' total net buying."""
+    day = Window.partitionBy("trade_date")
+    ranked = day.orderBy(F.desc("foreign_net"), "security_code")
+    total = F.sum("foreign_net").over(day)
+    so_far = F.sum("foreign_net").over(ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return flows.where("foreign_net > 0").select(
+        "trade_date", "security_code", "security_name", "foreign_net", (F.col("foreign_net") / total).alias("share"),
+        F.row_number().over(ranked).alias("rank"), (so_far / total).alias("cumulative_share"))

@@ -73,7 +73,7 @@ def turnover_index_check(daily: DataFrame) -> DataFrame:
                           F.row_number().over(w).alias("_n"))
     staged = staged.withColumn("expected_change", F.round(F.col("index_close") - F.col("prev_close"), 2))
     bad = F.col("index_change").isNull() | (F.abs(F.col("index_change") - F.col("expected_change")) > 0.005)
-    return staged.where((F.col("_n") > 1) & F.coalesce(bad, F.lit(True))).select(
+    return staged.where((F.col("_n") > 1) & F.coalesce(bad, F.lit(False))).select(
         "trade_date", "index_close", "prev_close", "index_change", "expected_change")
 
 
@@ -100,8 +100,8 @@ def trading_calendar(daily: DataFrame) -> DataFrame:
     days = daily.select("trade_date").distinct()
     bounds = days.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
     cal = bounds.select(F.explode(F.sequence("lo", "hi")).alias("cal_date"))
-    marked = cal.join(F.broadcast(days.withColumnRenamed("trade_date", "cal_date")
-                                  .withColumn("is_trading", F.lit(True))), "cal_date", "left")
+    marked = cal.join(days.withColumnRenamed("trade_date", "cal_date")
+                                  .withColumn("is_trading", F.lit(True)), "cal_date", "left")
     marked = marked.withColumn("is_trading", F.coalesce("is_trading", F.lit(False)))
     trade = F.when(F.col("is_trading"), F.col("cal_date"))
     before = Window.orderBy("cal_date").rowsBetween(Window.unboundedPreceding, -1)

@@ -96,7 +96,7 @@ def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
     # functions: the page is one row, so positions within a product need no
     # shuffle. Rows: drop the heading rows, name the cells, drop total,
     # subtotal and repeated heading rows, then number each product's rows.
-    body = F.slice("grid", FUTURES_HEADING_ROWS + 1, 1 << 20)
+    body = F.slice("grid", F.lit(FUTURES_HEADING_ROWS + 1), F.size("grid"))
     named = F.transform(body, lambda r, i: F.struct(
         (i + FUTURES_HEADING_ROWS).alias("grid_row"),
         *[F.get(r, j).alias(name) for j, name in enumerate(FUTURES_COLUMNS) if name != "investor"]))

@@ -75,10 +75,10 @@ def flow_coverage_gaps(flow_reports: DataFrame, daily: DataFrame) -> DataFrame:
     trading = daily.select("trade_date").distinct()
     spans = summaries.groupBy("segment").agg(F.min("trade_date").alias("_lo"), F.max("trade_date").alias("_hi"))
     expected = spans.select("segment", F.explode(F.sequence("_lo", "_hi")).alias("trade_date"))
-    expected = expected.join(F.broadcast(trading), "trade_date", "left_semi")
+    expected = expected.join(trading, "trade_date", "left_semi")
     gaps = expected.join(chosen, ["trade_date", "segment"], "left").select(
         "trade_date", "segment", F.coalesce(F.col("_gap"), F.when(F.col("_has_rows").isNull(), F.lit("missing")))
         .alias("reason")).where(F.col("reason").isNotNull())
-    unexpected = chosen.where("_has_rows").join(F.broadcast(trading), "trade_date", "left_anti").select(
+    unexpected = chosen.where("_has_rows").join(trading, "trade_date", "left_anti").select(
         "trade_date", "segment", F.lit("unexpected").alias("reason"))
     return gaps.unionByName(unexpected)

@@ -182,11 +182,11 @@ def approx_tick_heavy_hitters(ticks: DataFrame, min_share: float = 0.05) -> Data
     """Codes holding at least ``min_share`` of all tick rows, in one scan.
 
     Per-code counts are a partial aggregation (map tasks pre-combine, so
-    the hottest code costs one row per task); the total is summed over the
-    per-code counts, a table with at most one row per listed code.
+    the hottest code costs one row per task); the total comes from the files'
+    row counts.
     """
     counts = ticks.groupBy(F.col("c").alias("security_code")).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
+    total = ticks.count()
     shares = counts.select("security_code", F.col("_n").cast("double").alias("approx_rows"),
                            (F.col("_n") / total).alias("approx_share"))
     return shares.where(F.col("approx_share") >= min_share)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eodlens.plans import envelope_ingest, file_ingest, flow_table, flows, market, page_ingest, screens
 from eodlens.sources import sinks
-from eodlens.sources.landed import landed_path, read_landed
+from eodlens.sources.landed import landed_stream_path, read_landed
 from eodlens.streaming import flows as stream_flows
 from eodlens.streaming import quotes as stream_quotes
 
@@ -126,14 +126,15 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
     run_id = uuid.uuid4().hex
     changes_log = _table(warehouse, "_flow_changes")
     stream_flows.run_flow_refresh(
-        spark, landing_root, _table(warehouse, "security_flows"), os.path.join(checkpoint_root, "flows"),
-        staging_root, file_glob=os.path.basename(landed_path(landing_root, "flow_reports")),
+        spark, landed_stream_path(spark, landing_root, "flow_reports"), _table(warehouse, "security_flows"),
+        os.path.join(checkpoint_root, "flows"),
+        staging_root,
         changes=(changes_log, run_id))
     stream_quotes.run_quote_stream(
-        spark, landing_root, _table(warehouse, "quotes"), _table(warehouse, "late_quote_ticks"),
+        spark, landed_stream_path(spark, landing_root, "quote_ticks"), _table(warehouse, "quotes"),
+        _table(warehouse, "late_quote_ticks"),
         os.path.join(checkpoint_root, "quotes"), staging_root,
         bars_table=_table(warehouse, "minute_bars"),
-        file_glob=os.path.basename(landed_path(landing_root, "quote_ticks")),
         latest_table=_table(warehouse, "quote_latest_state"))
     written = refresh_market_tables(spark, landing_root, warehouse)
     daily = _read_back(spark, written, "market_daily")

@@ -45,13 +45,13 @@ def value_screen_history(funds: DataFrame, rules=VALUE_SCREEN) -> DataFrame:
     per_day = keep_latest(funds, ["security_code", "published_on"], [F.col("file_id").desc()])
     dates = day_numbers(funds, "published_on", "_d")
     last_no = dates.agg(F.max("_d")).first()[0] or 0
-    numbered = per_day.join(F.broadcast(dates), "published_on", "inner")
+    numbered = per_day.join(dates, "published_on", "inner")
     w = Window.partitionBy("security_code").orderBy("_d")
     spans = numbered.withColumn("_until", F.coalesce(F.lead("_d").over(w) - 1, F.lit(last_no)))
     passing = spans.where(passes_screen(rules))
     exploded = passing.select("*", F.explode(F.sequence("_d", "_until")).alias("_asof_no"))
     as_of = dates.select(F.col("_d").alias("_asof_no"), F.col("published_on").alias("as_of"))
-    out = exploded.join(F.broadcast(as_of), "_asof_no", "inner")
+    out = exploded.join(as_of, "_asof_no", "inner")
     return out.select("as_of", "security_code", "eps_growth", "roe", "pe", "pb", "file_id")
 
 
@@ -60,7 +60,7 @@ def screen_entries_exits(history: DataFrame, funds: DataFrame) -> DataFrame:
     publication dates, from the per-date pass list."""
     dates = day_numbers(funds, "published_on", "_d").withColumnRenamed("published_on", "as_of")
     last_no = dates.agg(F.max("_d")).first()[0] or 0
-    numbered = history.select("as_of", "security_code").join(F.broadcast(dates), "as_of", "inner")
+    numbered = history.select("as_of", "security_code").join(dates, "as_of", "inner")
     w = Window.partitionBy("security_code").orderBy("_d")
     staged = (numbered.withColumn("_prev", F.lag("_d").over(w))
                       .withColumn("_next", F.lead("_d").over(w))
@@ -74,7 +74,7 @@ def screen_entries_exits(history: DataFrame, funds: DataFrame) -> DataFrame:
     changes = entries.unionByName(exits)
     at = dates.select(F.col("_d").alias("_at"), "as_of")
     prev = dates.select((F.col("_d") + 1).alias("_at"), F.col("as_of").alias("prev_as_of"))
-    return (changes.join(F.broadcast(at), "_at", "inner").join(F.broadcast(prev), "_at", "inner")
+    return (changes.join(at, "_at", "inner").join(prev, "_at", "inner")
             .select("as_of", "security_code", "change", "prev_as_of"))
 
 

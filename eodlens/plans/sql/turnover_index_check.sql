@@ -9,5 +9,5 @@ WITH d AS (
 SELECT trade_date, index_close, prev_close, index_change,
        round(index_close - prev_close, 2) AS expected_change
 FROM d
-WHERE n > 1 AND (index_change IS NULL OR round(index_close - prev_close, 2) IS NULL
+WHERE n > 1 AND (index_change IS NULL
                  OR abs(index_change - round(index_close - prev_close, 2)) > 0.005)

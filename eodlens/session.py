@@ -46,14 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (the cluster's shared storage). When
-    the session has none, as in a local test run, a fresh folder is taken
-    under the system temp dir and registered on the session.
+    the session has none, a local run takes a fresh folder under the system
+    temp dir and registers it on the session; on a cluster, where executors
+    don't share such a folder, an error is raised.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = configured.get() if configured.isDefined() else None
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         configured = tempfile.mkdtemp(prefix="eodlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)

@@ -4,29 +4,41 @@ The exchange feeds return column names in ``fields`` and positional rows in
 ``data``. Envelopes are parsed with ``from_json`` against a declared schema
 on the executors, and columns are resolved *by name within each document*
 (``array_position`` over that document's ``fields``), because an archive
-mixes column orders. Malformed text is caught through the JSON reader's
-corrupt-record column instead of a second parse.
+mixes column orders. Malformed text gives a NULL envelope in the same parse.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-ENVELOPE_SCHEMA = ("stat STRING, date STRING, title STRING, total BIGINT, "
-                   "fields ARRAY<STRING>, data ARRAY<ARRAY<STRING>>, _corrupt STRING")
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+ENVELOPE_SCHEMA = ("ARRAY<STRUCT<stat: STRING, date: STRING, title: STRING, total: STRING, "
+                   "fields: ARRAY<STRING>, data: ARRAY<ARRAY<STRING>>>>")
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_envelope(body) -> Column:
-    """The parsed envelope struct of a JSON text column."""
+    """The parsed envelope struct of a JSON text column, NULL if it is no JSON object.
+
+    The JSON reader stops after the first value, so the text is read as the
+    only element of an array: anything after the object then breaks it.
+    ``total`` may be a number or its text.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ENVELOPE_SCHEMA, _JSON_OPTIONS)
+
+    def only(elements: Column) -> Column:
+        env = elements[0]
+        return F.when((F.size(elements) == 1) & env.isNotNull(), F.struct(
+            env["stat"].alias("stat"), env["date"].alias("date"), env["title"].alias("title"),
+            env["total"].try_cast("bigint").alias("total"), env["fields"].alias("fields"), env["data"].alias("data")))
+
+    return F.transform(F.array(parsed), only)[0]
 
 
 def is_bad_json(env) -> Column:
     """True when the text was not a JSON object."""
     env = F.col(env) if isinstance(env, str) else env
-    return env.isNull() | env["_corrupt"].isNotNull()
+    return env.isNull()
 
 
 def has_no_data(env) -> Column:

@@ -182,7 +182,8 @@ def table_grid(html: str | None, index: int):
         return None
     grid: list[list] = []
     pending: dict[tuple[int, int], str | None] = {}
-    for r, row in enumerate(body_rows(tables[index])):
+    rows = body_rows(tables[index])
+    for r, row in enumerate(rows):
         out: dict[int, str | None] = {}
         col = 0
         for cell in _cells(row):
@@ -190,8 +191,8 @@ def table_grid(html: str | None, index: int):
                 out[col] = pending.pop((r, col))
                 col += 1
             text = clean_text(_text_of(cell))
-            colspan = _span(cell.attr("colspan"), MAX_COLSPAN)
-            rowspan = _span(cell.attr("rowspan"), MAX_ROWSPAN)
+            colspan = _span(cell.attr("colspan"))
+            rowspan = min(_span(cell.attr("rowspan")), len(rows) - r)
             for dc in range(colspan):
                 out[col + dc] = text
                 for dr in range(1, rowspan):
@@ -206,17 +207,12 @@ def table_grid(html: str | None, index: int):
     return [row + [None] * (width - len(row)) for row in grid]
 
 
-# Largest spans the HTML standard allows; browsers clamp to these too.
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
-
-
-def _span(value: str | None, limit: int) -> int:
+def _span(value: str | None) -> int:
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return max(1, min(n, limit))
+    return max(1, n)
 
 
 def titled_table_rows(html: str | None, title: str):

@@ -22,6 +22,8 @@ LANDED_SCHEMAS = {
                    "n STRING, z STRING, tv STRING, v STRING, o STRING, h STRING, l STRING, "
                    "y STRING, tlong STRING, d STRING, t STRING",
     "watchlist": "security_code STRING, market STRING, added_on DATE, note STRING",
+    "security_master": "security_code STRING, security_name STRING, market STRING, sector STRING, "
+                       "listed_on DATE, delisted_on DATE",
 }
 
 
@@ -29,6 +31,18 @@ def landed_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def landed_stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A path for file streams over a landed table, be it one file or a folder of files.
+
+    Streams take folders and patterns but no single file, so the path is a
+    pattern that only the table matches. Raises when the table has no files.
+    """
+    path = landed_path(root, name)
+    if not spark.read.schema(LANDED_SCHEMAS[name]).parquet(path).inputFiles():
+        raise FileNotFoundError(f"no landed files in {path}")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table from ``root`` with its declared schema."""
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(root, name))

@@ -16,8 +16,11 @@ from eodlens.plans.flow_table import merge_fetches
 from eodlens.sources.landed import LANDED_SCHEMAS
 
 
+FILES_PER_BATCH = 200  # landed files that one micro-batch takes at most
+
+
 def flow_reports_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                        files_per_batch: int = 1):
+                        files_per_batch: int = FILES_PER_BATCH):
     """A streaming DataFrame of landed flow fetches."""
     return (spark.readStream.schema(LANDED_SCHEMAS["flow_reports"])
             .option("pathGlobFilter", file_glob)
@@ -27,7 +30,8 @@ def flow_reports_stream(spark: SparkSession, landing_dir: str, file_glob: str =
 
 def run_flow_refresh(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
                      staging_root: str, file_glob: str = "*.parquet",
-                     changes: tuple[str, str] | None = None) -> None:
+                     changes: tuple[str, str] | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every landed file not yet processed, then stop.
 
     ``trigger(availableNow=True)`` makes this a restartable batch job: the
@@ -37,7 +41,7 @@ def run_flow_refresh(spark: SparkSession, landing_dir: str, table: str, checkpoi
     def merge_batch(batch_df, epoch_id):
         merge_fetches(spark, batch_df, table, staging_root, changes)
 
-    query = (flow_reports_stream(spark, landing_dir, file_glob)
+    query = (flow_reports_stream(spark, landing_dir, file_glob, files_per_batch)
              .writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

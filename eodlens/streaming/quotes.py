@@ -66,8 +66,11 @@ def is_late(received="received_at", polled="polled_at") -> F.Column:
     return lag > F.lit(LATE_AFTER_SECONDS * 1_000_000)
 
 
+FILES_PER_BATCH = 200  # landed files that one micro-batch takes at most
+
+
 def quote_tick_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame of landed quote snapshots."""
     return (spark.readStream.schema(LANDED_SCHEMAS["quote_ticks"])
             .option("pathGlobFilter", file_glob)
@@ -214,7 +217,8 @@ def _write_staged_bars(spark: SparkSession, bars: DataFrame, bars_table: str) ->
 
 def run_quote_stream(spark: SparkSession, landing_dir: str, quotes_table: str, late_table: str,
                      checkpoint: str, staging_root: str, bars_table: str | None = None,
-                     file_glob: str = "*.parquet", latest_table: str | None = None) -> None:
+                     file_glob: str = "*.parquet", latest_table: str | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Ingest every landed quote file not yet processed (emitting complete
     bars when ``bars_table`` is given and upserting the current state when
     ``latest_table`` is given), then stop."""
@@ -226,7 +230,7 @@ def run_quote_stream(spark: SparkSession, landing_dir: str, quotes_table: str, l
             new = _read(spark, quotes_table, STORED_QUOTE_SCHEMA).where(F.col("batch_id") == epoch_id)
             upsert_latest_state(spark, new, latest_table, staging_root)
 
-    query = (quote_tick_stream(spark, landing_dir, file_glob)
+    query = (quote_tick_stream(spark, landing_dir, file_glob, files_per_batch)
              .writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
