@@ -1,8 +1,8 @@
 """Passages of several lines that documents repeat.
 
-Each text is cut into chunks of lines. A rolling hash over the last two lines
-decides where a chunk ends, so the same passage is cut in the same places
-whatever stands before it. Chunks found more than once in the corpus are
+Each text is cut into chunks of lines. A chunk ends where a rolling hash over
+two lines is smaller than before and after, so the same passage is cut in the
+same places whatever stands around it. Chunks found more than once in the corpus are
 compared byte by byte with their first occurrence, and all but that one go.
 """
 
@@ -15,29 +15,23 @@ from pyspark.sql import DataFrame, functions as F
 
 from eodlens.llm.tables import stored
 
-ENDS_ONE_IN = 3   # line pairs that end a chunk
-LONG_LINE = 25    # words; such a line is a chunk by itself
+LONG_LINE = 25  # words; such a line is a chunk by itself
 MASK = (1 << 64) - 1
 
 
 def cut_lines(text: str) -> list[tuple[int, int]]:
     """Chunks as (first line, end line): two lines or more, or one long line."""
     lines = text.split("\n")
-    chunks, first, before = [], 0, 0
-    for i, line in enumerate(lines):
-        if len(line) > LONG_LINE and line.count(" ") >= LONG_LINE - 1:
-            chunks += [(first, i), (i, i + 1)]
-            first, before = i + 1, 0
-            continue
-        own = int.from_bytes(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
-        if i > first and ((before * 0x9E3779B97F4A7C15 + own & MASK) >> 32) % ENDS_ONE_IN == 0:
-            chunks.append((first, i + 1))
-            first = i + 1
-        before = own
-    chunks.append((first, len(lines)))
-    return [(a, b) for a, b in chunks
-            if (b - a > 1 or b - a == 1 and lines[a].count(" ") >= LONG_LINE - 1)
-            and any(lines[i].strip() for i in range(a, b))]
+    long = [i for i, line in enumerate(lines) if len(line) > LONG_LINE and line.count(" ") >= LONG_LINE - 1]
+    chunks = [(i, i + 1) for i in long]
+    for first, end in zip([0, *(i + 1 for i in long)], [*long, len(lines)]):
+        own = [int.from_bytes(blake2b(lines[i].encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+               for i in range(first, end)]
+        rolling = [(x * 0x9E3779B97F4A7C15 + y & MASK) >> 32 for x, y in zip(own, own[1:])]
+        cuts = [first + i + 2 for i in range(1, len(rolling) - 1) if rolling[i - 1] > rolling[i] < rolling[i + 1]]
+        chunks += zip([first, *cuts], [*cuts, end])
+    return sorted((a, b) for a, b in chunks
+                  if (b - a > 1 or a in long) and any(lines[i].strip() for i in range(a, b)))
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
