@@ -9,7 +9,7 @@ import os
 import duckdb
 
 LANDED_TABLES = ["flow_reports", "investor_reports", "turnover_reports", "futures_pages",
-                 "rate_pages", "fundamentals_files", "quote_ticks", "watchlist"]
+                 "rate_pages", "fundamentals_files", "quote_ticks", "watchlist", "security_master"]
 
 
 def data_root(scale: str) -> str:
