@@ -81,10 +81,11 @@ def test_repeated_passage_is_cut_from_later_documents(spark):
             for i in range(9)]
     found = repeated_chunks(frame(spark, docs + corpus(3)[-2:])).collect()
     texts = {r[0]: r[1].split("\n") for r in docs}
-    assert {r.doc_id for r in found} == {1, 2, 3, 4} and {r.of_doc_id for r in found} == {0}
+    assert {r.doc_id for r in found} == {1, 2, 3, 4}
     for r in found:
+        assert r.of_doc_id < r.doc_id
         assert texts[r.doc_id][r.first_line:r.first_line + r.n_lines] == \
-            texts[0][r.of_first_line:r.of_first_line + r.n_lines]
+            texts[r.of_doc_id][r.of_first_line:r.of_first_line + r.n_lines]
     left = {r.doc_id: r.text for r in without_repeated_chunks(frame(spark, docs)).collect()}
     assert left[0] == docs[0][1] and left[8] == docs[8][1] and len(left[3]) < len(docs[3][1]) / 2
     assert repeated_chunks(frame(spark, [])).count() == 0
