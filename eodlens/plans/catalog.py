@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -45,27 +46,60 @@ def _flows_reused(spark: SparkSession, root: str) -> DataFrame:
     return _flows(spark, root).checkpoint(eager=True)
 
 
-def _latest_flow_day(flows: DataFrame) -> str:
-    """The newest trade_date in the table (a one-row aggregate)."""
-    row = flows.agg({"trade_date": "max"}).first()
-    return str(row[0]) if row and row[0] is not None else "1970-01-01"
+def _newest_with_rows(landed: DataFrame, column: str, as_of, transform: Callable[[DataFrame], DataFrame],
+                      days: int = 8) -> DataFrame:
+    """``transform`` of the documents of the latest ``days`` days up to
+    ``as_of``, or of twice as many days, and so on, until it gives a row or
+    has every earlier document. ``column`` is a date, or text as yyyyMMdd."""
+    end = datetime.date.fromisoformat(str(as_of))
+    form = (lambda d: d.strftime("%Y%m%d")) if landed.schema[column].dataType.typeName() == "string" else (lambda d: d)
+    landed = landed.where(F.col(column) <= F.lit(form(end)))
+    oldest = landed.agg(F.min(column)).first()[0]
+    while True:
+        start = form(end - datetime.timedelta(days=min(days, end.toordinal() - 1)))
+        found = transform(landed.where(F.col(column) > F.lit(start)))
+        if oldest is None or start < oldest or not found.isEmpty():
+            return found
+        days *= 2
+
+
+def _written(spark: SparkSession, table: DataFrame, name: str, out: str | None,
+             partition_by: str | None = None, quarantine: DataFrame | None = None) -> DataFrame:
+    """Write a typed table, and what its ingest rejected beside it as
+    ``{name}_quarantine``, under ``out`` (a fresh shared folder by default);
+    return the table as read from there."""
+    folder = out or _fresh_folder(spark, name)
+    path = f"{folder}/{name}"
+    if partition_by:
+        sinks.write_partitioned(table, path, [partition_by])
+    else:
+        sinks.write_table(table, path)
+    if quarantine is not None:
+        sinks.write_table(quarantine, f"{path}_quarantine")
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 # --------------------------------------------------------------- ingest
 
-def ingest_flow_reports(spark: SparkSession, root: str) -> DataFrame:
+# Each ingest writes its table and quarantine under ``out``; running it again
+# over the same documents leaves the same tables.
+
+def ingest_flow_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed security_flows: foreign and trust net shares per security and trading day."""
-    return _flows(spark, root)
+    result = env_ingest.ingest_flow_reports(read_landed(spark, root, "flow_reports"))
+    return _written(spark, result.table, "security_flows", out, "trade_date", result.quarantine)
 
 
-def ingest_investor_reports(spark: SparkSession, root: str) -> DataFrame:
+def ingest_investor_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed investor_totals: buy, sell and net amounts per investor class and day."""
-    return env_ingest.investor_totals(read_landed(spark, root, "investor_reports"))
+    result = env_ingest.ingest_investor_reports(read_landed(spark, root, "investor_reports"))
+    return _written(spark, result.table, "investor_totals", out, quarantine=result.quarantine)
 
 
-def ingest_turnover_reports(spark: SparkSession, root: str) -> DataFrame:
+def ingest_turnover_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed market_daily: shares, value, trades, index level and change per day."""
-    return env_ingest.market_daily(read_landed(spark, root, "turnover_reports"))
+    result = env_ingest.ingest_turnover_reports(read_landed(spark, root, "turnover_reports"))
+    return _written(spark, result.table, "market_daily", out, quarantine=result.quarantine)
 
 
 def envelope_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -114,15 +148,24 @@ def latest_common_buys(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Common buys of the latest trading day on or before ``as_of`` (default: the
     newest landed request date), within the five-day step-back window."""
     as_of = as_of or _latest_landed_day(spark, root, "flow_reports", "request_date", "yyyyMMdd")
-    return flow_reports_mod.latest_common_buys(_flows_reused(spark, root), as_of, DEFAULT_STEP_BACK_ATTEMPTS)
+    end = datetime.date.fromisoformat(str(as_of))
+    first = end - datetime.timedelta(days=DEFAULT_STEP_BACK_ATTEMPTS - 1)
+    landed = read_landed(spark, root, "flow_reports").where(
+        F.col("request_date").between(first.strftime("%Y%m%d"), end.strftime("%Y%m%d")))
+    return flow_reports_mod.latest_common_buys(env_ingest.security_flows(landed), as_of, DEFAULT_STEP_BACK_ATTEMPTS)
 
 
 def paginate(spark: SparkSession, root: str, trade_date=None, page: int = 0,
              size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One page of a day's ranked common buys (default: page 0 of the newest
     trading day, ten rows a page)."""
-    flows = _flows_reused(spark, root)
-    trade_date = trade_date or _latest_flow_day(flows)
+    landed = read_landed(spark, root, "flow_reports")
+    if trade_date is None:
+        newest = _latest_landed_day(spark, root, "flow_reports", "request_date", "yyyyMMdd")
+        row = _newest_with_rows(landed, "request_date", newest, env_ingest.security_flows).agg(F.max("trade_date")).first()
+        trade_date = row[0] or newest
+    day = datetime.date.fromisoformat(str(trade_date)).strftime("%Y%m%d")
+    flows = env_ingest.security_flows(landed.where(F.col("request_date") == day))
     return flow_reports_mod.paginate_common_buys(flow_reports_mod.common_buys(flows),
                                                  trade_date, page, size)
 
@@ -153,8 +196,8 @@ def flow_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def security_name_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each code's successive names with the dates they were reported."""
-    return flow_reports_mod.security_name_history(_flows(spark, root))
+    """Each code's successive names with the dates they were reported, as a written dimension."""
+    return _written(spark, flow_reports_mod.security_name_history(_flows(spark, root)), "security_name_history", None)
 
 
 def approx_flow_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -168,8 +211,10 @@ def _positions(spark: SparkSession, root: str) -> DataFrame:
     return page_ingest.futures_positions(read_landed(spark, root, "futures_pages"))
 
 
-def _rates(spark: SparkSession, root: str) -> DataFrame:
-    return page_ingest.fx_rates(read_landed(spark, root, "rate_pages"))
+def _rates(spark: SparkSession, root: str, currency: str | None = None) -> DataFrame:
+    """Typed rates; with ``currency``, other currencies' pages aren't parsed."""
+    pages = read_landed(spark, root, "rate_pages")
+    return page_ingest.fx_rates(pages.where(F.col("currency") == currency) if currency else pages)
 
 
 def _board(spark: SparkSession, root: str) -> DataFrame:
@@ -206,29 +251,34 @@ def _latest_landed_day(spark: SparkSession, root: str, table: str, column: str,
     return str(row[0]) if row and row[0] is not None else "1970-01-01"
 
 
-def ingest_futures_pages(spark: SparkSession, root: str) -> DataFrame:
+def ingest_futures_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed futures_positions: net open interest per day, product and investor class."""
-    return _positions(spark, root)
+    result = page_ingest.ingest_futures_pages(read_landed(spark, root, "futures_pages"))
+    return _written(spark, result.table, "futures_positions", out, "trade_date", result.quarantine)
 
 
-def ingest_rate_history_pages(spark: SparkSession, root: str) -> DataFrame:
+def ingest_rate_history_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed fx_rates: cash buy and sell rate per currency and date."""
-    return _rates(spark, root)
+    result = page_ingest.ingest_rate_history_pages(read_landed(spark, root, "rate_pages"))
+    return _written(spark, result.table, "fx_rates", out, quarantine=result.quarantine)
 
 
-def ingest_rate_board_pages(spark: SparkSession, root: str) -> DataFrame:
+def ingest_rate_board_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed fx_board: per board page and row, currency, cash rates and history link."""
-    return _board(spark, root)
+    return _written(spark, _board(spark, root), "fx_board", out)
 
 
-def ingest_fundamentals_files(spark: SparkSession, root: str) -> DataFrame:
+def ingest_fundamentals_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed fundamentals history: EPS, growth, ROE, P/E and P/B per file and security."""
-    return _funds(spark, root)
+    result = file_ingest.ingest_fundamentals_files(read_landed(spark, root, "fundamentals_files"))
+    return _written(spark, result.table, "fundamentals", out, quarantine=result.quarantine)
 
 
-def ingest_quote_ticks(spark: SparkSession, root: str) -> DataFrame:
+def ingest_quote_ticks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed quotes: one row per distinct security update, repeats collapsed."""
-    return _quotes(spark, root)
+    result = file_ingest.ingest_quote_ticks(_ticks(spark, root))
+    dated = result.table.withColumn("quote_date", F.to_date("quote_time"))
+    return _written(spark, dated, "quotes", out, "quote_date", result.quarantine).drop("quote_date")
 
 
 def html_table_grid(spark: SparkSession, root: str, table_index: int = 2) -> DataFrame:
@@ -285,7 +335,7 @@ def fx_history(spark: SparkSession, root: str, as_of=None, currency: str = "USD"
     """Cash rates of one currency over the months up to ``as_of`` (default: the
     newest rate-page fetch date), ascending."""
     as_of = as_of or _latest_landed_day(spark, root, "rate_pages", "fetched_at")
-    return fx.fx_history(_rates(spark, root), as_of, currency, months)
+    return fx.fx_history(_rates(spark, root, currency), as_of, currency, months)
 
 
 def fx_spot(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +406,10 @@ def daily_overview(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The front page as one long table for ``as_of`` (default: the newest
     landed investor request date)."""
     as_of = as_of or _latest_landed_day(spark, root, "investor_reports", "request_date", "yyyyMMdd")
-    return overview.daily_overview(_totals(spark, root), _positions(spark, root), _rates(spark, root), as_of)
+    main_future = _newest_with_rows(
+        read_landed(spark, root, "futures_pages"), "page_date", as_of,
+        lambda pages: page_ingest.futures_positions(pages).where(F.col("product") == page_ingest.MAIN_INDEX_FUTURE))
+    return overview.daily_overview(_totals(spark, root), main_future, _rates(spark, root, "USD"), as_of)
 
 
 def daily_positioning(spark: SparkSession, root: str) -> DataFrame:
@@ -399,13 +452,18 @@ def quote_vwap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """Each security's most recent quote update."""
-    return quotes_mod.quote_latest_state(_quotes(spark, root))
+    """Each security's most recent quote update, upserted into a table keyed by security."""
+    table = _fresh_folder(spark, "quote-latest-state")
+    stream_quotes.upsert_latest_state(spark, quotes_mod.quote_latest_state(_quotes(spark, root)), table,
+                                      checkpoint_dir(spark))
+    return spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(table).select(*file_ingest.QUOTE_COLUMNS)
 
 
 def watchlist_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Quote updates of watched securities with the watchlist's market."""
-    return quotes_mod.watchlist_quotes(_quotes(spark, root), read_landed(spark, root, "watchlist"))
+    watchlist = read_landed(spark, root, "watchlist")
+    watched = _ticks(spark, root).join(watchlist.select(F.col("security_code").alias("c")), "c", "left_semi")
+    return quotes_mod.watchlist_quotes(file_ingest.quotes(watched), watchlist)
 
 
 def quote_poll_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -495,7 +553,7 @@ def json_records(spark: SparkSession, root: str, out: str | None = None) -> Data
                                  ["security_code", "security_name", "foreign_net", "trust_net"])
     target = out or _fresh_folder(spark, "common-buys-json")
     sinks.write_json_documents(records, "trade_date", target)
-    return records
+    return records  # not read back: without common buys, no document is written
 
 
 # ------------------------------------------------------------- statistics

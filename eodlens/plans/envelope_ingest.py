@@ -5,19 +5,18 @@ ties to the larger id), parses its envelope on the executors, resolves
 columns by name within each document, and returns the typed table together
 with a quarantine of rejected envelopes (id and reason).
 
-Shape of the jobs: the choice of fetch is a ``row_number() == 1`` window
-(pre-trimmed per map task by WindowGroupLimit), parsing and exploding are
-narrow, and repeated output keys are settled by a second window. The flow
-ingest needs one exchange for both windows (both keys contain the trade
-date); the investor and turnover feeds take the trade date from inside the
-document, so they settle keys after a second, small exchange.
+Shape of the jobs: the choice of fetch is a window that keeps rank 1
+(pre-trimmed per map task by WindowGroupLimit), and repeated output keys are
+settled by a second window. Flow envelopes, the large feed, are parsed where
+they are read, so only typed rows are shuffled; the small investor and
+turnover feeds choose the fetch first.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eodlens.functions.dates import compact_date, minguo_date
 from eodlens.functions.numbers import decimal_or_null, lenient_long
@@ -89,39 +88,41 @@ def flow_fetch_status(env: str = "env") -> Column:
              .otherwise(F.lit("ok")))
 
 
-def parse_flow_fetches(fetches: DataFrame, keep=()) -> DataFrame:
+def parse_flow_fetches(fetches: DataFrame) -> DataFrame:
     """Per fetch: its ids, the parsed envelope and its status."""
     return (fetches
-            .select("report_id", "request_date", "segment", "fetched_at", *keep,
+            .select("report_id", "request_date", "segment", "fetched_at",
                     parse_envelope("body").alias("env"))
             .withColumn("status", flow_fetch_status("env")))
 
 
-def flow_rows(parsed: DataFrame, keep=()) -> DataFrame:
-    """Typed rows of ok fetches, with the fetch's ordering columns kept."""
-    ok = parsed.where(F.col("status") == "ok")
-    rows = ok.select("report_id", "request_date", "segment", "fetched_at", "env", *keep,
-                     F.posexplode("env.data").alias("row_pos", "row"))
+def flow_rows(parsed: DataFrame) -> DataFrame:
+    """Typed rows of every fetch, with the fetch's ordering columns kept.
+
+    A fetch that is empty or rejected gives one row without ``row_pos``, so
+    that it can still supersede an earlier fetch.
+    """
+    data = F.when(F.col("status") == "ok", F.col("env.data"))
+    rows = parsed.select("report_id", "request_date", "segment", "fetched_at", "env",
+                         F.posexplode_outer(data).alias("row_pos", "row"))
     return rows.select(
-        compact_date("request_date").alias("trade_date"),
+        compact_date("request_date").alias("trade_date"), "request_date",
         _cell("env", FLOW_FIELDS["security_code"]).alias("security_code"),
         strip_ws(_cell("env", FLOW_FIELDS["security_name"])).alias("security_name"),
         lenient_long(_cell("env", FLOW_FIELDS["foreign_net"])).alias("foreign_net"),
         lenient_long(_cell("env", FLOW_FIELDS["trust_net"])).alias("trust_net"),
-        "segment", "report_id", "fetched_at", "row_pos", *keep)
+        "segment", "report_id", "fetched_at", "row_pos")
 
 
-def flow_quarantine(parsed: DataFrame) -> DataFrame:
-    """Fetches rejected by the ingest: unparsable, or with data rows but
-    lacking a required field."""
-    rejected = parsed.where(
-        (F.col("status") == "bad_json")
-        | ((F.col("status") == "missing_field") & (F.size(F.col("env.data")) > 0)))
-    return rejected.select(
-        "report_id", "request_date", "segment",
+def flow_verdicts(parsed: DataFrame) -> DataFrame:
+    """Per fetch, its ids and the ``reason`` for its rejection: unparsable, or
+    with data rows but lacking a required field; NULL when accepted."""
+    lacking = (F.col("status") == "missing_field") & (F.size(F.col("env.data")) > 0)
+    return parsed.select(
+        "report_id", "request_date", "segment", "fetched_at",
         F.when(F.col("status") == "bad_json", F.lit("bad_json"))
-         .otherwise(F.concat(F.lit("missing_field:"),
-                             missing_field("env", FLOW_FIELDS.values()))).alias("reason"))
+         .when(lacking, F.concat(F.lit("missing_field:"),
+                                 missing_field("env", FLOW_FIELDS.values()))).alias("reason"))
 
 
 def ingest_flow_reports(flow_reports: DataFrame) -> Ingested:
@@ -131,19 +132,17 @@ def ingest_flow_reports(flow_reports: DataFrame) -> Ingested:
     found by name; net cells are read leniently (NULL when not an integer);
     a code repeated within a day keeps the later fetch, then the later row.
     """
-    # One exchange serves both windows: a slice and every row it yields
-    # share the trade date, so hashing on it satisfies the slice choice
-    # (date, request_date, segment) and the code dedup (date, code) alike.
-    # A day's fetches are bounded by the securities listed that day.
-    by_day = flow_reports.withColumn("_day", compact_date("request_date")).repartition("_day")
-    chosen = keep_latest(by_day, ["_day", "request_date", "segment"],
-                         [F.col("fetched_at").desc(), F.col("report_id").desc()])
-    parsed = parse_flow_fetches(chosen, keep=["_day"])
-    rows = flow_rows(parsed, keep=["_day"])
-    # _day is the trade date; naming the hashed column keeps the exchange.
-    settled = keep_latest(rows, ["_day", "security_code"],
-                          [F.col("fetched_at").desc(), F.col("report_id").desc(), F.col("row_pos").desc()])
-    return Ingested(settled.select(*SECURITY_FLOWS_COLUMNS), flow_quarantine(parsed))
+    parsed = parse_flow_fetches(flow_reports)
+    newest = [F.col("fetched_at").desc(), F.col("report_id").desc()]
+    # All rows of a slice's newest fetch rank first; a slice is one segment of
+    # one day, so a day's rows spread over as many tasks as it has segments.
+    rank = F.rank().over(Window.partitionBy("request_date", "segment").orderBy(*newest))
+    current = (flow_rows(parsed).withColumn("_fetch_rank", rank)
+               .where((F.col("_fetch_rank") == 1) & F.col("row_pos").isNotNull()))
+    settled = keep_latest(current, ["trade_date", "security_code"], [*newest, F.col("row_pos").desc()])
+    verdicts = keep_latest(flow_verdicts(parsed), ["request_date", "segment"], newest)
+    quarantine = verdicts.where(F.col("reason").isNotNull()).drop("fetched_at")
+    return Ingested(settled.select(*SECURITY_FLOWS_COLUMNS), quarantine)
 
 
 def security_flows(flow_reports: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """A maintained ``security_flows`` table, updated by merging new fetches.
 
-Layout under the table folder (all Parquet, partitioned by ``trade_date``):
+Layout under the table folder (all Parquet, partitioned by ``trade_date`` and
+``segment``, so that every slice is a partition of its own):
 
 * ``rows/``    candidate rows of each slice's chosen fetch, with the
                fetch's ``fetched_at`` and the row position kept so that
-               repeated codes can be settled exactly at read time, plus one
-               marker row per slice (``row_pos`` -1), so that a date whose
-               slices all became empty still has a partition to replace;
-* ``slices/``  the registry: the chosen fetch of every (request_date,
-               segment) slice, including empty ones, with the quarantine
-               reason when the fetch was rejected.
+               repeated codes can be settled exactly at read time; an empty
+               or rejected fetch has one row without position, which
+               replaces what the slice held before;
+* ``slices/``  the registry: the chosen fetch of every slice, including
+               empty ones, with the reason when the fetch was rejected.
 
 A merge compares each slice's newest fetch in the batch with the registry.
-Only slices whose batch fetch is newer are replaced, and only the
-``trade_date`` partitions holding them are rewritten (dynamic partition
-overwrite); history is never reprocessed. Rows are written before the
-registry, so a merge stopped half-way is simply redone by merging again,
-and merging a batch that was already merged changes nothing.
+Only slices whose batch fetch is newer are written, each replacing its own
+partition (dynamic partition overwrite); nothing else is read or rewritten.
+The registry comes last, so a merge stopped half-way is simply redone by
+merging again, and merging a batch that was already merged changes nothing.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ from eodlens.functions.dates import compact_date
 from eodlens.operators.cleaning import keep_latest
 from eodlens.plans.envelope_ingest import (
     SECURITY_FLOWS_COLUMNS,
-    flow_quarantine,
     flow_rows,
+    flow_verdicts,
     parse_flow_fetches,
 )
 from eodlens.sources.sinks import write_partitioned
@@ -68,7 +67,7 @@ SLICE_SCHEMA = ("trade_date DATE, segment STRING, report_id BIGINT, fetched_at T
 def read_security_flows(spark: SparkSession, table: str) -> DataFrame:
     """The settled table: one row per (trade_date, security_code), the later
     fetch winning, then the later row."""
-    rows = _read(spark, f"{table}/rows", ROW_SCHEMA).where(F.col("row_pos") >= 0)
+    rows = _read(spark, f"{table}/rows", ROW_SCHEMA).where(F.col("row_pos").isNotNull())
     settled = keep_latest(rows, ["trade_date", "security_code"],
                           [F.col("fetched_at").desc(), F.col("report_id").desc(), F.col("row_pos").desc()])
     return settled.select(*SECURITY_FLOWS_COLUMNS)
@@ -81,69 +80,44 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_fetches(spark: SparkSession, batch: DataFrame, table: str, staging_root: str,
-                  changes: tuple[str, str] | None = None) -> int:
+                  change_log: str | None = None) -> int:
     """Merge landed flow fetches into the table at ``table``.
 
     Returns the number of slices replaced. ``staging_root`` is a folder on
-    shared storage (the session's checkpoint folder) for the new partition
-    contents, which are written there first because a partition cannot be
-    overwritten by a query that reads it. With ``changes = (log_path,
-    run_id)`` the trade dates rewritten are also recorded in a small change
-    log, so downstream reports can refresh just those dates.
+    shared storage (the session's checkpoint folder) for the fetches to merge:
+    the registry they are chosen by is about to change. With ``change_log``,
+    the trade dates to be rewritten are first appended to the small table at
+    that path, so downstream reports can refresh just those dates; dates
+    logged by a merge that then stopped are logged again when it is redone.
     """
     landed = batch.withColumn("trade_date", compact_date("request_date")).where(F.col("trade_date").isNotNull())
     newest = keep_latest(landed, ["request_date", "segment"],
                          [F.col("fetched_at").desc(), F.col("report_id").desc()])
-    registry = _read(spark, f"{table}/slices", SLICE_SCHEMA)
-    reg = registry.select("trade_date", "segment", F.col("report_id").alias("_rid"),
-                          F.col("fetched_at").alias("_rfa"))
-    candidates = newest.join(reg, ["trade_date", "segment"], "left")
+    registry = _read(spark, f"{table}/slices", SLICE_SCHEMA).select(
+        F.col("trade_date").alias("_date"), F.col("segment").alias("_segment"),
+        F.col("report_id").alias("_rid"), F.col("fetched_at").alias("_rfa"))
+    candidates = newest.join(registry, (F.col("trade_date") == F.col("_date"))
+                             & F.col("segment").eqNullSafe(F.col("_segment")), "left")
     newer = (F.col("_rfa").isNull() | (F.col("fetched_at") > F.col("_rfa"))
              | ((F.col("fetched_at") == F.col("_rfa")) & (F.col("report_id") > F.col("_rid"))))
     stage = f"{staging_root}/flow-merge-{uuid.uuid4().hex}"
-    winners_path = f"{stage}/winners"
     # Winning fetches are staged as landed (compact text), parsed after.
-    candidates.where(newer).select("report_id", "request_date", "segment", "fetched_at", "body",
-                                   "trade_date").write.parquet(winners_path)
+    candidates.where(newer).select("report_id", "request_date", "segment", "fetched_at", "body") \
+        .write.parquet(stage)
     try:
-        raw_winners = spark.read.parquet(winners_path)
-        replaced = raw_winners.count()
+        winners = spark.read.parquet(stage)
+        replaced = winners.count()
         if replaced == 0:
             return 0
-        winners = parse_flow_fetches(raw_winners, keep=["trade_date"])
-        keys = winners.select("trade_date", "segment").distinct()
-        dates = keys.select("trade_date").distinct()
-        # The dates a batch touches are few (at most one per calendar day it
-        # covers); naming them turns the reads below into partition pruning.
-        touched = [r[0] for r in dates.collect()]
-        in_touched = F.col("trade_date").isin(touched)
-
-        old_rows = _read(spark, f"{table}/rows", ROW_SCHEMA).where(in_touched)
-        kept_rows = old_rows.join(keys, ["trade_date", "segment"], "left_anti")
-        new_rows = flow_rows(winners).select(*ROW_COLUMNS)
-        markers = winners.select(
-            "trade_date", F.lit(None).cast("string").alias("security_code"),
-            F.lit(None).cast("string").alias("security_name"), F.lit(None).cast("bigint").alias("foreign_net"),
-            F.lit(None).cast("bigint").alias("trust_net"), "segment", "report_id", "fetched_at",
-            F.lit(-1).alias("row_pos"))
-        (kept_rows.select(*ROW_COLUMNS).unionByName(new_rows).unionByName(markers.select(*ROW_COLUMNS))
-         .write.parquet(f"{stage}/rows"))
-
-        reasons = flow_quarantine(winners).select("report_id", "reason")
-        new_reg = winners.join(reasons, "report_id", "left")
-        old_reg = registry.where(in_touched)
-        kept_reg = old_reg.join(keys, ["trade_date", "segment"], "left_anti")
-        kept_reg.select(*SLICE_COLUMNS).unionByName(new_reg.select(*SLICE_COLUMNS)) \
-            .write.parquet(f"{stage}/slices")
-
-        # Rows first, registry last: a stop before the registry is written
-        # leaves these slices "not yet merged", so the next merge redoes them.
-        for part in ("rows", "slices"):
-            staged = spark.read.parquet(f"{stage}/{part}")
-            write_partitioned(staged, f"{table}/{part}", ["trade_date"])
-        if changes:
-            log_path, run_id = changes
-            dates.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(log_path)
+        trade_date = compact_date("request_date").alias("trade_date")
+        if change_log:
+            (winners.select(trade_date).distinct().withColumn("change_id", F.lit(uuid.uuid4().hex))
+             .write.mode("append").parquet(change_log))
+        parsed = parse_flow_fetches(winners)
+        slices = flow_verdicts(parsed).select("*", trade_date)
+        for part, rows in (("rows", flow_rows(parsed).select(*ROW_COLUMNS)),
+                           ("slices", slices.select(*SLICE_COLUMNS))):
+            write_partitioned(rows, f"{table}/{part}", ["trade_date", "segment"])
         return replaced
     finally:
         _delete_own(spark, stage)

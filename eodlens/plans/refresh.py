@@ -12,9 +12,10 @@ Layout under ``warehouse``: one folder per typed table and report.
   fundamentals) grow with the span of the archive only, a few rows per
   day, and are rebuilt from all landed documents each run: a rerun gives
   the same tables.
-* Per-day flow reports are rewritten only for the trade dates the flow
-  merge touched in this run (read from the merge's change log), with
-  dynamic partition overwrite.
+* Per-day flow reports are rewritten only for the trade dates that flow
+  merges changed, with dynamic partition overwrite. Merges log these dates
+  before they change them, and a log entry counts as finished only once all
+  reports are written: dates of a stopped run are refreshed by the next one.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eodlens.plans import envelope_ingest, file_ingest, flow_table, flows, market, page_ingest, screens
+from eodlens.plans import (envelope_ingest, file_ingest, flow_table, flows, fx, market, page_ingest, positions,
+                           screens)
 from eodlens.sources import sinks
 from eodlens.sources.landed import landed_stream_path, read_landed
 from eodlens.streaming import flows as stream_flows
@@ -67,13 +69,37 @@ def _read_back(spark: SparkSession, written: dict, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str, run_id: str,
+CHANGE_SCHEMA = "trade_date DATE, change_id STRING"
+
+
+def unfinished_changes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Logged changes of trade dates whose reports are not all written yet."""
+    log, finished = _table(warehouse, "_flow_changes"), _table(warehouse, "_flow_changes_finished")
+    changes, done = (spark.read.schema(CHANGE_SCHEMA).parquet(path) if _has_files(spark, path)
+                     else spark.createDataFrame([], CHANGE_SCHEMA) for path in (log, finished))
+    return changes.join(done, ["trade_date", "change_id"], "left_anti")
+
+
+def refresh_changed_dates(spark: SparkSession, warehouse: str, fundamentals: DataFrame,
+                          staging_root: str) -> dict[str, tuple]:
+    """Refresh all that depends on changed trade dates, then mark them finished."""
+    # Fixed here, since a merge may log more dates meanwhile. At most one row
+    # per calendar day and merge.
+    changes = unfinished_changes(spark, warehouse).collect()
+    if not changes:
+        return {}
+    dates = sorted({r["trade_date"] for r in changes})
+    written = refresh_flow_reports(spark, warehouse, dates, fundamentals)
+    written.update(refresh_name_history(spark, warehouse, dates, staging_root))
+    (spark.createDataFrame(changes, CHANGE_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(_table(warehouse, "_flow_changes_finished")))
+    return written
+
+
+def refresh_flow_reports(spark: SparkSession, warehouse: str, dates: list,
                          fundamentals: DataFrame) -> dict[str, tuple]:
-    """Rewrite the per-day flow reports for the dates this run changed."""
-    touched = spark.read.parquet(changes_log).where(F.col("run_id") == run_id).select("trade_date").distinct()
-    # At most one row per calendar day the run touched: naming the dates
-    # prunes the table read to those partitions.
-    dates = [r[0] for r in touched.collect()]
+    """Rewrite the per-day flow reports of ``dates``; naming the dates prunes
+    the table read to their partitions."""
     table = flow_table.read_security_flows(spark, _table(warehouse, "security_flows"))
     day_flows = table.where(F.col("trade_date").isin(dates))
     common = flows.common_buys(day_flows)
@@ -83,6 +109,9 @@ def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str,
         "foreign_flows": flows.foreign_flows(day_flows),
         "trust_flows": flows.trust_flows(day_flows),
         "segment_net_flows": flows.segment_net_flows(day_flows),
+        "foreign_trust_agreement": flows.foreign_trust_agreement(day_flows),
+        "investor_flow_contribution": flows.investor_flow_contribution(day_flows),
+        "approx_flow_quantiles": flows.approx_flow_quantiles(day_flows),
         "screened_common_buys": screens.screened_common_buys(common, fundamentals),
     }
     written = {}
@@ -99,15 +128,14 @@ def refresh_flow_reports(spark: SparkSession, warehouse: str, changes_log: str,
 NAME_BUCKETS = 64
 
 
-def refresh_name_history(spark: SparkSession, warehouse: str, changes_log: str, run_id: str,
+def refresh_name_history(spark: SparkSession, warehouse: str, dates: list,
                          staging_root: str) -> dict[str, tuple]:
     """Merge the security-name dimension: recompute the name runs of every
-    code that appears on a date this run changed, and replace only the
-    code-hash buckets holding those codes (dynamic partition overwrite)."""
-    touched = spark.read.parquet(changes_log).where(F.col("run_id") == run_id).select("trade_date").distinct()
+    code that appears on one of ``dates``, and replace only the code-hash
+    buckets holding those codes (dynamic partition overwrite)."""
     table = flow_table.read_security_flows(spark, _table(warehouse, "security_flows"))
     bucket = F.pmod(F.xxhash64("security_code"), F.lit(NAME_BUCKETS)).cast("int")
-    buckets = (table.join(touched, "trade_date", "left_semi")
+    buckets = (table.where(F.col("trade_date").isin(dates))
                .select(bucket.alias("code_bucket")).distinct())
     codes = table.withColumn("code_bucket", bucket).join(buckets, "code_bucket", "left_semi")
     history = flows.security_name_history(codes).withColumn("code_bucket", bucket)
@@ -123,13 +151,11 @@ def refresh_name_history(spark: SparkSession, warehouse: str, changes_log: str,
 def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkpoint_root: str,
                   staging_root: str) -> DataFrame:
     """Run the whole refresh; returns (table, path, rows) for every table."""
-    run_id = uuid.uuid4().hex
-    changes_log = _table(warehouse, "_flow_changes")
     stream_flows.run_flow_refresh(
         spark, landed_stream_path(spark, landing_root, "flow_reports"), _table(warehouse, "security_flows"),
         os.path.join(checkpoint_root, "flows"),
         staging_root,
-        changes=(changes_log, run_id))
+        change_log=_table(warehouse, "_flow_changes"))
     stream_quotes.run_quote_stream(
         spark, landed_stream_path(spark, landing_root, "quote_ticks"), _table(warehouse, "quotes"),
         _table(warehouse, "late_quote_ticks"),
@@ -140,14 +166,23 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
     daily = _read_back(spark, written, "market_daily")
     totals = _read_back(spark, written, "investor_totals")
     funds = _read_back(spark, written, "fundamentals")
+    futures = _read_back(spark, written, "futures_positions")
+    rates = _read_back(spark, written, "fx_rates")
     for name, df in (("investor_summary", market.investor_summary(totals)),
+                     ("investor_net_cumulative", market.investor_net_cumulative(totals)),
+                     ("investor_totals_check", market.investor_totals_check(totals)),
                      ("market_turnover", market.market_turnover(daily)),
+                     ("turnover_rolling_average", market.turnover_rolling_average(daily)),
+                     ("turnover_index_check", market.turnover_index_check(daily)),
+                     ("trading_calendar", market.trading_calendar(daily)),
+                     ("futures_open_interest", positions.futures_open_interest(futures)),
+                     ("futures_oi_changes", positions.futures_oi_changes(futures)),
+                     ("fx_month_end_rates", fx.fx_month_end_rates(rates)),
+                     ("fx_spread_history", fx.fx_spread_history(rates)),
                      ("value_screen", screens.value_screen(funds))):
         sinks.write_table(df, _table(warehouse, name))
         written[name] = (_table(warehouse, name), df.schema)
-    if _has_files(spark, changes_log):
-        written.update(refresh_flow_reports(spark, warehouse, changes_log, run_id, funds))
-        written.update(refresh_name_history(spark, warehouse, changes_log, run_id, staging_root))
+    written.update(refresh_changed_dates(spark, warehouse, funds, staging_root))
     counts = [(name, path, _read_back(spark, written, name).count())
               for name, (path, _) in sorted(written.items())]
     counts.append(("security_flows", _table(warehouse, "security_flows"),

@@ -30,7 +30,7 @@ def flow_reports_stream(spark: SparkSession, landing_dir: str, file_glob: str =
 
 def run_flow_refresh(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
                      staging_root: str, file_glob: str = "*.parquet",
-                     changes: tuple[str, str] | None = None,
+                     change_log: str | None = None,
                      files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every landed file not yet processed, then stop.
 
@@ -39,7 +39,7 @@ def run_flow_refresh(spark: SparkSession, landing_dir: str, table: str, checkpoi
     only newly landed files.
     """
     def merge_batch(batch_df, epoch_id):
-        merge_fetches(spark, batch_df, table, staging_root, changes)
+        merge_fetches(spark, batch_df, table, staging_root, change_log)
 
     query = (flow_reports_stream(spark, landing_dir, file_glob, files_per_batch)
              .writeStream.foreachBatch(merge_batch)

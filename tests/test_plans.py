@@ -9,12 +9,12 @@ from eodlens.plans import catalog, fx, page_ingest
 from eodlens.sources.sinks import write_table
 
 PYTHON_NODES = ("MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython")
-JVM_ONLY = ["ingest_flow_reports", "foreign_flows", "trust_flows", "common_buys", "common_sells",
-            "latest_snapshot", "rolling_net_flows", "segment_net_flows", "ingest_investor_reports",
-            "investor_summary", "ingest_turnover_reports", "market_turnover", "ingest_quote_ticks",
-            "quote_minute_bars", "quote_daily_summary", "watchlist_quotes", "ingest_fundamentals_files",
+JVM_ONLY = ["_flows", "foreign_flows", "trust_flows", "common_buys", "common_sells",
+            "latest_snapshot", "rolling_net_flows", "segment_net_flows", "_totals",
+            "investor_summary", "_daily", "market_turnover", "_quotes",
+            "quote_minute_bars", "quote_daily_summary", "watchlist_quotes", "_funds",
             "value_screen", "envelope_rows", "flow_report_quality"]
-ALL_BATCH = JVM_ONLY + ["ingest_futures_pages", "ingest_rate_history_pages", "fx_history",
+ALL_BATCH = JVM_ONLY + ["_positions", "_rates", "fx_history",
                         "daily_overview", "screened_common_buys", "value_screen_history",
                         "daily_positioning", "flow_coverage_gaps", "multi_day_top_flows"]
 
@@ -35,9 +35,25 @@ def test_no_nested_loop_or_cartesian_join(spark, name):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_flow_ingest_uses_one_exchange(spark):
-    plan = plan_of(catalog.ingest_flow_reports(spark, data_root("sf0.001")))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+def test_flow_ingest_shuffles_typed_rows_by_segment(spark):
+    flows = catalog._flows(spark, data_root("sf0.001"))
+    plan = flows._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(exchanges) == 2
+    assert any("segment" in keys for keys in exchanges) and any("security_code" in keys for keys in exchanges)
+    # The text of the documents is gone before the first exchange.
+    above_scan = plan[:plan.rindex("Exchange hashpartitioning")]
+    assert "body#" not in above_scan and "env#" not in above_scan
+
+
+def test_one_day_is_parsed_from_its_own_fetches(spark):
+    plan = plan_of(catalog.latest_common_buys(spark, data_root("sf0.001"), "2024-12-30"))
+    assert "GreaterThanOrEqual(request_date,20241226)" in plan
+
+
+def test_watched_ticks_are_chosen_before_repeats_are_dropped(spark):
+    plan = catalog.watchlist_quotes(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window [") < plan.index("LeftSemi")
 
 
 def test_currency_filter_reaches_the_scan(spark, tmp_path):
@@ -51,5 +67,5 @@ def test_currency_filter_reaches_the_scan(spark, tmp_path):
 
 
 def test_page_parsing_is_the_only_python_in_page_jobs(spark):
-    plan = plan_of(catalog.ingest_futures_pages(spark, data_root("sf0.001")))
+    plan = plan_of(catalog._positions(spark, data_root("sf0.001")))
     assert plan.count("MapInPandas") == 1
