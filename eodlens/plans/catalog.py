@@ -577,7 +577,7 @@ def flow_direction_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def turnover_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """One-day-ahead traded value forecasts from turnover history and flows."""
+    """Traded value forecasts for the next five trading days, from turnover history and flows."""
     return models.turnover_forecast(_daily(spark, root), _totals(spark, root), _flows(spark, root))
 
 
