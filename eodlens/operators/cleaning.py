@@ -1,9 +1,4 @@
-"""Row and column clean-up operators.
-
-Grid operators work on ``ARRAY<ARRAY<STRING>>`` grids (one per document)
-with higher-order array functions, so they run inside the scan stage with
-no shuffle.
-"""
+"""Row filters and the choice of the latest row per key."""
 
 from __future__ import annotations
 
@@ -14,10 +9,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from eodlens.functions.numbers import finite_or_null
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first by ``order`` (give descending columns).
 
@@ -36,11 +27,6 @@ def nonzero_filter(df: DataFrame, c: str) -> DataFrame:
     return df.where(F.col(c).isNotNull() & (F.col(c) != 0))
 
 
-def exclude_matching(df: DataFrame, c: str, pattern: str) -> DataFrame:
-    """Drop rows whose text matches a regex; NULL text stays."""
-    return df.where(~F.coalesce(F.col(c).rlike(pattern), F.lit(False)))
-
-
 def product_filter(df: DataFrame, product: str, c: str = "product") -> DataFrame:
     """Keep rows of one product, matched exactly."""
     return df.where(F.col(c) == F.lit(product))
@@ -65,78 +51,6 @@ def threshold_condition(rules: Sequence[tuple[str, str, float]]) -> Column:
     return cond
 
 
-def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep and rename columns: ``{old: new}``."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
-# ---------------------------------------------------------------- grids
-
-def drop_empty_rows(grid) -> Column:
-    """Rows of a grid that hold at least one non-NULL cell."""
-    return F.filter(_col(grid), lambda r: F.exists(r, lambda c: c.isNotNull()))
-
-
-def drop_empty_columns(grid) -> Column:
-    """The grid without columns that are NULL in every row of this grid.
-
-    Decided per document: each grid loses only its own empty columns.
-    """
-    g = _col(grid)
-    width = F.aggregate(g, F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
-    keep = F.filter(F.sequence(F.lit(0), width - 1),
-                    lambda i: F.exists(g, lambda r: F.get(r, i).isNotNull()))
-    keep = F.when(width > 0, keep).otherwise(F.array().cast("array<int>"))
-    return F.transform(g, lambda r: F.transform(keep, lambda i: F.get(r, i)))
-
-
-def grid_width(grid) -> Column:
-    """Largest row length of a grid (0 when empty)."""
-    return F.aggregate(_col(grid), F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
-
-
-def name_by_position(rows: DataFrame, cells: str, names: Sequence[str]) -> DataFrame:
-    """Name the cells of each row array by position: ``get(cells, i) AS name``."""
-    return rows.select("*", *[F.get(F.col(cells), i).alias(n) for i, n in enumerate(names)])
-
-
 def require_element(rows: DataFrame, elements: str, tag: str) -> DataFrame:
     """Keep parsed HTML rows holding at least one element with ``tag``."""
     return rows.where(F.exists(F.col(elements), lambda e: e["tag"] == F.lit(tag)))
-
-
-def skip_rows(df: DataFrame, n: int, by, order: str, position: str | None = None) -> DataFrame:
-    """Drop the first ``n`` rows of each group in ``order``.
-
-    Counted after earlier filters, as a per-group ``row_number``; when the
-    order column is already a dense 0-based position (straight after a
-    ``posexplode``), pass ``position`` to filter without a window.
-    """
-    if position:
-        return df.where(F.col(position) >= n)
-    w = Window.partitionBy(*([by] if isinstance(by, str) else by)).orderBy(order)
-    return df.withColumn("_skip_n", F.row_number().over(w)).where(F.col("_skip_n") > n).drop("_skip_n")
-
-
-def label_by_position(df: DataFrame, labels, by, order: str, label_col: str = "label",
-                      position_col: str = "row_pos", count_col: str = "_group_rows") -> DataFrame:
-    """Label each group's rows by their order: the i-th row gets ``labels[i]``
-    and a 0-based ``position_col``. ``count_col`` holds the group's row
-    count so callers can reject groups whose size is not ``len(labels)``."""
-    keys = [by] if isinstance(by, str) else list(by)
-    group = Window.partitionBy(*keys)
-    ordered = group.orderBy(order)
-    arr = F.array(*[F.lit(x) for x in labels])
-    return (df.withColumn(count_col, F.count(F.lit(1)).over(group))
-              .withColumn(position_col, (F.row_number().over(ordered) - 1).cast("int"))
-              .withColumn(label_col, F.get(arr, F.col(position_col))))
-
-
-def sort_rows(df: DataFrame, keys, descending: bool = False, tiebreak: str | None = None) -> DataFrame:
-    """A total order on one key (either direction) with an ascending
-    tie-break, so equal keys always come out the same way."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    cols = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
-    if tiebreak:
-        cols.append(F.col(tiebreak).asc())
-    return df.orderBy(*cols)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -286,9 +287,10 @@ def html_table_grid(spark: SparkSession, root: str, table_index: int = 2) -> Dat
     return page_ingest.futures_grids(read_landed(spark, root, "futures_pages"), table_index)
 
 
-def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Body rows of the rate-history table of every rate page, as element lists."""
-    return page_ingest.rate_table_rows(read_landed(spark, root, "rate_pages"))
+def html_table_rows(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
+    """Body rows of the table titled ``title`` (default: the page's rate table)
+    of every rate page, as element lists."""
+    return page_ingest.rate_table_rows(read_landed(spark, root, "rate_pages"), title)
 
 
 # ---------------------------------------------------------------- market
@@ -556,6 +558,34 @@ def json_records(spark: SparkSession, root: str, out: str | None = None) -> Data
     return records  # not read back: without common buys, no document is written
 
 
+def report_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The dashboard's other lists as ordered JSON arrays: per trading day,
+    investor totals, open interest in the main future and both investor
+    classes' top buys and sells, and each month's USD cash rates. Also written,
+    one document per report and date, under ``out`` (a fresh shared folder by
+    default)."""
+    flows = _flows_reused(spark, root)
+    order = F.array_position(F.array(*map(F.lit, page_ingest.INVESTOR_ORDER)), F.col("investor"))
+    usd = _rates(spark, root, "USD").withColumn("trade_date", F.trunc("rate_date", "month"))
+    lists = {
+        "investor_totals": (market.investor_summary(_totals(spark, root)), "investor", ["investor", "net_100m"]),
+        "futures_open_interest": (
+            positions.futures_open_interest(_positions(spark, root)).withColumn("position", order),
+            "position", ["investor", "net_oi_lots", "net_oi_value"]),
+        "usd_rates": (usd, "rate_date", ["rate_date", "buy_rate", "sell_rate"]),
+    }
+    for name, column in (("foreign", "foreign_net"), ("trust", "trust_net")):
+        ranked = flow_reports_mod.ranked_lists(flows, column, DEFAULT_TOP_K, sides=("buy", "sell"))
+        for side in ("buy", "sell"):
+            lists[f"{name}_top_{side}s"] = (ranked.where(F.col("side") == side), "rank",
+                                            ["security_code", "security_name", column])
+    parts = [sinks.json_records(rows, "trade_date", by, fields).select(F.lit(name).alias("report"), "trade_date", "records")
+             for name, (rows, by, fields) in lists.items()]
+    documents = reduce(DataFrame.unionByName, parts).checkpoint(eager=True)
+    sinks.write_json_documents(documents, ["report", "trade_date"], out or _fresh_folder(spark, "report-documents"))
+    return documents
+
+
 # ------------------------------------------------------------- statistics
 
 def flow_correlation_components(spark: SparkSession, root: str) -> DataFrame:

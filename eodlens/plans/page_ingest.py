@@ -20,6 +20,7 @@ from eodlens.sources.html import (
     html_table_grid,
     html_table_rows,
     nth_element,
+    spread_pages,
     with_indexes,
 )
 
@@ -77,8 +78,7 @@ def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
     # The job's only exchange, on page_date: it spreads pages for the parse
     # and holds every fetch of a date for the choice of page; the rest
     # happens inside each page's row.
-    parallelism = futures_pages.sparkSession.sparkContext.defaultParallelism
-    by_day = futures_pages.repartition(max(1, parallelism), "page_date")
+    by_day = spread_pages(futures_pages, "page_date")
     chosen = keep_latest(by_day, ["page_date"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
     cleaned = html_table_grid(chosen, "html", ["page_id", "page_date"], FUTURES_TABLE_INDEX,
                               keep_missing=True, drop_empty=True, spread=False)
@@ -192,7 +192,12 @@ def ingest_rate_board_pages(rate_pages: DataFrame) -> DataFrame:
     return fx_board(rate_pages)
 
 
-def rate_table_rows(rate_pages: DataFrame, title: str = HISTORY_TITLE) -> DataFrame:
+def rate_table_rows(rate_pages: DataFrame, title: str | None = None) -> DataFrame:
     """Body rows of the first table titled ``title`` of every rate page, as
-    element lists (tag, attributes, text)."""
-    return html_table_rows(rate_pages, "html", ["page_id", "kind", "currency"], title)
+    element lists (tag, attributes, text). Without a title, those of the rate
+    table that each kind of page has."""
+    ids = ["page_id", "kind", "currency"]
+    if title is not None:
+        return html_table_rows(rate_pages, "html", ids, title)
+    history = html_table_rows(rate_pages.where("kind = 'history'"), "html", ids, HISTORY_TITLE)
+    return history.unionByName(html_table_rows(rate_pages.where("kind = 'board'"), "html", ids, BOARD_TITLE))

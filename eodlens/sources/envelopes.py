@@ -53,15 +53,6 @@ def field_index(env, name: str) -> Column:
     return (F.coalesce(F.array_position(env["fields"], F.lit(name)), F.lit(0)) - 1).cast("int")
 
 
-def has_fields(env, names) -> Column:
-    """True when every name occurs in the envelope's fields."""
-    env = F.col(env) if isinstance(env, str) else env
-    cond = F.lit(True)
-    for name in names:
-        cond = cond & F.coalesce(F.array_contains(env["fields"], F.lit(name)), F.lit(False))
-    return cond
-
-
 def missing_field(env, names) -> Column:
     """The first required field name the envelope lacks, else NULL."""
     env = F.col(env) if isinstance(env, str) else env
@@ -78,11 +69,6 @@ def cell(row, index) -> Column:
     return F.get(row, index)
 
 
-def explode_rows(df: DataFrame, env: str = "env", pos: str = "row_pos", row: str = "row") -> DataFrame:
-    """One output row per data row of each envelope, with its 0-based position."""
-    return df.select("*", F.posexplode(F.col(env)["data"]).alias(pos, row))
-
-
 def envelope_long_rows(df: DataFrame, source: str, id_col: str = "report_id",
                        body: str = "body") -> DataFrame:
     """Flatten envelopes to ``(source, report_id, row_pos, field, value)``.

@@ -29,17 +29,18 @@ def _id_schema(df: DataFrame, ids: Sequence[str]) -> str:
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in ids)
 
 
-def spread_pages(pages: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Spread pages over at least the cluster's default parallelism.
+PAGES_PER_TASK = 100  # about a second of parsing
+
+
+def spread_pages(pages: DataFrame, by: str) -> DataFrame:
+    """Deal pages to tasks of about PAGES_PER_TASK pages.
 
     Parsing costs far more per byte than reading, so a few large files must
-    not become a few long parse tasks. The page feeds grow with the span of
-    the archive only (a few pages a day), so this shuffle is small; an
-    explicit partition count also keeps adaptive execution from merging
-    the parse back into one task.
+    not become a few long parse tasks. Counting reads no page, and an explicit
+    number of partitions keeps adaptive execution from merging the parse back
+    into one task.
     """
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(max(1, parallelism), *ids)
+    return pages.repartition(pages.count() // PAGES_PER_TASK + 1, by)
 
 
 def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index: int = 2,
@@ -51,8 +52,7 @@ def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index:
     leading all-``<th>`` rows) are left out; spans repeat their text; blank
     cells are NULL; short rows are padded. Pages without that table give no
     row, or a NULL grid with ``keep_missing``. With ``drop_empty``, all-NULL
-    rows and then all-NULL columns are removed in the same pass (see
-    :func:`eodlens.operators.cleaning.drop_empty_rows` for the column form).
+    rows and then all-NULL columns are removed in the same pass.
     Pass ``spread=False`` when the pages are already partitioned for the
     parse by the caller.
     """
@@ -74,7 +74,7 @@ def html_table_grid(pages: DataFrame, html_col: str, ids: Sequence[str], index:
 
     source = pages.select(*ids, html_col)
     if spread:
-        source = spread_pages(source, ids[:1])
+        source = spread_pages(source, ids[0])
     return source.mapInPandas(extract, schema)
 
 
@@ -105,7 +105,7 @@ def html_table_rows(pages: DataFrame, html_col: str, ids: Sequence[str], title:
                     records["elements"].append(elements)
             yield frame(records, columns=ids + ["row_pos", "elements"])
 
-    return spread_pages(pages.select(*ids, html_col), ids[:1]).mapInPandas(extract, schema)
+    return spread_pages(pages.select(*ids, html_col), ids[0]).mapInPandas(extract, schema)
 
 
 # ----------------------------------------------------- element selectors
@@ -131,17 +131,11 @@ def nth_element(elements, predicate, n: int = 0) -> Column:
     return F.get(F.filter(elements, predicate), n)
 
 
-def element_in_cell(elements, cell: Column, tag: str) -> Column:
-    """The first element with ``tag`` inside the given cell element."""
-    elements = F.col(elements) if isinstance(elements, str) else elements
-    return nth_element(elements, lambda e: (e["tag"] == F.lit(tag)) & (e["cell"] == cell["_index"]))
-
-
 def with_indexes(elements) -> Column:
     """Elements with their own list position added as ``_index``."""
     elements = F.col(elements) if isinstance(elements, str) else elements
     return F.transform(elements, lambda e, i: e.withField("_index", i))
 
 
-__all__ = ["html_table_grid", "html_table_rows", "attr_value", "has_classes", "nth_element",
-           "element_in_cell", "with_indexes"]
+__all__ = ["html_table_grid", "html_table_rows", "spread_pages", "attr_value", "has_classes", "nth_element",
+           "with_indexes"]

@@ -54,12 +54,13 @@ def json_records(df: DataFrame, by: str, order: str, fields: Sequence[str],
                       {"ignoreNullFields": "false"}).alias(out))
 
 
-def write_json_documents(records: DataFrame, by: str, path: str, column: str = "records") -> None:
-    """Write one JSON document per ``by`` value (one text file in each
-    ``by=value`` folder), replacing only the values written."""
-    (records.hint("rebalance", by)
-            .select(by, column)
+def write_json_documents(records: DataFrame, by: str | Sequence[str], path: str, column: str = "records") -> None:
+    """Write one JSON document per combination of ``by`` values (one text file
+    in each ``by=value`` folder), replacing only the values written."""
+    by = [by] if isinstance(by, str) else by
+    (records.hint("rebalance", *by)
+            .select(*by, column)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(by)
+            .partitionBy(*by)
             .text(path))

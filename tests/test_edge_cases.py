@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from eodlens.functions.dates import minguo_date, slash_date
 from eodlens.functions.numbers import decimal_or_null, lenient_long, to_hundred_millions
 from eodlens.functions.text import strip_ws
-from eodlens.operators.cleaning import drop_empty_columns, drop_empty_rows, exclude_matching
 from eodlens.plans import envelope_ingest, file_ingest, flows, fx, page_ingest, screens
 from eodlens.plans.market import market_turnover
 from eodlens.sources.envelopes import envelope_long_rows
@@ -215,19 +214,6 @@ def test_fx_ewma_matches_the_recursion(spark):
 
 # ------------------------------------------------------------------- grids
 
-def test_grid_operators(spark):
-    grids = spark.createDataFrame(
-        [(1, [["a", None, "b"], [None, None, None], ["c", None, None]]),
-         (2, [[None, "x", "y"], [None, "z", None]])], "id INT, grid ARRAY<ARRAY<STRING>>")
-    out = {r["id"]: r["g"] for r in grids.select("id", drop_empty_columns(drop_empty_rows("grid")).alias("g")).collect()}
-    assert out == {1: [["a", "b"], ["c", None]], 2: [["x", "y"], ["z", None]]}
-
-
-def test_exclude_matching_keeps_nulls(spark):
-    df = spark.createDataFrame([("1",), ("期貨小計",), ("序 號",), (None,), ("期貨合計",)], "seq STRING")
-    kept = [r[0] for r in exclude_matching(df, "seq", page_ingest.FUTURES_NON_POSITION_ROWS).collect()]
-    assert kept == ["1", None]
-
 
 def futures_page(products):
     """A made-up futures page: two decoy tables, then the positions table
@@ -352,20 +338,6 @@ def test_strict_cast_fails_on_bad_text(spark):
         spark.createDataFrame([("--",)], "c STRING").select(strict_cast("c", "double")).collect()
 
 
-def test_skip_label_and_sort(spark):
-    from eodlens.operators.cleaning import label_by_position, skip_rows, sort_rows
-    df = spark.createDataFrame([("p", i, f"r{i}") for i in range(7)] + [("q", 0, "s0")],
-                               "doc STRING, pos INT, v STRING")
-    kept = skip_rows(df, 5, "doc", "pos")
-    assert sorted(r["v"] for r in kept.collect()) == ["r5", "r6"]
-    labelled = label_by_position(kept, ["a", "b"], "doc", "pos").collect()
-    assert sorted((r["v"], r["label"], r["row_pos"], r["_group_rows"]) for r in labelled) == [
-        ("r5", "a", 0, 2), ("r6", "b", 1, 2)]
-    ordered = sort_rows(df, "pos", descending=True, tiebreak="doc").collect()
-    assert [(r["doc"], r["pos"]) for r in ordered][:3] == [("p", 6), ("p", 5), ("p", 4)]
-    assert [(r["doc"], r["pos"]) for r in ordered][-2:] == [("p", 0), ("q", 0)]
-
-
 def test_poll_gaps_across_hours_and_repeats(spark):
     from eodlens.plans.quotes import quote_poll_gaps
     base = dt.datetime(2024, 12, 20, 9, 0, 0)
@@ -378,11 +350,3 @@ def test_poll_gaps_across_hours_and_repeats(spark):
     ticks = spark.createDataFrame([(t, t, "x") for t in times], schema)
     got = [(r["gap_start"], r["gap_end"], r["gap_seconds"]) for r in quote_poll_gaps(ticks).collect()]
     assert got == [(dt.datetime(2024, 12, 20, 9, 55, 0), dt.datetime(2024, 12, 20, 11, 40, 0), 6300.0)]
-
-
-def test_select_rename_and_grid_width(spark):
-    from eodlens.operators.cleaning import grid_width, select_rename
-    df = spark.createDataFrame([(1, "a", [["x"], ["y", "z", None]])], "id INT, v STRING, g ARRAY<ARRAY<STRING>>")
-    out = select_rename(df, {"v": "value", "id": "key"})
-    assert out.columns == ["value", "key"] and out.first()["value"] == "a"
-    assert df.select(grid_width("g")).first()[0] == 3

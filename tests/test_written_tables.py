@@ -1,12 +1,13 @@
 """Ingest jobs write their tables, and a stopped refresh loses nothing."""
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root, normalized
-from eodlens.plans import catalog, refresh
+from eodlens.plans import catalog, page_ingest, refresh
 from eodlens.sources.landed import LANDED_SCHEMAS, read_landed
 from eodlens.streaming import flows as stream_flows
 
@@ -64,3 +65,28 @@ def test_dates_of_a_stopped_refresh_are_refreshed_by_the_next(spark, tmp_path, m
         expected = rows(refresh._read_back(spark, clean, name))
         assert expected and rows(refresh._read_back(spark, resumed, name)) == expected
     assert run("stopped") == {}
+
+
+def test_report_documents_hold_the_ranked_lists(spark, tmp_path):
+    root = data_root("sf0.001")
+    got = {(r["report"], r["trade_date"]): json.loads(r["records"])
+           for r in catalog.report_documents(spark, root, str(tmp_path)).collect()}
+    assert {report for report, _ in got} == {"investor_totals", "futures_open_interest", "usd_rates", "foreign_top_buys",
+                                             "foreign_top_sells", "trust_top_buys", "trust_top_sells"}
+    listed = catalog.foreign_flows(spark, root).where("side = 'sell'").orderBy("rank").toPandas()
+    for day, rows in listed.groupby("trade_date"):
+        assert [r["security_code"] for r in got["foreign_top_sells", day]] == rows.security_code.tolist()
+    positions = catalog.futures_open_interest(spark, root).collect()
+    for row in positions:
+        assert [r["investor"] for r in got["futures_open_interest", row["trade_date"]]] == ["dealer", "trust", "foreign"]
+        assert {"investor": row["investor"], "net_oi_lots": row["net_oi_lots"],
+                "net_oi_value": row["net_oi_value"]} in got["futures_open_interest", row["trade_date"]]
+    assert len(os.listdir(tmp_path / "report=usd_rates")) == sum(report == "usd_rates" for report, _ in got)
+
+
+def test_both_kinds_of_rate_page_give_rows(spark):
+    root = data_root("sf0.001")
+    assert {r["kind"] for r in catalog.html_table_rows(spark, root).select("kind").distinct().collect()} == {"board", "history"}
+    board = catalog.html_table_rows(spark, root, page_ingest.BOARD_TITLE)
+    assert {r["kind"] for r in board.select("kind").distinct().collect()} == {"board"}
+    assert board.count() == catalog.ingest_rate_board_pages(spark, root).count()
