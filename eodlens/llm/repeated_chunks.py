@@ -3,7 +3,8 @@
 Each text is cut into chunks of lines. A chunk ends where a rolling hash over
 two lines is smaller than before and after, so the same passage is cut in the
 same places whatever stands around it. Chunks found more than once in the corpus are
-compared byte by byte with their first occurrence, and all but that one go.
+compared byte by byte with their first occurrence, and all but that one go. A few
+words that happen to repeat are no passage: neighbouring repeats count together.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from eodlens.llm.tables import stored
 
@@ -57,13 +58,14 @@ def line_chunks(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id bigint, first_line int, n_lines int, chunk string, digest bigint"))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
+def repeated_chunks(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Every chunk of lines that repeats an earlier one, and where that one stands.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The
     earliest place is the smallest (doc_id, line), so repeats inside one text
     count too. Returns ``doc_id, first_line, n_lines, of_doc_id,
-    of_first_line``, lines counted from 0. Texts that are null, empty or of
+    of_first_line``, lines counted from 0. Repeated chunks that stand next to
+    each other must have ``min_words`` words together. Texts that are null, empty or of
     one short line have no chunks. Rows with a null doc_id are not examined;
     a repeated row repeats nothing but itself and its chunks are not listed.
     """
@@ -74,15 +76,21 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     met = stored(chunks.join(again, "digest"), "repeated")
     origin = (met.where(place == F.col("first"))
               .groupBy("digest").agg(F.first("chunk").alias("original")))
-    return (met.where(place != F.col("first")).join(origin, "digest").where("chunk = original")
-            .select("doc_id", "first_line", "n_lines", F.col("first.doc_id").alias("of_doc_id"),
-                    F.col("first.first_line").alias("of_first_line")).distinct())
-
-
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
+    repeats = (met.where(place != F.col("first")).join(origin, "digest").where("chunk = original")
+               .select("doc_id", "first_line", "n_lines", F.col("first.doc_id").alias("of_doc_id"),
+                       F.col("first.first_line").alias("of_first_line"),
+                       F.regexp_count("chunk", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")).distinct())
+    lines = Window.partitionBy("doc_id").orderBy("first_line", "n_lines")
+    apart = F.coalesce(F.lag(F.col("first_line") + F.col("n_lines")).over(lines) < F.col("first_line"), F.lit(True))
+    return (repeats.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(lines))
+            .withColumn("words", F.sum("words").over(Window.partitionBy("doc_id", "passage")))
+            .where(F.col("words") >= min_words).drop("apart", "passage", "words"))
+
+
+def without_repeated_chunks(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with the lines of repeated chunks taken out of ``text``."""
     lines = F.flatten(F.collect_list(F.expr("sequence(first_line, first_line + n_lines - 1)")))
-    gone = repeated_chunks(docs).groupBy(F.col("doc_id").alias("_of")).agg(lines.alias("_gone"))
+    gone = repeated_chunks(docs, min_words).groupBy(F.col("doc_id").alias("_of")).agg(lines.alias("_gone"))
     kept = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.when(
         ~F.array_contains("_gone", i), line)), lambda line: line.isNotNull())
     joined = docs.join(gone, docs.doc_id == gone._of, "left")

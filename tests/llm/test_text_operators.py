@@ -91,6 +91,12 @@ def test_repeated_passage_is_cut_from_later_documents(spark):
     assert repeated_chunks(frame(spark, [])).count() == 0
 
 
+def test_a_few_repeated_words_are_no_passage(spark):
+    docs = frame(spark, [(i, "Read more\nhere.", *[None] * 6) for i in range(3)])
+    assert repeated_chunks(docs).isEmpty()
+    assert {tuple(r) for r in repeated_chunks(docs, min_words=3).collect()} == {(1, 0, 2, 0, 0), (2, 0, 2, 0, 0)}
+
+
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
     call = lambda id, name, args: '{"tool_calls":[{"id":"%s","name":"%s","arguments":%s}]}' % (id, name, args)
     chat = [  # a made-up chat: b uses a's result, which arrives late; c and d wait for each other
