@@ -3,9 +3,11 @@
 Passages are compared in a latent space: TF-IDF vectors over hashed words,
 weighted by all documents' frequencies, projected on the directions that a
 randomised singular value decomposition of the benchmark's passages finds.
-Windows of every document that come close to a benchmark item there are then
-read in order: the longest common subsequence of words with the item, and
-with its closing sentence (the answer), decides.
+Windows of every document, about as long as the item, that come close to a
+benchmark item there are then read in order: the longest common subsequence of
+words with the item, and with its closing sentence (the answer), decides.
+Word-for-word copies are also found by hashes of runs of words, whatever the
+latent space holds of them.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from eodlens.llm.text_bytes import IS_SIGN, Words, slices, utf8
 
 TERMS = 1 << 16          # hashed words
 LATENT = 256             # directions kept
-WINDOW, STRIDE = 40, 20  # words
+WINDOWS = (40,)          # words; they move on by half
+HEADS = (1, 2, 4, 8, 16, 32)  # words at an item's start that a copy is looked up by
 CLOSE = 0.4              # cosine from which a window is read
 BLOCK_ITEMS = 20_000     # benchmark items that are held in memory at a time
 SHARE, ANSWER_SHARE, WHOLE = 0.7, 0.5, 0.9
@@ -128,6 +131,56 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+class Copies:
+    """Finds items word for word: their first words by a table, then the whole by its hash."""
+
+    BASE = 0x9E3779B97F4A7C15
+    BACK = pow(BASE, -1, 1 << 64)
+
+    def __init__(self, items: list[list[int]]):
+        self.sizes = np.array([len(x) for x in items], np.int64)
+        runs = [self.run_hashes(np.array(x, np.uint64)) for x in items]
+        self.whole = np.array([run(0, len(x)) for run, x in zip(runs, items)], np.uint64)
+        self.heads = []
+        for size, longer in zip(HEADS, (*HEADS[1:], np.inf)):
+            which = np.flatnonzero((self.sizes >= size) & (self.sizes < longer))
+            if len(which):
+                head = np.array([runs[i](0, size) for i in which], np.uint64)
+                order = np.argsort(head)
+                some = np.zeros(1 << 20, bool)
+                some[head >> np.uint64(44)] = True
+                self.heads.append((size, head[order], which[order], some))
+
+    @classmethod
+    def run_hashes(cls, hashes: np.ndarray):
+        """A function of start and size that gives the hash of any run of words."""
+        def powers(base):
+            out = np.full(len(hashes) + 1, base, np.uint64)
+            out[0] = 1
+            return np.multiply.accumulate(out)
+
+        sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * powers(cls.BASE)[:-1], out=sums[1:])
+        back = powers(cls.BACK)
+        return lambda start, size: (sums[start + size] - sums[start]) * back[start]
+
+    def find(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(row, item, first word) of all copies."""
+        run = self.run_hashes(hashes)
+        for size, heads, which, some in self.heads:
+            head = run(np.arange(max(0, len(hashes) - size + 1)), size)
+            start = np.flatnonzero(some[head >> np.uint64(44)])
+            low, high = (np.searchsorted(heads, head[start], side) for side in ("left", "right"))
+            times = high - low
+            item = which[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            start = np.repeat(start, times)
+            row = np.searchsorted(bounds, start, "right") - 1
+            inside = start + self.sizes[item] <= bounds[row + 1]
+            row, item, start = row[inside], item[inside], start[inside]
+            same = run(start, self.sizes[item]) == self.whole[item]
+            yield from zip(row[same].tolist(), item[same].tolist(), start[same].tolist())
+
+
 def answer_of(text: str) -> str:
     """The closing sentence of a passage."""
     parts = [p for p in text.replace("?", ".").replace("!", ".").split(".") if any(c.isalnum() for c in p)]
@@ -144,7 +197,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. Case and ASCII punctuation don't
     count. Returns one row per document and item found: ``doc_id, item_id,
-    word`` (the first window's start), ``cosine``, ``share`` (of the item's
+    word`` (where a copy starts, or the window), ``cosine``, ``share`` (of the item's
     words that the document has in order) and ``answer_share`` (the same for
     the item's closing sentence). A pair is reported from a share of SHARE
     with ANSWER_SHARE of the answer, or from WHOLE on. Null and empty texts
@@ -167,19 +220,47 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "item_id", (-F.col("best.col4")).alias("word"), "best.cosine", "best.share", "best.answer_share")
 
 
-def _close(term: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray, place: np.ndarray,
-           scaled: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """(window, item, cosine) of windows near an item in the latent space.
+def _close(term: np.ndarray, bounds: np.ndarray, mass: np.ndarray, known: np.ndarray, place: np.ndarray,
+           scaled: np.ndarray, classes: list) -> Iterator[tuple[int, int, int, int, float]]:
+    """(row, item, first word, window, cosine) of windows near an item in the latent space.
 
-    ``length`` leaves repetitions out, so a cosine is never taken too small.
+    Words are projected once, in blocks that windows of all lengths are made of.
+    The latent space holds only a part of each item when there are many. Of a
+    copy it holds the same part, so products are divided by that part of the
+    item's length, or by the projected window's length where that is larger.
+    A window's length leaves repetitions out, so that it is never too large.
     """
-    for at in range(0, len(start), 256):
-        inside = start[at:at + 256, None] + np.arange(WINDOW)
-        known = place[term[np.minimum(inside, len(term) - 1)]]
-        known[inside >= end[at:at + 256, None]] = -1  # the last row of `scaled` is zero
-        cosines = scaled[known].sum(axis=1) @ points.T / length[at:at + 256, None]
-        for k, i in zip(*np.nonzero(cosines >= CLOSE)):
-            yield at + int(k), int(i), min(1.0, float(cosines[k, i]))
+    step = min(window for window, *_ in classes) // 2
+    blocks = -(-np.diff(bounds) // step)
+    row = np.repeat(np.arange(len(blocks)), blocks)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    start, stop = bounds[row] + step * number, bounds[row + 1]
+    chosen = []
+    for window, *_ in classes:
+        end = np.minimum(start + window, stop)
+        full = mass[end] - mass[start]
+        # a cosine is at most the benchmark words' share in the window's length
+        near = (full > 0) & (known[end] - known[start] >= CLOSE**2 * full)
+        near &= (number % (window // 2 // step) == 0) & ((number == 0) | (start + window // 2 < stop))
+        chosen.append((np.flatnonzero(near), np.sqrt(np.maximum(full, 0))))
+    most = max(window for window, *_ in classes) // step
+    for at in range(0, len(row), 1024):
+        here = slice(at, at + 1024 + most)
+        inside = start[here, None] + np.arange(step)
+        words = place[term[np.minimum(inside, len(term) - 1)]]
+        words[inside >= stop[here, None]] = -1  # the last row of `scaled` is zero
+        sums = np.vstack([scaled[words].sum(axis=1), np.zeros((1, scaled.shape[1]), np.float32)])
+        for (window, which, points, held), (near, full) in zip(classes, chosen):
+            k = near[slice(*np.searchsorted(near, [at, at + 1024]))]
+            if not len(k):
+                continue
+            parts = k[:, None] + np.arange(window // step)
+            last = np.minimum(parts, len(row) - 1)
+            projected = sums[np.where((parts == last) & (row[last] == row[k, None]), parts - at, -1)].sum(axis=1)
+            length = np.maximum(np.linalg.norm(projected, axis=1)[:, None], full[k, None] * held)
+            cosines = projected @ points.T / np.maximum(length, 1e-12)
+            for x, i in zip(*np.nonzero(cosines >= CLOSE)):
+                yield int(row[k[x]]), int(which[i]), int(start[k[x]]), window, min(1.0, float(cosines[x, i]))
 
 
 def _search(docs: DataFrame, items: pd.DataFrame, weights: np.ndarray, terms: np.ndarray,
@@ -189,14 +270,20 @@ def _search(docs: DataFrame, items: pd.DataFrame, weights: np.ndarray, terms: np
     points = np.zeros((len(items), basis.shape[1]), np.float32)
     for i, (term, value) in enumerate(vectors(pa.array(items.text, pa.string()), weights)):
         points[i] = value.astype(np.float32) @ basis[place[term]]
+    held = np.linalg.norm(points, axis=1)
+    points /= np.maximum(held, 1e-12)[:, None]
     words = [_hashes(t) for t in items.text]
     answers = [_hashes(answer_of(t)) for t in items.text]
     ids = items.item_id.tolist()
-    shared = docs.sparkSession.sparkContext.broadcast((weights, place, basis, points, words, answers, ids))
+    fitting = np.minimum(np.searchsorted(WINDOWS, [len(x) for x in words]), len(WINDOWS) - 1)
+    classes = [(window, which, points[which], held[which]) for k, window in enumerate(WINDOWS)
+               if len(which := np.flatnonzero((fitting == k) & (held > 0)))]
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (weights, place, basis, classes, Copies(words), words, answers, ids))
     names = ["doc_id", "item_id", "word", "cosine", "share", "answer_share"]
 
     def run(batches):
-        weights, place, basis, points, words, answers, ids = shared.value
+        weights, place, basis, classes, copies, words, answers, ids = shared.value
         weight = weights.astype(np.float64)
         scaled = np.vstack([basis * weights[place >= 0][:, None], np.zeros((1, basis.shape[1]), np.float32)])
         for batch in batches:
@@ -205,27 +292,23 @@ def _search(docs: DataFrame, items: pd.DataFrame, weights: np.ndarray, terms: np
             for first, last in slices(offsets):
                 at = offsets[first:last + 1]
                 hashes, bounds = word_ids(raw[at[0]:at[-1]], at - at[0])
+                copied = set()
+                for r, i, a in copies.find(hashes, bounds):
+                    if (r, i) not in copied:
+                        copied.add((r, i))
+                        rows.append((doc_ids[first + r], ids[i], a - int(bounds[r]), 1.0, 1.0, 1.0))
+                if not classes:
+                    continue
                 term = (hashes % np.uint64(TERMS)).astype(np.int64)
                 mass = np.concatenate([[0], np.cumsum(weight[term] ** 2)])
                 known = np.concatenate([[0], np.cumsum(weight[term] ** 2 * (place[term] >= 0))])
-                sizes = np.diff(bounds)
-                windows = np.where(sizes > 0, np.maximum(1, np.ceil((sizes - WINDOW) / STRIDE).astype(int) + 1), 0)
-                row = np.repeat(np.arange(len(sizes)), windows)
-                start = bounds[row] + STRIDE * (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows))
-                end = np.minimum(start + WINDOW, bounds[row + 1])
-                # a cosine is at most the benchmark words' share in the window's length
-                near = known[end] - known[start] >= CLOSE**2 * (mass[end] - mass[start])
-                near &= mass[end] > mass[start]
                 checked: set[tuple[int, int, int]] = set()
-                row, start, end = row[near], start[near], end[near]
-                length = np.sqrt(mass[end] - mass[start])
-                for k, i, cosine in _close(term, start, end, length, place, scaled, points):
-                    r, a, b = int(row[k]), int(start[k]), int(end[k])
-                    if (r, i, a - STRIDE) in checked:  # the window before took this one in
+                for r, i, a, window, cosine in _close(term, bounds, mass, known, place, scaled, classes):
+                    if (r, i) in copied or (r, i, a - window // 2) in checked:  # the window before took this one in
                         continue
                     checked.add((r, i, a))
                     span = hashes[max(bounds[r], a - len(words[i])):
-                                  min(bounds[r + 1], b + STRIDE + len(words[i]))].tolist()
+                                  min(bounds[r + 1], a + window + window // 2 + len(words[i]))].tolist()
                     share = common_words(words[i], span) / max(1, len(words[i]))
                     if share < SHARE:
                         continue

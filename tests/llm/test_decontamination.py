@@ -22,6 +22,21 @@ def test_reworded_items_are_found_and_other_texts_are_not(spark, monkeypatch):
     assert all(r.share == 1.0 for r in got if r.item_id % 2 == 0)
 
 
+def test_many_items_are_found(spark):
+    pick = random.Random(3)
+    vocabulary = ["".join(pick.choice("abcdefghij") for _ in range(5)) for _ in range(5000)]
+    words = lambda n: [pick.choice(vocabulary) for _ in range(n)]
+    items = [words(40) for _ in range(3000)]
+    docs = []
+    for i in range(0, 3000, 10):
+        copy = [pick.choice(vocabulary) if i % 20 and k % 7 == 3 else w for k, w in enumerate(items[i])]
+        docs.append((i, " ".join(words(pick.randrange(50)) + copy + words(30)), *[None] * 6))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    found = {r.doc_id for r in dec.benchmark_leaks(frame(spark, docs), benchmark).collect() if r.doc_id == r.item_id}
+    assert found >= set(range(0, 3000, 20))  # word for word
+    assert len(found) >= 0.97 * len(docs)  # reworded
+
+
 def test_no_rows(spark):
     some = spark.createDataFrame([(1, "one two three")], "item_id int, text string")
     assert dec.benchmark_leaks(frame(spark, []), some).count() == 0
