@@ -25,7 +25,7 @@ from eodlens.llm.text_bytes import IS_SIGN, Words, slices, utf8
 
 TERMS = 1 << 16          # hashed words
 LATENT = 256             # directions kept
-WINDOWS = (40,)          # words; they move on by half
+WINDOWS = (10, 20, 40)   # words; an item has the first that holds it, or the last; they move on by half
 HEADS = (1, 2, 4, 8, 16, 32)  # words at an item's start that a copy is looked up by
 CLOSE = 0.4              # cosine from which a window is read
 BLOCK_ITEMS = 20_000     # benchmark items that are held in memory at a time

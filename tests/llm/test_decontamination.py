@@ -37,6 +37,19 @@ def test_many_items_are_found(spark):
     assert len(found) >= 0.97 * len(docs)  # reworded
 
 
+def test_short_items_are_found(spark):
+    pick = random.Random(6)
+    words = lambda n: ["".join(pick.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    items = [words(n) for n in (1, 2, 3, 5, 5, 8, 8, 12, 12, 18) for _ in range(10)]
+    docs = []
+    for i, item in enumerate(items):
+        copy = [*item[:2], *words(1), *item[3:]] if len(item) > 4 and i % 2 else item
+        docs.append((i, " ".join(words(70) + copy + words(70)), *[None] * 6))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in dec.benchmark_leaks(frame(spark, docs), benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 def test_no_rows(spark):
     some = spark.createDataFrame([(1, "one two three")], "item_id int, text string")
     assert dec.benchmark_leaks(frame(spark, []), some).count() == 0
