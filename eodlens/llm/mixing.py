@@ -2,9 +2,9 @@
 
 Documents are counted into cells of equal source, language and topic. Raking
 (iterative proportional fitting) scales the cells' tokens until every margin
-has its target share, and each document is then kept with the probability
-that its cell needs. The largest sample with these shares is drawn, so no
-document is wanted more than once.
+has its target share. The sample's size in tokens is set next, and each document
+is kept with the probability that its cell then needs. No document is drawn
+twice: cells with too few tokens for their share are kept whole.
 
 Everything is built from DataFrame functions.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from eodlens.llm.tables import stored
 
 MARGINS = ["source", "lang", "topic"]
+SCARCE = 0.01  # share of the wanted tokens whose cells may fall short
 
 
 def n_tokens(text: Column) -> Column:
@@ -65,15 +66,34 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
     return fitted.drop("moved")
 
 
+def sample_size(raked: DataFrame) -> float:
+    """Tokens of the largest sample that all cells but the scarcest can fill.
+
+    Those hold SCARCE of the wanted tokens at most, so a few documents of a rare
+    kind don't make the sample smaller. Rates are counted in steps of one percent.
+    """
+    rate = F.col("wanted") / F.col("tokens")
+    steps = (raked.groupBy(F.floor(F.log(rate) * 100).alias("step"))
+             .agg(F.max(rate).alias("rate"), F.sum("wanted").alias("wanted")).orderBy(F.desc("step")).collect())
+    allowed = SCARCE * sum(s.wanted for s in steps)
+    for step in steps:
+        allowed -= step.wanted
+        if allowed < 0:
+            return 1 / step.rate
+    return 1.0
+
+
 def mixed_sample(docs: DataFrame, power: float = 0.9, topic: Column | None = None, seed: int = 0,
-                 targets: dict[str, DataFrame] | None = None) -> DataFrame:
+                 targets: dict[str, DataFrame] | None = None, tokens: int | None = None) -> DataFrame:
     """Keep documents so that tokens have target shares by source, language and topic.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; other
     columns are ignored. ``topic`` is an expression over the documents'
     columns, by default :func:`form_of` the text. ``targets`` gives a frame
     (margin, target) for any of `source`, `lang` and `topic`; a missing one
-    is the corpus's own share raised to ``power``. Returns the kept documents:
+    is the corpus's own share raised to ``power``. ``tokens`` is the size of the
+    sample, by default :func:`sample_size`; cells that have less than their share
+    of it are kept whole. Returns the kept documents:
     ``doc_id, source, lang, topic, n_tokens, probability``. Null languages and
     sources are kinds of their own, written as empty text. Documents without
     tokens weigh nothing and stay. Whether a document is kept depends on a
@@ -87,9 +107,8 @@ def mixed_sample(docs: DataFrame, power: float = 0.9, topic: Column | None = Non
     cells = stored(counted.where("n_tokens > 0").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
     own = {m: tempered(cells, m, power) for m in MARGINS}
     raked = rake(cells, own | (targets or {}))
-    rate = F.col("wanted") / F.col("tokens")
-    most = raked.agg(F.max(rate)).first()[0] or 1.0
-    rates = raked.select(*MARGINS, (rate / most).alias("probability"))
+    size = float(tokens) if tokens is not None else sample_size(raked)
+    rates = raked.select(*MARGINS, F.least(F.lit(1.0), F.col("wanted") / F.col("tokens") * size).alias("probability"))
     drawn = (F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53)))
     return (counted.join(rates, MARGINS, "left")
             .withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.coalesce("probability", F.lit(0.0))))

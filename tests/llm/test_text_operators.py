@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from eodlens.llm.mixing import mixed_sample, rake
 from eodlens.llm.repeated_chunks import repeated_chunks, without_repeated_chunks
 from eodlens.llm.tool_calls import format_tool_chats
@@ -73,6 +75,16 @@ def test_sample_is_part_of_the_documents(spark):
     assert mixed_sample(frame(spark, [])).count() == 0
 
 
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    rows = [(i, f"{i} " + "word " * 999, "en", f"s{i % 2}", *[None] * 4) for i in range(600)]
+    rare = (1000, "word " * 20, "en", "rare", *[None] * 4)
+    tokens = lambda **more: {r.doc_id: r.n_tokens for r in mixed_sample(
+        frame(spark, [*rows, rare]), topic=F.lit("any"), **more).collect()}
+    kept = tokens()
+    assert kept[1000] == 20 and sum(kept.values()) > 0.9 * 600_000
+    assert 0.4 * 600_000 < sum(tokens(tokens=300_000).values()) < 0.6 * 600_000
+
+
 def test_repeated_passage_is_cut_from_later_documents(spark):
     pick = random.Random(9)
     line = lambda: " ".join("".join(pick.choice("abcdefg") for _ in range(4)) for _ in range(6))
