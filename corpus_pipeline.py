@@ -48,7 +48,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return _without(docs, near_duplicate_groups(_named(docs)).where("NOT kept")).dropDuplicates(["doc_id", "text"])
+    return _without(docs, near_duplicate_groups(_named(docs), words=5, percent=80).where("NOT kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
