@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eodlens.llm.decontamination import benchmark_leaks
 from eodlens.llm.licenses import scan_licenses
@@ -12,6 +12,7 @@ from eodlens.llm.mixing import mixed_sample
 from eodlens.llm.near_duplicates import near_duplicate_groups
 from eodlens.llm.quality_outliers import quality_verdicts
 from eodlens.llm.repeated_chunks import repeated_chunks
+from eodlens.llm.repeated_passages import without_repeated_passages
 from eodlens.llm.tables import new_folder
 from eodlens.llm.token_files import token_index, write_token_files
 from eodlens.llm.toxicity import score_toxicity
@@ -77,3 +78,9 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The documents of a sample with evened-out sources, languages and kinds of text."""
     return mixed_sample(table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand elsewhere too, and a digest of the rest."""
+    return without_repeated_passages(table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

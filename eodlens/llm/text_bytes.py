@@ -109,3 +109,21 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray
     keep = (at + k <= end) | (at == np.repeat(bounds[:-1], counts))
     sizes = np.where(counts >= k, counts - k + 1, np.minimum(counts, 1))
     return mix(total[keep]), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each row's words that ``keep`` marks, joined by single blanks."""
+    if not len(words.raw):
+        return pa.array([""] * (len(words.offsets) - 1), pa.large_string())
+    kept = np.flatnonzero(keep)
+    row = np.searchsorted(words.bounds, kept, "right")
+    ends = words.ends[kept].copy()
+    ends[:-1] += row[1:] == row[:-1]  # takes in the white space before the row's next word
+    change = np.zeros(len(words.raw) + 1, np.int8)
+    change[words.starts[kept]] += 1
+    change[ends] -= 1
+    chosen = np.cumsum(change[:-1], dtype=np.int8).view(bool)
+    raw = np.where(words.inside, words.raw, np.uint8(0x20))[chosen]
+    sizes = np.concatenate([[0], np.cumsum(ends - words.starts[kept])])
+    offsets = sizes[np.searchsorted(kept, words.bounds)]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw))
