@@ -26,7 +26,8 @@ from eodlens.llm.text_bytes import PLACE, Words, joined, mix, slices, utf8
 PERIOD = 21
 COVER = np.isin(np.arange(PERIOD), (0, 1, 6, 8, 18))
 
-ROWS = "known boolean, hash bigint, key bigint, first int, last int"
+#: Rows travel in this order, in which those of a text differ least and compress best.
+ROWS = "more int, key bigint, first int, hash bigint"
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -57,8 +58,9 @@ def folded(words: Words, chosen: np.ndarray, width: int, keys: np.ndarray) -> pa
     """Rows that tell where windows of ``width`` words stand, for the ``chosen`` first words.
 
     A window without equal in these texts is a row with its hash and place. Of
-    equal windows, one row has their hash and no place; their places are
-    known to be repeated and are given as ranges.
+    equal windows, one row has their hash and no place; their places are known
+    to be repeated and are given as ranges: a first place and how many ``more``
+    follow it.
     """
     counts = np.diff(words.bounds)
     at = np.flatnonzero(chosen[:max(len(chosen) - width + 1, 0)])
@@ -71,23 +73,23 @@ def folded(words: Words, chosen: np.ndarray, width: int, keys: np.ndarray) -> pa
     later[1:] = hashes[order[1:]] == hashes[order[:-1]]
     again = later.copy()
     again[:-1] |= later[1:]
-    single, repeated = order[~again], order[again & ~later]
+    single, repeated = np.sort(order[~again]), order[again & ~later]
     known = np.zeros(len(chosen) + len(counts), bool)  # a gap after each text keeps ranges apart
     known[at[order[again]] + text[order[again]]] = True
     first, last = ranges(known)
     of = np.searchsorted(words.bounds[1:] + np.arange(len(counts)), first, "right")
     begin = words.bounds[of] + of
-    place = at[single] - words.bounds[text[single]]
-    none = np.zeros(len(repeated), np.int64)
-    column = lambda parts, kind, mask=None: pa.array(np.concatenate(parts), kind, mask=mask)
-    blank = np.repeat([False, True, False], [len(single), len(repeated), len(first)])
+    sizes = [len(single), len(repeated), len(first)]
+    column = lambda kind, single, repeated, ranges: pa.array(
+        np.concatenate([np.broadcast_to(0 if part is None else part, n) for part, n in zip(
+            (single, repeated, ranges), sizes)]), kind,
+        mask=np.repeat([part is None for part in (single, repeated, ranges)], sizes))
     return pa.RecordBatch.from_arrays([
-        column([np.zeros(len(single) + len(repeated), bool), np.ones(len(first), bool)], pa.bool_()),
-        column([hashes[single].view(np.int64), hashes[repeated].view(np.int64), keys[of]], pa.int64()),
-        column([keys[text[single]], none, keys[of]], pa.int64(), blank),
-        column([place, none, first - begin], pa.int32(), blank),
-        column([place, none, last - begin], pa.int32(), blank),
-    ], names=["known", "hash", "key", "first", "last"])
+        column(pa.int32(), None, None, last - first),
+        column(pa.int64(), keys[text[single]], None, keys[of]),
+        column(pa.int32(), at[single] - words.bounds[text[single]], None, first - begin),
+        column(pa.int64(), hashes[single].view(np.int64), hashes[repeated].view(np.int64), keys[of]),
+    ], names=["more", "key", "first", "hash"])
 
 
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -97,20 +99,20 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]
             raw[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
 
 
-def spans_of(part: pa.RecordBatch, words: Words, before: int = 0, after: int = 0) -> np.ndarray:
-    """Marks on the words within the texts' ``spans``, widened on both sides."""
-    spans = part.column("spans")
-    sizes = np.diff(spans.offsets.to_numpy()) * spans.is_valid().to_numpy(zero_copy_only=False)
-    text = np.repeat(np.arange(len(spans)), sizes)
-    first, last = (spans.flatten().field(i).to_numpy() + words.bounds[text] for i in (0, 1))
-    return covered(len(words.starts), np.maximum(first - before, words.bounds[text]), last + after)
+def marked_words(part: pa.RecordBatch, words: Words, before: int = 0, after: int = 0) -> np.ndarray:
+    """Marks on the words within the texts' ranges, widened on both sides."""
+    first, more = part.column("first"), part.column("more")
+    sizes = np.diff(first.offsets.to_numpy()) * first.is_valid().to_numpy(zero_copy_only=False)
+    begin = words.bounds[np.repeat(np.arange(len(first)), sizes)]
+    at = first.flatten().to_numpy() + begin
+    return covered(len(words.starts), np.maximum(at - before, begin), at + more.flatten().to_numpy() + after)
 
 
-def repeated_spans(windows: DataFrame) -> DataFrame:
-    """``key, spans``: where each text's repeated windows start, from rows of ``folded``."""
-    together = Window.partitionBy("known", "hash")
-    return (windows.withColumn("n", F.count("*").over(together)).where("key IS NOT NULL AND (known OR n > 1)")
-            .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+def repeated_windows(windows: DataFrame) -> DataFrame:
+    """``key, first, more``: where each text's repeated windows start, from rows of ``folded``."""
+    return (windows.withColumn("n", F.count("*").over(Window.partitionBy("hash")))
+            .where("key IS NOT NULL AND (more IS NOT NULL OR n > 1)").groupBy("key")
+            .agg(F.collect_list("first").alias("first"), F.collect_list(F.coalesce("more", F.lit(0))).alias("more")))
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
@@ -140,19 +142,20 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame
         return df.mapInArrow(run, schema)
 
     def anchors(part, words):
-        place = np.arange(len(words.starts)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
-        return folded(words, COVER[place % PERIOD], anchor, part.column("key").to_numpy())
+        counts = np.diff(words.bounds)
+        place = np.arange(len(words.starts)) - np.repeat(words.bounds[:-1], counts)
+        return folded(words, COVER[place % PERIOD] & np.repeat(counts >= min_words, counts), anchor, part.column("key").to_numpy())
 
     def windows(part, words):
-        return folded(words, spans_of(part, words, before=PERIOD - 1), min_words, part.column("key").to_numpy())
+        return folded(words, marked_words(part, words, before=PERIOD - 1), min_words, part.column("key").to_numpy())
 
     def remaining(part, words):
-        gone = spans_of(part, words, after=min_words - 1)
+        gone = marked_words(part, words, after=min_words - 1)
         total = np.append(0, np.cumsum(gone))
         return pa.RecordBatch.from_arrays([
             part.column("doc_id"), pa.array(np.diff(words.bounds)), pa.array(np.diff(total[words.bounds])),
             joined(words, ~gone).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    near = texts.join(repeated_spans(mapped(texts, anchors, ROWS)), "key")
-    found = texts.join(repeated_spans(mapped(near, windows, ROWS)), "key", "left")
+    near = texts.join(repeated_windows(mapped(texts, anchors, ROWS)), "key")
+    found = texts.join(repeated_windows(mapped(near, windows, ROWS)), "key", "left")
     return mapped(found, remaining, "doc_id bigint, n_words bigint, n_removed bigint, text string")
