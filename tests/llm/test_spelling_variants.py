@@ -38,8 +38,8 @@ def test_variants_equal_a_comparison_of_all_words(spark, monkeypatch, group_word
     monkeypatch.setattr(spelling, "GROUP_WORDS", group_words)
     pick = random.Random(group_words)
     vocabulary = ["".join(pick.choice("aabcé") for _ in range(pick.randint(4, 8))) for _ in range(150)]
-    # made-up misspellings, each rarer than the word before it
-    vocabulary += ["colour", "color", "colorr", "coloorr", "Ünder", "under", "aaaaa", "aaaaaa", "aaaaaaa"]
+    # made-up words and misspellings
+    vocabulary += ["Ünder", "under", "aaaaa", "aaaaaa", "aaaaaaa"]
     texts = [f"{word}, " * pick.choice([2, 3, 4, 9, 30]) for word in vocabulary]
     texts += ["colour " * 100, "color " * 50, "colorr " * 25, "coloorr " * 12, "x" * 3000 + "-" + "x" * 3001] * 3
     rows = corpus(12) + [(1000 + i, text, *[None] * 6) for i, text in enumerate(texts)]
