@@ -16,13 +16,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eodlens.plans import envelope_ingest as env_ingest
-from eodlens.plans import file_ingest, fx, market, overview, page_ingest, positions, quality, screens
+from eodlens.plans import backtest, file_ingest, fx, listings, market, overview, page_ingest, panel, positions
+from eodlens.plans import quality, revisions, screens
 from eodlens.plans import flows as flow_reports_mod
 from eodlens.plans import quotes as quotes_mod
 from eodlens.plans import flow_table, models, refresh
 from eodlens.session import checkpoint_dir, scratch_path
 from eodlens.sources import sinks
 from eodlens.sources.envelopes import envelope_long_rows
+from eodlens.sources.files import valuation_files
 from eodlens.sources.landed import landed_stream_path, read_landed
 from eodlens.streaming import flows as stream_flows
 from eodlens.streaming import quotes as stream_quotes
@@ -275,6 +277,14 @@ def ingest_fundamentals_files(spark: SparkSession, root: str, out: str | None =
     return _written(spark, result.table, "fundamentals", out, quarantine=result.quarantine)
 
 
+def csv_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed fundamentals history from a storage folder of valuation CSV files,
+    named ``<published_on>_<file_id>.csv``. Files that give no rows are listed by
+    name, with the reason, in ``fundamentals_quarantine`` beside the table."""
+    result = file_ingest.ingest_valuation_folder(valuation_files(spark, folder))
+    return _written(spark, result.table, "fundamentals", out, quarantine=result.quarantine)
+
+
 def ingest_quote_ticks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed quotes: one row per distinct security update, repeats collapsed."""
     result = file_ingest.ingest_quote_ticks(_ticks(spark, root))
@@ -649,3 +659,31 @@ def sector_net_flows(spark: SparkSession, root: str) -> DataFrame:
 def investor_flow_contribution(spark: SparkSession, root: str) -> DataFrame:
     """How concentrated foreign net buying was on each trading day."""
     return flow_reports_mod.investor_flow_contribution(_flows(spark, root))
+
+
+def flow_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Audit trail of net figures that changed when a day's segment was fetched again."""
+    return revisions.flow_revisions(read_landed(spark, root, "flow_reports"))
+
+
+def listing_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of trading days with flows missing for listed securities, or present for others."""
+    return listings.listing_coverage_gaps(_flows_reused(spark, root), read_landed(spark, root, "security_master"),
+                                          _daily(spark, root))
+
+
+def common_buys_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How each day's common buys did over the following 1, 5 and 20 trading days."""
+    return backtest.common_buys_backtest(common_buys(spark, root), quote_daily_summary(spark, root), _daily(spark, root))
+
+
+def security_day_panel(spark: SparkSession, root: str, name: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Flows, sector, price and known valuation per trading day and security, as
+    a catalog table in buckets by security: later joins and groupings by
+    security need no shuffle. ``name`` is new by default, as is its folder;
+    ``buckets`` defaults to the session's shuffle partitions."""
+    name = name or f"security_day_panel_{uuid.uuid4().hex}"
+    rows = panel.security_day_panel(_flows(spark, root), quote_daily_summary(spark, root), _funds(spark, root),
+                                    read_landed(spark, root, "security_master"))
+    return sinks.write_bucketed(rows, name, _fresh_folder(spark, name), "security_code",
+                                buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -22,6 +22,8 @@ FUNDAMENTAL_HEADERS = {
 }
 FUNDAMENTALS_COLUMNS = ["file_id", "published_on", "security_code", "security_name",
                         "eps", "eps_growth", "roe", "pe", "pb"]
+
+
 def _csv_cells(line, width: int) -> F.Column:
     """A CSV line as an array of ``width`` cell texts (quotes and inner
     commas handled by Spark's CSV reader, not by splitting on commas)."""
@@ -85,6 +87,21 @@ def ingest_fundamentals_files(files: DataFrame) -> Ingested:
     return Ingested(table.select(*FUNDAMENTALS_COLUMNS), quarantine)
 
 
+def ingest_valuation_folder(files: DataFrame) -> Ingested:
+    """Valuation CSV files from storage -> ``fundamentals`` history and quarantine.
+
+    ``files`` are those of :func:`eodlens.sources.files.valuation_files`; the
+    rules are those of :func:`ingest_fundamentals_files`. The quarantine names
+    each file that gave no rows: its name has no id and date, or it lacks a
+    header.
+    """
+    named = files.where("file_id IS NOT NULL")
+    result = ingest_fundamentals_files(named)
+    lacking = result.quarantine.join(named.select("file_name", "file_id", "published_on"), ["file_id", "published_on"])
+    unnamed = files.where("file_id IS NULL").select("file_name", F.lit("bad_file_name").alias("reason"))
+    return Ingested(result.table, lacking.select("file_name", "reason").unionByName(unnamed))
+
+
 def fundamentals(files: DataFrame) -> DataFrame:
     return ingest_fundamentals_files(files).table
 

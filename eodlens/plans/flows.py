@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eodlens.functions.dates import compact_date
+from eodlens.functions.text import strip_ws
 from eodlens.operators.calendar import with_day_numbers
 from eodlens.operators.cleaning import nonzero_filter
 from eodlens.operators.joins import join_flows as _join_flows, latest_within
@@ -271,8 +272,7 @@ def sector_net_flows(flows: DataFrame, master: DataFrame) -> DataFrame:
     Securities without a master row or a sector count under NO_SECTOR, so a
     day's sectors add up to all its securities.
     """
-    sectors = master.select("security_code", F.regexp_replace(
-        "sector", r"^[\s\u3000]+|[\s\u3000]+$", "").alias("sector"))
+    sectors = master.select("security_code", strip_ws("sector").alias("sector"))
     joined = flows.join(sectors, "security_code", "left")
     sector = F.coalesce(F.when(F.col("sector") != "", F.col("sector")), F.lit(NO_SECTOR))
     return joined.groupBy("trade_date", sector.alias("sector")).agg(

@@ -1,29 +1,27 @@
-"""CSV files on storage, read with declared column names.
+"""Valuation CSV files that lie in a storage folder, one row per file.
 
-The valuation feed also lands as CSV text inside a table
-(:mod:`eodlens.plans.file_ingest`); this reader covers the same files when
-they sit on storage as files.
+Each file keeps its own header and so its own column order, which is why files
+are read whole and not through one header for the folder. A file holds one
+publication, a few thousand lines at most; many files are read in parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eodlens.functions.numbers import decimal_or_null
+# <publication date>_<file id>.csv
+FILE_NAME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{1,18})\.csv$"
 
 
-def csv_scan(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read CSV files with a header row, every cell as text, then pick and
-    type columns by header name: ``{header: "our_name:type"}`` where type is
-    ``string`` or ``double`` (non-numbers become NULL). A leading byte-order
-    mark is dropped from the first header; files are split and read in
-    parallel by Spark's CSV reader, quotes and embedded commas included."""
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", False).option("encoding", "UTF-8").csv(path))
-    raw = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
-    out = []
-    for header, spec in columns.items():
-        name, _, kind = spec.partition(":")
-        col = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
-        out.append((decimal_or_null(col) if kind == "double" else col).alias(name))
-    return raw.select(*out)
+def valuation_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, file_id, published_on, body`` of every file in ``folder``.
+
+    Id and publication date come from the file's name; both are NULL when it
+    isn't made of them.
+    """
+    name = F.col("_metadata.file_name")
+    published_on = F.try_to_date(F.regexp_extract(name, FILE_NAME, 1), "yyyy-MM-dd")
+    file_id = F.regexp_extract(name, FILE_NAME, 2).try_cast("bigint")
+    return spark.read.text(folder, wholetext=True).select(
+        name.alias("file_name"), F.when(published_on.isNotNull(), file_id).alias("file_id"),
+        F.when(file_id.isNotNull(), published_on).alias("published_on"), F.col("value").alias("body"))

@@ -35,6 +35,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Save a catalog table whose rows are dealt and sorted by ``key``; return it.
+
+    Joins and groupings by ``key`` then read it as it lies, without a shuffle,
+    and so do joins with other tables dealt into as many buckets.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+       .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 def json_records(df: DataFrame, by: str, order: str, fields: Sequence[str],
                  out: str = "records") -> DataFrame:
     """One row per ``by`` value holding a JSON array of objects, one per

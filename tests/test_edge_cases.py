@@ -321,15 +321,6 @@ def test_quote_ticks_collapse_to_first_observation(spark):
 
 # ------------------------------------------------------- generic operators
 
-def test_csv_scan_reads_files_by_header(spark, tmp_path):
-    path = tmp_path / "valuation.csv"
-    path.write_text("\ufeffname,code,EPS\r\n\"Alpha, pref\",000001,1.5\r\nBeta,000002,N/A\r\n", encoding="utf-8")
-    from eodlens.sources.files import csv_scan
-    got = csv_scan(spark, str(path), {"code": "security_code:string", "name": "security_name:string",
-                                      "EPS": "eps:double", "ROE": "roe:double"}).orderBy("security_code").collect()
-    assert [tuple(r) for r in got] == [("000001", "Alpha, pref", 1.5, None), ("000002", "Beta", None, None)]
-
-
 def test_strict_cast_fails_on_bad_text(spark):
     from eodlens.functions.numbers import strict_cast
     ok = spark.createDataFrame([("1.5",), (None,)], "c STRING").select(strict_cast("c", "double")).collect()
