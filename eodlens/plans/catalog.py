@@ -466,9 +466,8 @@ def quote_vwap(spark: SparkSession, root: str) -> DataFrame:
 def quote_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each security's most recent quote update, upserted into a table keyed by security."""
     table = _fresh_folder(spark, "quote-latest-state")
-    stream_quotes.upsert_latest_state(spark, quotes_mod.quote_latest_state(_quotes(spark, root)), table,
-                                      checkpoint_dir(spark))
-    return spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(table).select(*file_ingest.QUOTE_COLUMNS)
+    stream_quotes.upsert_latest_state(spark, _quotes(spark, root), table, 0, checkpoint_dir(spark))
+    return stream_quotes.read_latest_state(spark, table)
 
 
 def watchlist_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -648,7 +647,7 @@ def quote_stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
         spark, landed_stream_path(spark, root, "quote_ticks"), f"{work}/quotes", f"{work}/late_ticks",
         f"{work}/checkpoint",
         checkpoint_dir(spark), latest_table=f"{work}/latest")
-    return spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(f"{work}/latest")
+    return stream_quotes.read_latest_state(spark, f"{work}/latest")
 
 
 def sector_net_flows(spark: SparkSession, root: str) -> DataFrame:

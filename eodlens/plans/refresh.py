@@ -192,9 +192,7 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
     counts.append(("minute_bars", _table(warehouse, "minute_bars"),
                    stream_quotes.read_bars(spark, _table(warehouse, "minute_bars")).count()))
     counts.append(("quote_latest_state", _table(warehouse, "quote_latest_state"),
-                   spark.read.schema(stream_quotes.LATEST_SCHEMA)
-                   .parquet(_table(warehouse, "quote_latest_state")).count()
-                   if _has_files(spark, _table(warehouse, "quote_latest_state")) else 0))
+                   stream_quotes.read_latest_state(spark, _table(warehouse, "quote_latest_state")).count()))
     return spark.createDataFrame([(n, p, int(c)) for n, p, c in counts],
                                  "table STRING, path STRING, rows BIGINT")
 

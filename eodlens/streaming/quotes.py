@@ -228,7 +228,7 @@ def run_quote_stream(spark: SparkSession, landing_dir: str, quotes_table: str, l
             emit_complete_bars(spark, quotes_table, bars_table, epoch_id)
         if latest_table:
             new = _read(spark, quotes_table, STORED_QUOTE_SCHEMA).where(F.col("batch_id") == epoch_id)
-            upsert_latest_state(spark, new, latest_table, staging_root)
+            upsert_latest_state(spark, new, latest_table, epoch_id, staging_root)
 
     query = (quote_tick_stream(spark, landing_dir, file_glob, files_per_batch)
              .writeStream.foreachBatch(process)
@@ -248,25 +248,35 @@ def read_bars(spark: SparkSession, bars_table: str) -> DataFrame:
 
 LATEST_SCHEMA = ("market STRING, security_code STRING, security_name STRING, last_price DOUBLE, "
                  "trade_volume BIGINT, total_volume BIGINT, open_price DOUBLE, high_price DOUBLE, "
-                 "low_price DOUBLE, prev_close DOUBLE, quote_time TIMESTAMP_NTZ")
+                 "low_price DOUBLE, prev_close DOUBLE, quote_time TIMESTAMP_NTZ, batch_id BIGINT")
 
 
-def upsert_latest_state(spark: SparkSession, updates: DataFrame, table: str, staging_root: str) -> None:
-    """Upsert quote updates into a current-state table keyed by security.
+def read_latest_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Each security's most recent update, from the newest version of the state
+    table (with ``before``, from the newest one of an earlier batch)."""
+    state = _read(spark, table, LATEST_SCHEMA)
+    if before is not None:
+        state = state.where(F.col("batch_id") < before)
+    newest = state.agg(F.max("batch_id")).first()[0]
+    return state.where(F.col("batch_id") == newest).select(*QUOTE_COLUMNS)
 
-    The state has one row per security, so the merge reads the state and
-    the new updates, keeps the update with the greatest quote_time per
-    security (``max_by``, combined map-side) and replaces the state. An
-    older update arriving late never wins, so the result does not depend on
-    arrival order, and applying the same updates twice changes nothing.
+
+def upsert_latest_state(spark: SparkSession, updates: DataFrame, table: str, batch_id: int, staging_root: str) -> None:
+    """Upsert a batch of quote updates into a current-state table keyed by security.
+
+    The state has one row per security, and each batch writes a version of its
+    own: the newest earlier version merged with the batch's updates, keeping the
+    greatest quote_time per security (``max_by``, combined map-side). Earlier
+    versions are never touched, so a stop while writing loses nothing: readers
+    go on with the version before, and the repeated batch starts from it again.
+    An older update that arrives late never wins.
     """
     from eodlens.plans.quotes import quote_latest_state
 
-    current = _read(spark, table, LATEST_SCHEMA)
+    current = read_latest_state(spark, table, before=batch_id)
     merged = quote_latest_state(current.unionByName(updates.select(*QUOTE_COLUMNS)))
     stage = f"{staging_root}/latest-state-{uuid.uuid4().hex}"
     try:
-        merged.write.parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").parquet(table)
+        _write_via(spark, merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), stage, table, ["batch_id"])
     finally:
         _delete_own(spark, stage)

@@ -98,10 +98,37 @@ def test_latest_state_upsert_ignores_arrival_order(spark):
     newer = quotes.where(F.col("quote_time") >= F.lit("2024-12-25").cast("timestamp_ntz"))
     older = quotes.where(F.col("quote_time") < F.lit("2024-12-25").cast("timestamp_ntz"))
     # Newer updates first, then older ones arriving late, then a replay.
-    for part in (newer, older, older):
-        stream_quotes.upsert_latest_state(spark, part, table, staging)
-    got = spark.read.schema(stream_quotes.LATEST_SCHEMA).parquet(table)
-    assert rows(got) == expected
+    for batch_id, part in enumerate((newer, older, older)):
+        stream_quotes.upsert_latest_state(spark, part, table, batch_id, staging)
+    assert rows(stream_quotes.read_latest_state(spark, table)) == expected
+
+
+def test_a_stop_while_writing_the_state_loses_no_security(spark, monkeypatch):
+    staging = spark.conf.get("spark.checkpoint.dir")
+    table = tempfile.mkdtemp(prefix="latest-", dir=staging)
+    update = lambda code, second: spark.createDataFrame(  # made-up quotes
+        [("tse", code, code, 1.0, 1, 1, 1.0, 1.0, 1.0, 1.0, f"2024-05-02 09:00:{second}")],
+        stream_quotes.LATEST_SCHEMA.replace("TIMESTAMP_NTZ, batch_id BIGINT", "STRING")).withColumn(
+            "quote_time", F.col("quote_time").cast("timestamp_ntz"))
+    state = lambda: {(r.security_code, r.quote_time.second) for r in stream_quotes.read_latest_state(spark, table).collect()}
+    stream_quotes.upsert_latest_state(spark, update("A", 10).union(update("B", 10)), table, 0, staging)
+
+    written = stream_quotes.write_partitioned
+
+    def stopped(df, path, by):
+        written(df.limit(1), os.path.join(path, ".spark-staging-stopped"), by)
+        raise InterruptedError("stopped while writing")
+
+    monkeypatch.setattr(stream_quotes, "write_partitioned", stopped)
+    try:
+        stream_quotes.upsert_latest_state(spark, update("A", 20), table, 1, staging)
+    except InterruptedError:
+        pass
+    assert state() == {("A", 10), ("B", 10)}
+    monkeypatch.undo()
+    for _ in range(2):  # the repeated batch, and once more
+        stream_quotes.upsert_latest_state(spark, update("A", 20), table, 1, staging)
+        assert state() == {("A", 20), ("B", 10)}
 
 
 def test_stream_latest_state_equals_batch_over_on_time_rows(spark):
