@@ -36,8 +36,17 @@ DEFAULT_PAGE_SIZE = 10
 DEFAULT_STEP_BACK_ATTEMPTS = 5
 
 
+def _flow_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """The landed flow fetches. Those of a small archive, which one task would
+    read and parse alone, are dealt to all cores."""
+    fetches = read_landed(spark, root, "flow_reports")
+    if fetches.rdd.getNumPartitions() > 1:
+        return fetches
+    return fetches.repartition(spark.sparkContext.defaultParallelism, "report_id")
+
+
 def _flows(spark: SparkSession, root: str) -> DataFrame:
-    return env_ingest.security_flows(read_landed(spark, root, "flow_reports"))
+    return env_ingest.security_flows(_flow_fetches(spark, root))
 
 
 def _flows_reused(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +98,7 @@ def _written(spark: SparkSession, table: DataFrame, name: str, out: str | None,
 
 def ingest_flow_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed security_flows: foreign and trust net shares per security and trading day."""
-    result = env_ingest.ingest_flow_reports(read_landed(spark, root, "flow_reports"))
+    result = env_ingest.ingest_flow_reports(_flow_fetches(spark, root))
     return _written(spark, result.table, "security_flows", out, "trade_date", result.quarantine)
 
 
@@ -256,8 +265,11 @@ def _latest_landed_day(spark: SparkSession, root: str, table: str, column: str,
 
 def ingest_futures_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed futures_positions: net open interest per day, product and investor class."""
-    result = page_ingest.ingest_futures_pages(read_landed(spark, root, "futures_pages"))
-    return _written(spark, result.table, "futures_positions", out, "trade_date", result.quarantine)
+    checkpoint_dir(spark)
+    # Table and quarantine are written from the same grids, so pages are parsed once.
+    grids = page_ingest.parsed_futures_pages(read_landed(spark, root, "futures_pages")).checkpoint(eager=True)
+    result = page_ingest.futures_grid_positions(grids)
+    return _written(spark, result.table, "futures_positions", out, quarantine=result.quarantine)
 
 
 def ingest_rate_history_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

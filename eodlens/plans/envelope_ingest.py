@@ -5,11 +5,11 @@ ties to the larger id), parses its envelope on the executors, resolves
 columns by name within each document, and returns the typed table together
 with a quarantine of rejected envelopes (id and reason).
 
-Shape of the jobs: the choice of fetch is a window that keeps rank 1
-(pre-trimmed per map task by WindowGroupLimit), and repeated output keys are
-settled by a second window. Flow envelopes, the large feed, are parsed where
-they are read, so only typed rows are shuffled; the small investor and
-turnover feeds choose the fetch first.
+Shape of the jobs: the fetch that counts is chosen before documents are
+parsed, and repeated output keys are settled by a window that keeps rank 1
+(pre-trimmed per map task by WindowGroupLimit). Of the flow envelopes, the
+large feed, only ids are shuffled for the choice; documents are parsed where
+they are read, so only typed rows travel.
 """
 
 from __future__ import annotations
@@ -102,15 +102,16 @@ def flow_rows(parsed: DataFrame) -> DataFrame:
     A fetch that is empty or rejected gives one row without ``row_pos``, so
     that it can still supersede an earlier fetch.
     """
+    # Fields are found once per document, so its rows don't carry the envelope along.
+    places = [field_index("env", field).alias(f"{name}_at") for name, field in FLOW_FIELDS.items()]
     data = F.when(F.col("status") == "ok", F.col("env.data"))
-    rows = parsed.select("report_id", "request_date", "segment", "fetched_at", "env",
+    rows = parsed.select("report_id", "request_date", "segment", "fetched_at", *places,
                          F.posexplode_outer(data).alias("row_pos", "row"))
+    cell = lambda name: F.get("row", F.col(f"{name}_at"))
     return rows.select(
         compact_date("request_date").alias("trade_date"), "request_date",
-        _cell("env", FLOW_FIELDS["security_code"]).alias("security_code"),
-        strip_ws(_cell("env", FLOW_FIELDS["security_name"])).alias("security_name"),
-        lenient_long(_cell("env", FLOW_FIELDS["foreign_net"])).alias("foreign_net"),
-        lenient_long(_cell("env", FLOW_FIELDS["trust_net"])).alias("trust_net"),
+        cell("security_code").alias("security_code"), strip_ws(cell("security_name")).alias("security_name"),
+        lenient_long(cell("foreign_net")).alias("foreign_net"), lenient_long(cell("trust_net")).alias("trust_net"),
         "segment", "report_id", "fetched_at", "row_pos")
 
 
@@ -125,6 +126,17 @@ def flow_verdicts(parsed: DataFrame) -> DataFrame:
                                  missing_field("env", FLOW_FIELDS.values()))).alias("reason"))
 
 
+def superseded_fetches(flow_reports: DataFrame) -> DataFrame:
+    """Ids of the fetches that a later one of the same day and segment replaces.
+
+    Found from the small columns alone. They are few, so leaving them out is
+    a broadcast join where documents are read, before any is parsed.
+    """
+    newest = Window.partitionBy("request_date", "segment").orderBy(F.col("fetched_at").desc(), F.col("report_id").desc())
+    return (flow_reports.select("report_id", F.row_number().over(newest).alias("place"))
+            .where("place > 1").select("report_id"))
+
+
 def ingest_flow_reports(flow_reports: DataFrame) -> Ingested:
     """Landed flow envelopes -> ``security_flows`` and its quarantine.
 
@@ -132,16 +144,10 @@ def ingest_flow_reports(flow_reports: DataFrame) -> Ingested:
     found by name; net cells are read leniently (NULL when not an integer);
     a code repeated within a day keeps the later fetch, then the later row.
     """
-    parsed = parse_flow_fetches(flow_reports)
-    newest = [F.col("fetched_at").desc(), F.col("report_id").desc()]
-    # All rows of a slice's newest fetch rank first; a slice is one segment of
-    # one day, so a day's rows spread over as many tasks as it has segments.
-    rank = F.rank().over(Window.partitionBy("request_date", "segment").orderBy(*newest))
-    current = (flow_rows(parsed).withColumn("_fetch_rank", rank)
-               .where((F.col("_fetch_rank") == 1) & F.col("row_pos").isNotNull()))
-    settled = keep_latest(current, ["trade_date", "security_code"], [*newest, F.col("row_pos").desc()])
-    verdicts = keep_latest(flow_verdicts(parsed), ["request_date", "segment"], newest)
-    quarantine = verdicts.where(F.col("reason").isNotNull()).drop("fetched_at")
+    parsed = parse_flow_fetches(flow_reports.join(superseded_fetches(flow_reports), "report_id", "left_anti"))
+    settled = keep_latest(flow_rows(parsed).where("row_pos IS NOT NULL"), ["trade_date", "security_code"],
+                          [F.col("fetched_at").desc(), F.col("report_id").desc(), F.col("row_pos").desc()])
+    quarantine = flow_verdicts(parsed).where("reason IS NOT NULL").drop("fetched_at")
     return Ingested(settled.select(*SECURITY_FLOWS_COLUMNS), quarantine)
 
 

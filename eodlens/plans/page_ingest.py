@@ -64,24 +64,35 @@ def futures_grids(futures_pages: DataFrame, index: int = FUTURES_TABLE_INDEX,
     return html_table_grid(futures_pages, "html", ["page_id", "page_date"], index, keep_missing)
 
 
-def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
-    """Landed futures pages -> ``futures_positions`` and quarantine.
-
-    Per page_date the latest fetch counts. Its third table's grid loses
-    all-empty rows, then all-empty columns (decided per page, in the same
-    pass that parses the page), and must be 15 wide. After five heading
-    rows and the total, subtotal and repeated heading rows, each
-    product's rows are labelled dealer, trust, foreign by
-    their order on the page; a product without exactly three rows is
-    quarantined and left out.
+def parsed_futures_pages(futures_pages: DataFrame) -> DataFrame:
+    """``page_id, page_date, grid`` of each date's latest page.
+
+    The grid is the page's third table without all-empty rows and then
+    all-empty columns, decided per page in the pass that parses it; NULL when
+    the page has no such table.
     """
     # The job's only exchange, on page_date: it spreads pages for the parse
     # and holds every fetch of a date for the choice of page; the rest
     # happens inside each page's row.
     by_day = spread_pages(futures_pages, "page_date")
     chosen = keep_latest(by_day, ["page_date"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
-    cleaned = html_table_grid(chosen, "html", ["page_id", "page_date"], FUTURES_TABLE_INDEX,
-                              keep_missing=True, drop_empty=True, spread=False)
+    return html_table_grid(chosen, "html", ["page_id", "page_date"], FUTURES_TABLE_INDEX,
+                           keep_missing=True, drop_empty=True, spread=False)
+
+
+def ingest_futures_pages(futures_pages: DataFrame) -> Ingested:
+    """Landed futures pages -> ``futures_positions`` and quarantine."""
+    return futures_grid_positions(parsed_futures_pages(futures_pages))
+
+
+def futures_grid_positions(cleaned: DataFrame) -> Ingested:
+    """Grids of :func:`parsed_futures_pages` -> ``futures_positions`` and quarantine.
+
+    A grid must be 15 wide. After five heading rows and the total, subtotal and
+    repeated heading rows, each product's rows are labelled dealer, trust,
+    foreign by their order on the page; a product without exactly three rows
+    is quarantined and left out.
+    """
     width = F.coalesce(F.size(F.get(F.col("grid"), 0)), F.lit(0))
     cleaned = cleaned.withColumn(
         "_reason", F.when(F.col("grid").isNull(), F.lit("missing_table"))

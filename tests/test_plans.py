@@ -5,7 +5,7 @@ import re
 import pytest
 
 from compare import data_root
-from eodlens.plans import catalog, fx, page_ingest
+from eodlens.plans import catalog, envelope_ingest, fx, page_ingest
 from eodlens.sources.sinks import write_table
 
 PYTHON_NODES = ("MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython")
@@ -35,15 +35,18 @@ def test_no_nested_loop_or_cartesian_join(spark, name):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_flow_ingest_shuffles_typed_rows_by_segment(spark):
-    flows = catalog._flows(spark, data_root("sf0.001"))
-    plan = flows._jdf.queryExecution().executedPlan().toString()
+def test_flow_ingest_shuffles_ids_and_typed_rows(spark):
+    flows = envelope_ingest.security_flows(catalog.read_landed(spark, data_root("sf0.001"), "flow_reports"))
+    plan = plan_of(flows)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert len(exchanges) == 2
-    assert any("segment" in keys for keys in exchanges) and any("security_code" in keys for keys in exchanges)
-    # The text of the documents is gone before the first exchange.
-    above_scan = plan[:plan.rindex("Exchange hashpartitioning")]
-    assert "body#" not in above_scan and "env#" not in above_scan
+    assert len(exchanges) == 2 and "security_code" in exchanges[0] and "segment" in exchanges[1]
+    # Superseded fetches are left out by a broadcast where documents are read.
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+    # Neither texts nor envelopes are in what the exchanges take in.
+    formatted = flows._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    taken = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", formatted)
+    assert len(taken) == 2 and not any("body#" in columns or "env#" in columns for columns in taken)
 
 
 def test_one_day_is_parsed_from_its_own_fetches(spark):
