@@ -27,6 +27,7 @@ from eodlens.sources.envelopes import envelope_long_rows
 from eodlens.sources.files import valuation_files
 from eodlens.sources.landed import landed_stream_path, read_landed
 from eodlens.streaming import flows as stream_flows
+from eodlens.streaming import outages as stream_outages
 from eodlens.streaming import quotes as stream_quotes
 
 # Defaults of the dashboard views.
@@ -698,3 +699,17 @@ def security_day_panel(spark: SparkSession, root: str, name: str | None = None,
                                     read_landed(spark, root, "security_master"))
     return sinks.write_bucketed(rows, name, _fresh_folder(spark, name), "security_code",
                                 buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def quote_stream_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Run the outage stream over the landed ticks, judge every session and return the outages table."""
+    work = _fresh_folder(spark, "quote-outages")
+    stream_outages.run_outage_stream(spark, root, f"{work}/polls", f"{work}/outages", f"{work}/checkpoint")
+    stream_outages.judge_open_sessions(spark, root, f"{work}/polls", f"{work}/outages")
+    return stream_outages.read_outages(spark, f"{work}/outages")
+
+
+def flow_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Net flows by day, month or all time, market, sector and feed segment, with totals at every level."""
+    cube = flow_reports_mod.flow_cube(_flows(spark, root), read_landed(spark, root, "security_master"))
+    return _written(spark, cube, "flow_cube", out)

@@ -7,7 +7,7 @@ single day is the special case the dashboard shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eodlens.functions.dates import compact_date
 from eodlens.functions.text import strip_ws
@@ -289,3 +289,38 @@ def investor_flow_contribution(flows: DataFrame) -> DataFrame:
     return flows.where("foreign_net > 0").select(
         "trade_date", "security_code", "security_name", "foreign_net", (F.col("foreign_net") / total).alias("share"),
         F.row_number().over(ranked).alias("rank"), (so_far / total).alias("cumulative_share"))
+
+
+def flow_cube(flows: DataFrame, master: DataFrame) -> DataFrame:
+    """Net flows at 24 levels: by day, month or all time, and by market, sector
+    and segment, each kept or totalled (shown as ``all``).
+
+    Each security is first added up to months, and months to all time. Only
+    these sums are expanded to their eight grouping sets, so the months and the
+    whole span cost little beside the days. Distinct securities are counted
+    anew at each level, as counts can't be added up.
+    """
+    parts = ["market", "sector", "segment"]
+    named = lambda c: F.coalesce(F.when(c != "", c), F.lit(NO_SECTOR))
+    places = master.select("security_code", named(F.lower(strip_ws("market"))).alias("market"),
+                           named(strip_ws("sector")).alias("sector"))
+    days = flows.join(places, "security_code", "left").select(
+        F.lit("day").alias("kind"), F.date_format("trade_date", "yyyy-MM-dd").alias("period"),
+        F.coalesce("market", F.lit(NO_SECTOR)).alias("market"), F.coalesce("sector", F.lit(NO_SECTOR)).alias("sector"),
+        "segment", "security_code", "foreign_net", "trust_net")
+
+    def added_up(rows: DataFrame, kind: str, period: Column) -> DataFrame:
+        return rows.groupBy(F.lit(kind).alias("kind"), period.alias("period"), *parts, "security_code").agg(
+            F.sum("foreign_net").alias("foreign_net"), F.sum("trust_net").alias("trust_net"))
+
+    months = added_up(days, "month", F.left("period", F.lit(7)))
+    sums = days.union(months).union(added_up(months, "", F.lit("all")))
+    sets = [["kind", "period", *(part for i, part in enumerate(parts) if kept >> i & 1)] for kept in range(8)]
+    level = F.array_join(F.array_compact(F.array(
+        F.when(F.col("kind") != "", F.col("kind")), *(F.when(F.grouping(part) == 0, F.lit(part)) for part in parts))), "+")
+    cube = sums.groupingSets(sets, "kind", "period", *parts).agg(
+        level.alias("level"), F.sum("foreign_net").alias("foreign_net_total"), F.sum("trust_net").alias("trust_net_total"),
+        F.count_distinct("security_code").alias("securities"))
+    return cube.select(F.when(F.col("level") != "", F.col("level")).otherwise("total").alias("level"), "period",
+                       *(F.coalesce(part, F.lit("all")).alias(part) for part in parts),
+                       "foreign_net_total", "trust_net_total", "securities")
