@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eodlens.plans import envelope_ingest as env_ingest
-from eodlens.plans import backtest, file_ingest, fx, listings, market, overview, page_ingest, panel, positions
+from eodlens.plans import backtest, buy_sets, change_points, file_ingest, fx, listings, market, overview, page_ingest, panel, positions
 from eodlens.plans import quality, revisions, screens
 from eodlens.plans import flows as flow_reports_mod
 from eodlens.plans import quotes as quotes_mod
@@ -713,3 +713,14 @@ def flow_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     """Net flows by day, month or all time, market, sector and feed segment, with totals at every level."""
     cube = flow_reports_mod.flow_cube(_flows(spark, root), read_landed(spark, root, "security_master"))
     return _written(spark, cube, "flow_cube", out)
+
+
+def flow_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady foreign and trust buying or selling of each security."""
+    return change_points.flow_change_points(_flows(spark, root))
+
+
+def common_buy_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of securities that are common buys on the same days, and their lift."""
+    checkpoint_dir(spark)
+    return buy_sets.common_buy_sets(common_buys(spark, root).checkpoint(eager=True))
