@@ -103,6 +103,32 @@ def test_repeated_passage_is_cut_from_later_documents(spark):
     assert repeated_chunks(frame(spark, [])).count() == 0
 
 
+def test_short_passages_are_found_between_any_neighbours(spark):
+    pick = random.Random(12)
+    line = lambda: " ".join("".join(pick.choice("abcdefghij") for _ in range(5)) for _ in range(12))
+    rows, expected = [], set()
+    for i in range(120):  # each passage stands in two documents, between lines of their own
+        passage = [line() for _ in range(3 + i % 4)]
+        before = [pick.randint(0, 5), pick.randint(0, 5)]
+        for j in (0, 1):
+            text = [line() for _ in range(before[j])] + passage + [line() for _ in range(pick.randint(0, 5))]
+            rows.append((2 * i + j, "\n".join(text), *[None] * 6))
+        expected.add((2 * i + 1, before[1], len(passage), 2 * i, before[0]))
+    assert {tuple(r) for r in repeated_chunks(frame(spark, rows)).collect()} == expected
+
+
+def test_repeats_among_odd_rows(spark):
+    rows = corpus(12)
+    long = "\n".join(f"line {i} of a very long text" for i in range(30_000))
+    rows += [(700, long, *[None] * 6), (701, "first\n" + long, *[None] * 6), rows[3]]
+    clashing = frame(spark, rows).withColumns({"gone": F.lit(1), "_of": F.lit("kept"), "digest": F.lit(None)})
+    found = [tuple(r) for r in repeated_chunks(clashing).collect() if r.doc_id >= 700]
+    assert found == [(701, 1, 30_000, 700, 0)]
+    left = without_repeated_chunks(clashing)
+    assert left.columns == clashing.columns and left.count() == len(rows)
+    assert left.where("doc_id = 701").first().text == "first" and left.where("_of = 'kept' AND gone = 1").count() == len(rows)
+
+
 def test_a_few_repeated_words_are_no_passage(spark):
     docs = frame(spark, [(i, "Read more\nhere.", *[None] * 6) for i in range(3)])
     assert repeated_chunks(docs).isEmpty()
