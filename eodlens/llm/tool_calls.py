@@ -87,8 +87,9 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     errors, line``. Sorted by the first five, a conversation's lines are in
     topological order: results follow their calls, and calls the results that
     they use. ``errors`` lists arguments that break the tool's schema, a
-    repeated call id, a result without call and a call that uses a result
-    which never comes. Other texts, null ones and broken JSON included, are
+    repeated or missing call id, a result without call and a call that uses a
+    result which never comes. Calls without an id stay in their turn, and no
+    result belongs to them. Other texts, null ones and broken JSON included, are
     plain messages. Repeated rows of plain messages are all written.
     """
     rows = messages.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("int"),
@@ -101,7 +102,7 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = (parsed.where("kind = 'call'").select("conv_id", "turn", F.posexplode("calls").alias("item", "call"))
              .select("conv_id", "turn", "item", F.coalesce("call.id", F.lit("")).alias("call_id"), "call.name",
                      canonical(F.coalesce("call.arguments", F.lit("{}"))).alias("arguments"))
-             .withColumn("repeat", F.row_number().over(same) > 1)
+             .withColumn("repeat", (F.col("call_id") == "") | (F.row_number().over(same) > 1))
              .withColumn("uses", F.array_distinct(F.regexp_extract_all(
                  F.coalesce("arguments", F.lit("")), F.lit(USES_RESULT), F.lit(1)))))
     calls = stored(calls, "calls")
@@ -120,8 +121,8 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
                 F.lit("call").alias("kind"), "call_id",
                 (F.coalesce("linked", F.lit(False)) & ~F.col("repeat")).alias("linked"),
                 F.concat(argument_errors(F.col("arguments"), F.col("parameters")), F.array_compact(F.array(
-                    F.when(F.col("repeat"), "repeated id"),
-                    F.when(F.col("place").isNull(), "uses a result that never comes")))).alias("errors"),
+                    F.when(F.col("call_id") == "", "no id").when(F.col("repeat"), "repeated id"),
+                    F.when(F.col("place").isNull() & (F.col("call_id") != ""), "uses a result that never comes")))).alias("errors"),
                 F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"),
                                    "name", F.lit("assistant").alias("role"))).alias("line")))
     known = calls.where("NOT repeat").select("conv_id", "call_id", F.col("turn").alias("call_turn"))

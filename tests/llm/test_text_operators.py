@@ -156,3 +156,14 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert errors["e"] == ["missing y", "type of x", "unknown z"] and errors["f"] == ["unknown tool"]
     assert errors["lost"] == ["no such call"]
     assert re.search(r'"arguments":\{"x":1,"y":2\}', next(r.line for r in rows if r.call_id == "a" and r.kind == "call"))
+
+
+def test_each_call_without_an_id_says_so(spark):
+    call = '{"tool_calls":[{"name":"add","arguments":{"x":1}},{"id":"","name":"add","arguments":{"x":1}}]}'
+    chat = [(1, 0, "assistant", call), (1, 1, "assistant", call),  # made-up turns
+            (1, 2, "tool", '{"tool_call_id":"","content":"2"}')]
+    tools = spark.createDataFrame([("add", "x", "integer", True)], "name string, parameter string, type string, required boolean")
+    rows = format_tool_chats(spark.createDataFrame(chat, "conv_id int, turn int, role string, text string"), tools).collect()
+    assert [(r.place, r.linked, r.errors) for r in sorted(rows, key=lambda r: r.turn) if r.kind == "call"] == [
+        (turn, False, ["no id"]) for turn in (0, 0, 1, 1)]
+    assert [r.errors for r in rows if r.kind == "result"] == [["no such call"]]
