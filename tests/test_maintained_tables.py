@@ -1,12 +1,15 @@
 """Merges and streams end with exactly what the batch ingest gives."""
 
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from compare import data_root, normalized
 from eodlens.plans import catalog, file_ingest, flow_table
+from eodlens.plans.envelope_ingest import FLOW_FIELDS
 from eodlens.plans.quotes import quote_minute_bars
 from eodlens.sources.landed import read_landed
 from eodlens.streaming import flows as stream_flows
@@ -45,6 +48,42 @@ def test_merge_is_idempotent_and_ignores_stale_fetches(spark):
     assert once == rows(catalog.ingest_flow_reports(spark, root))
 
 
+def parquet_files(folder):
+    return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_a_merge_writes_few_files_however_many_slices(spark, tmp_path):
+    landed = read_landed(spark, data_root(ROOT), "flow_reports")
+    slices = landed.select("request_date", "segment").distinct().count()
+    assert flow_table.merge_fetches(spark, landed, str(tmp_path / "table"), str(tmp_path)) == slices > 50
+    assert len(parquet_files(tmp_path)) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_stopped_merge_changes_nothing_until_it_is_redone(spark, tmp_path, monkeypatch):
+    fetch = lambda number, code: (number, "20240502", "0001", f"2024-05-0{number} 18:00:00", json.dumps(  # made-up fetches
+        {"stat": "OK", "fields": list(FLOW_FIELDS.values()), "data": [[code, code, "5", "6"]]}))
+    batch = lambda *fetches: spark.createDataFrame(
+        fetches, "report_id BIGINT, request_date STRING, segment STRING, fetched_at STRING, body STRING").withColumn(
+            "fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    table = str(tmp_path / "table")
+    codes = lambda: [r.security_code for r in flow_table.read_security_flows(spark, table).collect()]
+    merge = lambda *fetches: flow_table.merge_fetches(spark, batch(*fetches), table, str(tmp_path))
+    assert merge(fetch(2, "A")) == 1
+
+    def stopped(*_, **__):
+        raise InterruptedError("stopped before the registry")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(flow_table, "register_slices", stopped)
+        with pytest.raises(InterruptedError):
+            merge(fetch(3, "B"))
+    assert codes() == ["A"]
+    # Another fetch lands before the merge is redone: nothing of the stopped one stays.
+    assert merge(fetch(3, "B"), fetch(4, "C")) == 1
+    assert codes() == ["C"]
+    assert merge(fetch(3, "B")) == 0 and codes() == ["C"]
+
+
 def test_flow_stream_restart_gives_full_ingest(spark):
     root = data_root(ROOT)
     work = tempfile.mkdtemp(prefix="flow-stream-", dir=spark.conf.get("spark.checkpoint.dir"))
