@@ -2,7 +2,8 @@
 
 A file stream over the landing folder feeds each micro-batch to the
 table merge (:func:`eodlens.plans.flow_table.merge_fetches`). The merge is
-idempotent and replaces a slice only when the batch holds its newest fetch,
+idempotent, adds a few files per batch however many slices the batch holds,
+and replaces a slice only when the batch holds its newest fetch,
 so late fetches for old dates are applied, stale ones change nothing, and a
 batch replayed after a stop (Structured Streaming re-runs the last
 uncommitted batch from its checkpoint) leaves the same table.

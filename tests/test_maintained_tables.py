@@ -11,7 +11,7 @@ from compare import data_root, normalized
 from eodlens.plans import catalog, file_ingest, flow_table
 from eodlens.plans.envelope_ingest import FLOW_FIELDS
 from eodlens.plans.quotes import quote_minute_bars
-from eodlens.sources.landed import read_landed
+from eodlens.sources.landed import landed_stream_path, read_landed
 from eodlens.streaming import flows as stream_flows
 from eodlens.streaming import quotes as stream_quotes
 
@@ -59,6 +59,12 @@ def test_a_merge_writes_few_files_however_many_slices(spark, tmp_path):
     assert len(parquet_files(tmp_path)) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_the_flow_stream_writes_few_files_however_many_slices(spark, tmp_path):
+    landing = landed_stream_path(spark, data_root(ROOT), "flow_reports")
+    stream_flows.run_flow_refresh(spark, landing, str(tmp_path / "table"), str(tmp_path / "checkpoint"), str(tmp_path))
+    assert 0 < len(parquet_files(tmp_path)) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_a_stopped_merge_changes_nothing_until_it_is_redone(spark, tmp_path, monkeypatch):
     fetch = lambda number, code: (number, "20240502", "0001", f"2024-05-0{number} 18:00:00", json.dumps(  # made-up fetches
         {"stat": "OK", "fields": list(FLOW_FIELDS.values()), "data": [[code, code, "5", "6"]]}))
