@@ -12,8 +12,9 @@ Layout under ``warehouse``: one folder per typed table and report.
   fundamentals) grow with the span of the archive only, a few rows per
   day, and are rebuilt from all landed documents each run: a rerun gives
   the same tables.
-* Per-day flow reports are rewritten only for the trade dates that flow
-  merges changed, with dynamic partition overwrite. Merges log these dates
+* Flow reports lie in one partition per month, so a long history stays at few
+  files, and only the months of the trade dates that flow merges changed are
+  rewritten, with dynamic partition overwrite. Merges log these dates
   before they change them, and a log entry counts as finished only once all
   reports are written: dates of a stopped run are refreshed by the next one.
 """
@@ -39,23 +40,19 @@ def _table(warehouse: str, name: str) -> str:
 
 def refresh_market_tables(spark: SparkSession, landing_root: str, warehouse: str) -> dict[str, tuple]:
     """Rebuild the market-wide typed tables (and their quarantines).
-    Returns ``{table: (path, schema)}``; tables are read back with their
-    schema, since a partitioned write of no rows leaves no files."""
+    Returns ``{table: (path, schema)}``."""
     written = {}
     jobs = {
-        "investor_totals": (envelope_ingest.ingest_investor_reports, "investor_reports", ["trade_date"]),
-        "market_daily": (envelope_ingest.ingest_turnover_reports, "turnover_reports", None),
-        "futures_positions": (page_ingest.ingest_futures_pages, "futures_pages", ["trade_date"]),
-        "fx_rates": (page_ingest.ingest_rate_history_pages, "rate_pages", ["currency"]),
-        "fundamentals": (file_ingest.ingest_fundamentals_files, "fundamentals_files", None),
+        "investor_totals": (envelope_ingest.ingest_investor_reports, "investor_reports"),
+        "market_daily": (envelope_ingest.ingest_turnover_reports, "turnover_reports"),
+        "futures_positions": (page_ingest.ingest_futures_pages, "futures_pages"),
+        "fx_rates": (page_ingest.ingest_rate_history_pages, "rate_pages"),
+        "fundamentals": (file_ingest.ingest_fundamentals_files, "fundamentals_files"),
     }
-    for table, (job, source, partition_by) in jobs.items():
+    for table, (job, source) in jobs.items():
         result = job(read_landed(spark, landing_root, source))
         path = _table(warehouse, table)
-        if partition_by:
-            result.table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        else:
-            sinks.write_table(result.table, path)
+        sinks.write_table(result.table, path)
         sinks.write_table(result.quarantine, _table(warehouse, f"{table}_quarantine"))
         written[table] = (path, result.table.schema)
     board = page_ingest.fx_board(read_landed(spark, landing_root, "rate_pages"))
@@ -89,7 +86,7 @@ def refresh_changed_dates(spark: SparkSession, warehouse: str, fundamentals: Dat
     if not changes:
         return {}
     dates = sorted({r["trade_date"] for r in changes})
-    written = refresh_flow_reports(spark, warehouse, dates, fundamentals)
+    written = refresh_flow_reports(spark, warehouse, dates, fundamentals, staging_root)
     written.update(refresh_name_history(spark, warehouse, dates, staging_root))
     (spark.createDataFrame(changes, CHANGE_SCHEMA).coalesce(1)
      .write.mode("append").parquet(_table(warehouse, "_flow_changes_finished")))
@@ -97,32 +94,40 @@ def refresh_changed_dates(spark: SparkSession, warehouse: str, fundamentals: Dat
 
 
 def refresh_flow_reports(spark: SparkSession, warehouse: str, dates: list,
-                         fundamentals: DataFrame) -> dict[str, tuple]:
-    """Rewrite the per-day flow reports of ``dates``; naming the dates prunes
-    the table read to their partitions."""
+                         fundamentals: DataFrame, staging_root: str) -> dict[str, tuple]:
+    """Rewrite the flow reports of the months of ``dates``, and the JSON
+    documents of ``dates`` themselves."""
+    month = F.trunc("trade_date", "month")
+    months = sorted({day.replace(day=1) for day in dates})
     table = flow_table.read_security_flows(spark, _table(warehouse, "security_flows"))
-    day_flows = table.where(F.col("trade_date").isin(dates))
-    common = flows.common_buys(day_flows)
-    reports = {
-        "common_buys": common,
-        "common_sells": flows.common_sells(day_flows),
-        "foreign_flows": flows.foreign_flows(day_flows),
-        "trust_flows": flows.trust_flows(day_flows),
-        "segment_net_flows": flows.segment_net_flows(day_flows),
-        "foreign_trust_agreement": flows.foreign_trust_agreement(day_flows),
-        "investor_flow_contribution": flows.investor_flow_contribution(day_flows),
-        "approx_flow_quantiles": flows.approx_flow_quantiles(day_flows),
-        "screened_common_buys": screens.screened_common_buys(common, fundamentals),
-    }
-    written = {}
-    for name, df in reports.items():
-        path = _table(warehouse, name)
-        sinks.write_partitioned(df, path, ["trade_date"])
-        written[name] = (path, df.schema)
-    records = sinks.json_records(common, "trade_date", "rank",
-                                 ["security_code", "security_name", "foreign_net", "trust_net"])
-    sinks.write_json_documents(records, "trade_date", _table(warehouse, "common_buys_json"))
-    return written
+    stage = os.path.join(staging_root, f"flow-reports-{uuid.uuid4().hex}")
+    try:
+        # All reports read the same settled rows, so they are settled once.
+        table.where((F.col("trade_date") >= months[0]) & month.isin(months)).write.parquet(f"{stage}/flows")
+        rows = spark.read.schema(table.schema).parquet(f"{stage}/flows")
+        common = flows.common_buys(rows)
+        reports = {
+            "common_buys": common,
+            "common_sells": flows.common_sells(rows),
+            "foreign_flows": flows.foreign_flows(rows),
+            "trust_flows": flows.trust_flows(rows),
+            "segment_net_flows": flows.segment_net_flows(rows),
+            "foreign_trust_agreement": flows.foreign_trust_agreement(rows),
+            "investor_flow_contribution": flows.investor_flow_contribution(rows),
+            "approx_flow_quantiles": flows.approx_flow_quantiles(rows),
+            "screened_common_buys": screens.screened_common_buys(common, fundamentals),
+        }
+        written = {}
+        for name, df in reports.items():
+            path = _table(warehouse, name)
+            sinks.write_partitioned(df.withColumn("trade_month", month), path, ["trade_month"])
+            written[name] = (path, df.schema)
+        records = sinks.json_records(common.where(F.col("trade_date").isin(dates)), "trade_date", "rank",
+                                     ["security_code", "security_name", "foreign_net", "trust_net"])
+        sinks.write_json_documents(records, "trade_date", _table(warehouse, "common_buys_json"))
+        return written
+    finally:
+        _delete_own(spark, stage)
 
 
 NAME_BUCKETS = 64
@@ -143,8 +148,7 @@ def refresh_name_history(spark: SparkSession, warehouse: str, dates: list,
     stage = os.path.join(staging_root, f"names-{uuid.uuid4().hex}")
     history.write.parquet(stage)
     sinks.write_partitioned(spark.read.parquet(stage), path, ["code_bucket"])
-    p = spark._jvm.org.apache.hadoop.fs.Path(stage)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+    _delete_own(spark, stage)
     return {"security_name_history": (path, history.schema)}
 
 
@@ -200,3 +204,9 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse: str, checkp
 def _has_files(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same run."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)

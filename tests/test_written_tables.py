@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root, normalized
-from eodlens.plans import catalog, page_ingest, refresh
+from eodlens.plans import catalog, flows, page_ingest, refresh
+from eodlens.plans.envelope_ingest import security_flows
 from eodlens.sources.landed import LANDED_SCHEMAS, read_landed
 from eodlens.streaming import flows as stream_flows
 
@@ -67,6 +68,22 @@ def test_dates_of_a_stopped_refresh_are_refreshed_by_the_next(spark, tmp_path, m
     assert run("stopped") == {}
 
 
+def test_flow_reports_lie_in_months_and_keep_the_days_that_did_not_change(spark, tmp_path):
+    landed = read_landed(spark, data_root("sf0.001"), "flow_reports").where("request_date >= '20241127'")
+    funds = catalog._funds(spark, data_root("sf0.001"))
+    warehouse, landing = str(tmp_path / "tables"), str(tmp_path / "landing")
+    for days in ("request_date <> '20241212'", "request_date = '20241212'"):
+        landed.where(days).write.mode("append").parquet(landing)
+        stream_flows.run_flow_refresh(spark, landing, f"{warehouse}/security_flows", str(tmp_path / "checkpoint"),
+                                      str(tmp_path), change_log=f"{warehouse}/_flow_changes")
+        written = refresh.refresh_changed_dates(spark, warehouse, funds, str(tmp_path))
+    folders = {name for name in os.listdir(f"{warehouse}/common_buys") if "=" in name}
+    assert folders == {"trade_month=2024-11-01", "trade_month=2024-12-01"}
+    expected = flows.common_buys(security_flows(landed))
+    got = refresh._read_back(spark, written, "common_buys").select(*expected.columns)
+    assert rows(got) == rows(expected)
+
+
 def test_report_documents_hold_the_ranked_lists(spark, tmp_path):
     root = data_root("sf0.001")
     got = {(r["report"], r["trade_date"]): json.loads(r["records"])
