@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from compare import data_root
-from eodlens.plans import catalog
+from eodlens.plans import buy_sets, catalog
 from eodlens.plans.buy_sets import common_buy_sets
 from eodlens.plans.change_points import best_cut, flow_change_points
 
@@ -90,3 +90,13 @@ def test_sets_of_planted_companions(spark):
     assert got.where("securities = 'B C'").first().lift == pytest.approx(4.0)
     assert all(" ".join(part) in expected_sets(lists) for part in combinations("ABC", 2))
     assert common_buy_sets(spark.createDataFrame([], "trade_date DATE, security_code STRING")).count() == 0
+
+
+def test_sets_found_across_blocks_equal_a_count_of_all(spark, monkeypatch):
+    monkeypatch.setattr(buy_sets, "BLOCK_SECURITIES", 4)
+    monkeypatch.setattr(buy_sets, "SETS_PER_BATCH", 3)
+    pick = random.Random(3)
+    lists = {dt.date(2024, 1, 1) + dt.timedelta(days=i): {f"S{k}" for k in range(14) if pick.random() < 0.4} for i in range(30)}
+    rows = [(d, code) for d, codes in lists.items() for code in codes]
+    got = common_buy_sets(spark.createDataFrame(rows, "trade_date DATE, security_code STRING"))
+    assert {r.securities: (r.size, r.days, round(r.support, 9), round(r.lift, 6)) for r in got.collect()} == expected_sets(lists)
