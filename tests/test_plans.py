@@ -5,7 +5,7 @@ import re
 import pytest
 
 from compare import data_root
-from eodlens.plans import catalog, envelope_ingest, fx, page_ingest
+from eodlens.plans import catalog, envelope_ingest, flows, fx, page_ingest
 from eodlens.sources.sinks import write_table
 
 PYTHON_NODES = ("MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython")
@@ -72,3 +72,9 @@ def test_currency_filter_reaches_the_scan(spark, tmp_path):
 def test_page_parsing_is_the_only_python_in_page_jobs(spark):
     plan = plan_of(catalog._positions(spark, data_root("sf0.001")))
     assert plan.count("MapInPandas") == 1
+
+
+def test_the_cube_expands_no_securities_of_single_days(spark):
+    root = data_root("sf0.001")
+    plan = plan_of(flows.flow_cube(catalog._flows(spark, root), catalog.read_landed(spark, root, "security_master")))
+    assert any("security_code" not in line for line in plan.splitlines() if "Expand" in line)
