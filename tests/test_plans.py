@@ -5,7 +5,7 @@ import re
 import pytest
 
 from compare import data_root
-from eodlens.plans import catalog, envelope_ingest, flows, fx, page_ingest
+from eodlens.plans import catalog, envelope_ingest, flows, fx, page_ingest, quotes
 from eodlens.sources.sinks import write_table
 
 PYTHON_NODES = ("MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython")
@@ -78,3 +78,10 @@ def test_the_cube_expands_no_securities_of_single_days(spark):
     root = data_root("sf0.001")
     plan = plan_of(flows.flow_cube(catalog._flows(spark, root), catalog.read_landed(spark, root, "security_master")))
     assert any("security_code" not in line for line in plan.splitlines() if "Expand" in line)
+
+
+def test_delivery_lag_deals_rows_to_more_tasks_when_there_are_more(spark, monkeypatch):
+    ticks = catalog.read_landed(spark, data_root("sf0.001"), "quote_ticks")
+    monkeypatch.setattr(quotes, "ROWS_PER_TASK", ticks.count() // 37)
+    plan = quotes.quote_delivery_lag(ticks)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [received_at" in plan and ", 38" in plan
