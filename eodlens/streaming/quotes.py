@@ -61,6 +61,16 @@ def _write_via(spark: SparkSession, df: DataFrame, stage: str, table: str, parti
     write_partitioned(spark.read.parquet(stage), table, partition_by)
 
 
+def _write_batch(df: DataFrame, table: str, batch_id: int, partition_by=()) -> None:
+    """Write a batch's rows into its own folder of ``table``, in one go.
+
+    The rows may come from earlier batches of the same table: only this
+    batch's folder is replaced, and none of its files are read.
+    """
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/batch_id={batch_id}")
+
+
 def is_late(received="received_at", polled="polled_at") -> F.Column:
     lag = F.timestamp_diff("MICROSECOND", F.col(polled), F.col(received))
     return lag > F.lit(LATE_AFTER_SECONDS * 1_000_000)
@@ -102,8 +112,7 @@ def ingest_quote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, quo
                 .where((F.col("batch_id") < batch_id) & F.col("quote_date").isin(dates))
                 .select("security_code", "quote_time"))
         new = typed.join(seen, ["security_code", "quote_time"], "left_anti")
-        new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _write_via(spark, new, f"{stage}/new", quotes_table, ["quote_date", "batch_id"])
+        _write_batch(new, quotes_table, batch_id, ["quote_date"])
     finally:
         _delete_own(spark, stage)
 
@@ -187,9 +196,8 @@ def emit_complete_bars(spark: SparkSession, quotes_table: str, bars_table: str,
         judged = todo.join(frontier, "security_code", "left").withColumn(
             "_done", F.coalesce(F.timestamp_add("MINUTE", F.lit(1), F.col("bar_start")) <= F.col("_frontier"),
                                 F.lit(False)))
-        out = judged.where("_done").select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start")) \
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _write_staged_bars(spark, out, bars_table)
+        out = judged.where("_done").select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start"))
+        _write_batch(out, bars_table, batch_id)
         _save_pending(spark, bars_table, judged.where(~F.col("_done")), batch_id)
     finally:
         _delete_own(spark, stage)
@@ -202,17 +210,8 @@ def flush_bars(spark: SparkSession, quotes_table: str, bars_table: str) -> None:
     emitted_top = _read(spark, bars_table, BAR_SCHEMA).agg(F.max("batch_id")).first()[0]
     flush_id = max(top if top is not None else -1, emitted_top if emitted_top is not None else -1) + 1
     bars, _ = _pending_bars(spark, quotes_table, bars_table, flush_id, everything=True)
-    out = bars.select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start")) \
-        .withColumn("batch_id", F.lit(flush_id).cast("bigint"))
-    _write_staged_bars(spark, out, bars_table)
-
-
-def _write_staged_bars(spark: SparkSession, bars: DataFrame, bars_table: str) -> None:
-    stage = f"{bars_table}-staging-{uuid.uuid4().hex}"
-    try:
-        _write_via(spark, bars, stage, bars_table, ["batch_id"])
-    finally:
-        _delete_own(spark, stage)
+    out = bars.select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start"))
+    _write_batch(out, bars_table, flush_id)
 
 
 def run_quote_stream(spark: SparkSession, landing_dir: str, quotes_table: str, late_table: str,

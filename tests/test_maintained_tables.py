@@ -125,6 +125,8 @@ def test_quote_stream_equals_batch_over_on_time_rows(spark):
         stream_quotes.run_quote_stream(spark, landing + "/*", quotes_t, late_t, ckpt, staging,
                                        bars_table=bars_t)
     stream_quotes.flush_bars(spark, quotes_t, bars_t)
+    # Every batch is written once, into a folder of its own.
+    assert all(name.startswith("batch_id=") for name in os.listdir(quotes_t) if "=" in name)
     on_time = ticks.where(~stream_quotes.is_late())
     expected = file_ingest.quotes(on_time)
     got = stream_quotes.read_quotes(spark, quotes_t)
