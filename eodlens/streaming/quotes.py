@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eodlens.functions.dates import minute_start
 from eodlens.operators.cleaning import keep_latest
 from eodlens.plans.file_ingest import QUOTE_COLUMNS, tick_millis, type_quotes
 from eodlens.plans.quotes import quote_minute_bars
@@ -49,6 +50,15 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """The batches that have a folder in ``table``."""
+    if not _exists(spark, table):
+        return []
+    p = spark._jvm.org.apache.hadoop.fs.Path(table)
+    names = [f.getPath().getName() for f in p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)]
+    return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
@@ -117,101 +127,100 @@ def ingest_quote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, quo
         _delete_own(spark, stage)
 
 
-PENDING_SCHEMA = "security_code STRING, pending_from DATE, batch_id BIGINT"
-
+OPEN_SCHEMA = "security_code STRING, open_from DATE, batch_id BIGINT"
 
-def _pending_state(spark: SparkSession, bars_table: str, batch_id: int) -> DataFrame:
-    """Per security, the first quote date that may still hold un-emitted
-    bars, as left by the latest batch before ``batch_id``. The state has one
-    row per security and one version per batch, so a replayed batch reads
-    exactly what it read the first time."""
-    state = _read(spark, f"{bars_table}_pending", PENDING_SCHEMA).where(F.col("batch_id") < batch_id)
-    last = state.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "security_code STRING, pending_from DATE")
-    return state.where(F.col("batch_id") == last).select("security_code", "pending_from")
 
+def _open_state(spark: SparkSession, bars_table: str, before: int) -> tuple[int, DataFrame]:
+    """The latest batch before ``before`` that emitted bars (-1 if none did), and
+    per security the first quote date that could still hold open bars after it.
 
-def _pending_bars(spark: SparkSession, quotes_table: str, bars_table: str, batch_id: int,
-                  everything: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Bars not yet emitted, computed from whole days from each security's
-    pending date on (only those partitions are read), and the state they
-    came from. ``everything`` reads every day instead (final flush)."""
-    quotes = _read(spark, quotes_table, STORED_QUOTE_SCHEMA).where(F.col("batch_id") <= batch_id)
-    emitted = _read(spark, bars_table, BAR_SCHEMA).where(F.col("batch_id") < batch_id)
-    pending = _pending_state(spark, bars_table, batch_id)
-    if not everything:
-        new = (quotes.where(F.col("batch_id") == batch_id).groupBy("security_code")
-               .agg(F.min("quote_date").alias("_new_from")))
-        pending = (pending.join(new, "security_code", "full")
-                   .select("security_code", F.least("pending_from", "_new_from").alias("pending_from")))
-        oldest = pending.agg(F.min("pending_from")).first()[0]
-        if oldest is None:
-            empty = spark.createDataFrame([], BAR_SCHEMA).select(*BAR_COLUMNS)
-            return empty, pending
-        quotes = quotes.where(F.col("quote_date") >= F.lit(oldest)).join(
-            pending, "security_code", "inner").where(F.col("quote_date") >= F.col("pending_from"))
-    bars = quote_minute_bars(quotes.select(*QUOTE_COLUMNS))
-    todo = bars.join(emitted.select("security_code", "bar_start"), ["security_code", "bar_start"], "left_anti")
-    return todo, pending
+    The state has one row per security and one version per batch, so a
+    replayed batch reads exactly what it read the first time."""
+    state = _read(spark, f"{bars_table}_open", OPEN_SCHEMA).where(F.col("batch_id") < before)
+    last = state.agg(F.max("batch_id")).first()[0]
+    last = -1 if last is None else last
+    return last, state.where(F.col("batch_id") == last).select("security_code", "open_from")
 
 
-def _save_pending(spark: SparkSession, bars_table: str, left: DataFrame, batch_id: int) -> None:
-    """Record, per security, the date of its earliest bar still not emitted."""
-    state = (left.groupBy("security_code").agg(F.min(F.to_date("bar_start")).alias("pending_from"))
-             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    stage = f"{bars_table}-pending-staging-{uuid.uuid4().hex}"
+def _save_open(spark: SparkSession, bars_table: str, state: DataFrame, batch_id: int) -> None:
+    stage = f"{bars_table}-open-staging-{uuid.uuid4().hex}"
     try:
-        _write_via(spark, state, stage, f"{bars_table}_pending", ["batch_id"])
+        _write_via(spark, state.withColumn("batch_id", F.lit(batch_id).cast("bigint")), stage,
+                   f"{bars_table}_open", ["batch_id"])
     finally:
         _delete_own(spark, stage)
 
 
+def _write_bars(spark: SparkSession, quotes: DataFrame, bars_table: str, batch_id: int, oldest) -> None:
+    """Append the bars of ``quotes``, which start on ``oldest`` or later, that
+    no earlier batch has emitted."""
+    bars = quote_minute_bars(quotes.select(*QUOTE_COLUMNS))
+    emitted = (_read(spark, bars_table, BAR_SCHEMA)
+               .where((F.col("batch_id") < batch_id) & (F.col("bar_date") >= F.lit(oldest)))
+               .select("security_code", "bar_start"))
+    out = bars.join(emitted, ["security_code", "bar_start"], "left_anti").select(*BAR_COLUMNS)
+    _write_batch(out.withColumn("bar_date", F.to_date("bar_start")), bars_table, batch_id)
+
+
 def emit_complete_bars(spark: SparkSession, quotes_table: str, bars_table: str, batch_id: int) -> None:
-    """Append the bars that became complete with this batch."""
+    """Append the bars that became complete with this batch.
+
+    Which minutes are complete follows from each security's polls, so it is
+    settled first, in one row per security. Then only quotes of complete minutes
+    are made into bars. Quotes without a code are no one's polls: their bars
+    wait for :func:`flush_bars`.
+    """
     quotes = _read(spark, quotes_table, STORED_QUOTE_SCHEMA).where(F.col("batch_id") <= batch_id)
-    # Latest arrival seen, from this batch's partition only: an earlier batch
-    # can only hold a later arrival if files landed out of order, and then a
-    # smaller horizon merely delays emission, never emits a bar too early.
-    horizon = quotes.where(F.col("batch_id") == batch_id).agg(F.max("received_at")).first()[0]
+    last, left_open = _open_state(spark, bars_table, batch_id)
+    is_new = F.col("batch_id") > last
+    # Latest arrival seen, from the new quotes only: an earlier batch can only
+    # hold a later arrival if files landed out of order, and then a smaller
+    # horizon merely delays emission, never emits a bar too early.
+    horizon, oldest = quotes.where(is_new).agg(F.max("received_at"), F.min("quote_date")).first()
     if horizon is None:
         return
     # Wall-clock text, so no time zone is applied on the way in.
     latest = F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz")
     safe = F.timestamp_add("SECOND", F.lit(-LATE_AFTER_SECONDS), latest)
-    todo, _ = _pending_bars(spark, quotes_table, bars_table, batch_id)
-    stage = f"{bars_table}-candidates-{uuid.uuid4().hex}"
+    oldest_left = left_open.where("security_code IS NOT NULL").agg(F.min("open_from")).first()[0]
+    oldest = min(oldest, oldest_left or oldest)
+    # Polls after an open bar observed updates no older than it, so the
+    # frontier only needs the partitions from the oldest open day on.
+    recent = quotes.where(F.col("quote_date") >= F.lit(oldest))
+    counts = F.col("security_code").isNotNull() & (F.col("polled_at") <= safe)
+    polls = recent.groupBy("security_code").agg(
+        F.min(F.when(is_new, F.col("quote_date"))).alias("open_from"),
+        F.max(F.when(counts, F.col("polled_at"))).alias("frontier"))
+    judged = (polls.unionByName(left_open, allowMissingColumns=True).groupBy("security_code")
+              .agg(F.min("open_from").alias("open_from"), F.max("frontier").alias("frontier")))
+    stage = f"{bars_table}-frontier-{uuid.uuid4().hex}"
     try:
-        todo.write.parquet(stage)
-        todo = spark.read.parquet(stage)
-        first_day = todo.agg(F.min(F.to_date("bar_start"))).first()[0]
-        if first_day is None:
-            _save_pending(spark, bars_table, todo, batch_id)
-            return
-        # Polls after a pending bar observed updates no older than it, so
-        # the frontier only needs the pending days' partitions.
-        recent = (quotes.where((F.col("quote_date") >= F.lit(first_day)) & (F.col("polled_at") <= safe))
-                  .join(todo.select("security_code").distinct(), "security_code", "left_semi"))
-        frontier = recent.groupBy("security_code").agg(F.max("polled_at").alias("_frontier"))
-        judged = todo.join(frontier, "security_code", "left").withColumn(
-            "_done", F.coalesce(F.timestamp_add("MINUTE", F.lit(1), F.col("bar_start")) <= F.col("_frontier"),
-                                F.lit(False)))
-        out = judged.where("_done").select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start"))
-        _write_batch(out, bars_table, batch_id)
-        _save_pending(spark, bars_table, judged.where(~F.col("_done")), batch_id)
+        judged.write.parquet(stage)
+        judged = spark.read.schema(judged.schema).parquet(stage)
+        minute_end = F.timestamp_add("MINUTE", F.lit(1), minute_start("quote_time"))
+        complete = recent.join(judged, "security_code").where(
+            (F.col("quote_date") >= F.col("open_from")) & (minute_end <= F.col("frontier")))
+        _write_bars(spark, complete, bars_table, batch_id, oldest)
+        # Every minute that ended by the frontier is emitted now.
+        first_open = F.to_date(F.timestamp_add("MINUTE", F.lit(-1), F.col("frontier")))
+        _save_open(spark, bars_table, judged.select(
+            "security_code", F.greatest("open_from", first_open).alias("open_from")), batch_id)
     finally:
         _delete_own(spark, stage)
 
 
 def flush_bars(spark: SparkSession, quotes_table: str, bars_table: str) -> None:
-    """Emit every remaining bar once the whole input has arrived."""
+    """Emit every remaining bar once the whole input has arrived, from the days
+    that could still hold some."""
+    flush_id = max([-1, *_batch_ids(spark, quotes_table), *_batch_ids(spark, bars_table)]) + 1
     quotes = _read(spark, quotes_table, STORED_QUOTE_SCHEMA)
-    top = quotes.agg(F.max("batch_id")).first()[0]
-    emitted_top = _read(spark, bars_table, BAR_SCHEMA).agg(F.max("batch_id")).first()[0]
-    flush_id = max(top if top is not None else -1, emitted_top if emitted_top is not None else -1) + 1
-    bars, _ = _pending_bars(spark, quotes_table, bars_table, flush_id, everything=True)
-    out = bars.select(*BAR_COLUMNS).withColumn("bar_date", F.to_date("bar_start"))
-    _write_batch(out, bars_table, flush_id)
+    last, left_open = _open_state(spark, bars_table, flush_id)
+    new = quotes.where(F.col("batch_id") > last).select("security_code", F.col("quote_date").alias("open_from"))
+    days = left_open.unionByName(new).groupBy(F.col("security_code").alias("_code")).agg(F.min("open_from").alias("open_from"))
+    oldest = days.agg(F.min("open_from")).first()[0]
+    rest = quotes.where(F.col("quote_date") >= F.lit(oldest)).join(
+        days, F.col("security_code").eqNullSafe(F.col("_code")) & (F.col("quote_date") >= F.col("open_from")))
+    _write_bars(spark, rest, bars_table, flush_id, oldest)
 
 
 def run_quote_stream(spark: SparkSession, landing_dir: str, quotes_table: str, late_table: str,

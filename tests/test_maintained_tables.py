@@ -1,5 +1,6 @@
 """Merges and streams end with exactly what the batch ingest gives."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -11,7 +12,7 @@ from compare import data_root, normalized
 from eodlens.plans import catalog, file_ingest, flow_table
 from eodlens.plans.envelope_ingest import FLOW_FIELDS
 from eodlens.plans.quotes import quote_minute_bars
-from eodlens.sources.landed import landed_stream_path, read_landed
+from eodlens.sources.landed import LANDED_SCHEMAS, landed_stream_path, read_landed
 from eodlens.streaming import flows as stream_flows
 from eodlens.streaming import quotes as stream_quotes
 
@@ -136,6 +137,46 @@ def test_quote_stream_equals_batch_over_on_time_rows(spark):
     assert rows(stream_quotes.read_bars(spark, bars_t)) == rows(quote_minute_bars(expected))
 
 
+def land_ticks(spark, folder, ticks):
+    """Land made-up snapshots (code, second of the update, seconds until its poll, price) as one file; the first day starts at second 0."""
+    start = dt.datetime(2024, 5, 2, 9)
+    rows = [(polled + dt.timedelta(seconds=1), polled, "tse", code, code, price, "1", str(second), "1", "1", "1", "1",
+             str(int((start + dt.timedelta(seconds=second) - dt.datetime(1970, 1, 1, 8)).total_seconds() * 1000)), None, None)
+            for code, second, wait, price in ticks for polled in [start + dt.timedelta(seconds=second + wait)]]
+    spark.createDataFrame(rows, LANDED_SCHEMAS["quote_ticks"]).coalesce(1).write.mode("append").parquet(folder)
+
+
+DAY = 86400
+
+
+def test_bars_of_finished_days_are_not_computed_again(spark, tmp_path, monkeypatch):
+    landing, quotes_t, bars_t = (str(tmp_path / name) for name in ("landing", "quotes", "bars"))
+    computed = []
+    monkeypatch.setattr(stream_quotes, "quote_minute_bars", lambda quotes: computed.append(
+        {r[0] for r in quotes.select(F.dayofmonth("quote_time")).distinct().collect()}) or quote_minute_bars(quotes))
+    run = lambda: stream_quotes.run_quote_stream(spark, landing, quotes_t, str(tmp_path / "late"), str(tmp_path / "ckpt"),
+                                                 str(tmp_path), bars_table=bars_t)
+    land_ticks(spark, landing, [(code, day * DAY + s, 2, "5") for code in "AB" for day in range(3) for s in range(0, 3600, 20)])
+    run()
+    stream_quotes.flush_bars(spark, quotes_t, bars_t)
+    assert computed == [{2, 3, 4}, {4}]
+    assert rows(stream_quotes.read_bars(spark, bars_t)) == rows(quote_minute_bars(stream_quotes.read_quotes(spark, quotes_t)))
+
+
+def test_bars_of_odd_quotes_and_of_a_table_that_had_none(spark, tmp_path):
+    landing, quotes_t, bars_t = (str(tmp_path / name) for name in ("landing", "quotes", "bars"))
+    for i, bars_table in enumerate((None, bars_t, bars_t, bars_t)):
+        # A is quoted on, B stops after the first landing, and some quotes have no code or price or come twice.
+        ticks = [(code, i * DAY + s, 2, None if s % 7 == 0 else str(s)) for code in ("A", None, *"B"[i:]) for s in range(0, 1500, 50)]
+        land_ticks(spark, landing, ticks + ticks[:5] + [("A", (i - 1) * DAY + 1501, DAY, "3")])
+        stream_quotes.run_quote_stream(spark, landing, quotes_t, str(tmp_path / "late"), str(tmp_path / "ckpt"), str(tmp_path),
+                                       bars_table=bars_table)
+    early = stream_quotes.read_bars(spark, bars_t).groupBy("security_code").count().collect()
+    assert {r[0]: r[1] for r in early}["A"] > 75
+    stream_quotes.flush_bars(spark, quotes_t, bars_t)
+    assert rows(stream_quotes.read_bars(spark, bars_t)) == rows(quote_minute_bars(stream_quotes.read_quotes(spark, quotes_t)))
+
+
 def test_latest_state_upsert_ignores_arrival_order(spark):
     root = data_root(ROOT)
     quotes = file_ingest.quotes(read_landed(spark, root, "quote_ticks"))
