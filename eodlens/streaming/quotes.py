A quote batch is no longer copied before it is ingested (quote_stream_ingest)

Symptom: every batch was first written out in full, then read three times, and its updates were deduplicated once just to learn their dates.
Evidence: over 2.7 million ticks the job read 13.0 million rows, shuffled 273 MB and used 0.38 GB of disk besides its result.
Fix: the landed files are read twice, once for each table. Dates are gathered while the late rows are picked out, and only late rows are staged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 954 -> 920 s, shuffle 3.07 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.80 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4665 -> 3950 s, shuffle 27.00 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 21.95 -> 12.67 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 1074 -> 839 MB; with hot keys, at 1 GB of input CPU 905 -> 771 s, shuffle 4.87 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.80 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -19,9 +19,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from eodlens.functions.dates import minute_start
+from eodlens.functions.dates import epoch_millis_local, minute_start
 from eodlens.operators.cleaning import keep_latest
 from eodlens.plans.file_ingest import QUOTE_COLUMNS, tick_millis, type_quotes
 from eodlens.plans.quotes import quote_minute_bars
@@ -102,29 +102,32 @@ def ingest_quote_batch(spark: SparkSession, batch: DataFrame, batch_id: int, quo
                        late_table: str, staging_root: str) -> None:
     """One micro-batch: late rows to the side table unchanged; on-time rows
     deduplicated within the batch (earliest arrival) and against every
-    earlier batch already in the quotes table; new updates appended."""
-    stage = f"{staging_root}/quote-batch-{uuid.uuid4().hex}"
+    earlier batch already in the quotes table; new updates appended.
+
+    The landed files are read twice, once for each table."""
+    # A batch spans few quote dates; naming them prunes the table read to those
+    # partitions. They are gathered while the late rows are picked out.
+    quote_date = F.when(~is_late(), F.to_date(epoch_millis_local("tlong")))
+    gathered = Observation()
+    late = (batch.observe(gathered, F.collect_set(quote_date).alias("dates"))
+            .where(is_late()).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    stage = f"{staging_root}/late-ticks-{uuid.uuid4().hex}"
     try:
-        batch.write.parquet(f"{stage}/input")
-        rows = spark.read.schema(LANDED_SCHEMAS["quote_ticks"]).parquet(f"{stage}/input")
-        late = rows.where(is_late()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_partitioned(late, late_table, ["batch_id"])
-
-        on_time = rows.where(~is_late()).withColumn("_ms", tick_millis("tlong"))
-        on_time = on_time.where(F.col("_ms").isNotNull())
-        first = keep_latest(on_time, ["c", "_ms"], [F.col("received_at").asc()])
-        typed = type_quotes(first, keep=["polled_at", "received_at"])
-        typed = typed.withColumn("quote_date", F.to_date("quote_time"))
-        # A batch spans few quote dates; naming them prunes the table read
-        # to those partitions.
-        dates = [r[0] for r in typed.select("quote_date").distinct().collect()]
-        seen = (_read(spark, quotes_table, STORED_QUOTE_SCHEMA)
-                .where((F.col("batch_id") < batch_id) & F.col("quote_date").isin(dates))
-                .select("security_code", "quote_time"))
-        new = typed.join(seen, ["security_code", "quote_time"], "left_anti")
-        _write_batch(new, quotes_table, batch_id, ["quote_date"])
+        _write_via(spark, late, stage, late_table, ["batch_id"])
     finally:
         _delete_own(spark, stage)
+    dates = gathered.get["dates"]
+
+    on_time = batch.where(~is_late()).withColumn("_ms", tick_millis("tlong"))
+    on_time = on_time.where(F.col("_ms").isNotNull())
+    first = keep_latest(on_time, ["c", "_ms"], [F.col("received_at").asc()])
+    typed = type_quotes(first, keep=["polled_at", "received_at"])
+    typed = typed.withColumn("quote_date", F.to_date("quote_time"))
+    seen = (_read(spark, quotes_table, STORED_QUOTE_SCHEMA)
+            .where((F.col("batch_id") < batch_id) & F.col("quote_date").isin(dates))
+            .select("security_code", "quote_time"))
+    new = typed.join(seen, ["security_code", "quote_time"], "left_anti")
+    _write_batch(new, quotes_table, batch_id, ["quote_date"])
 
 
 OPEN_SCHEMA = "security_code STRING, open_from DATE, batch_id BIGINT"

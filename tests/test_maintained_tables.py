@@ -177,6 +177,27 @@ def test_bars_of_odd_quotes_and_of_a_table_that_had_none(spark, tmp_path):
     assert rows(stream_quotes.read_bars(spark, bars_t)) == rows(quote_minute_bars(stream_quotes.read_quotes(spark, quotes_t)))
 
 
+def test_a_quote_batch_copies_only_its_late_rows(spark, tmp_path, monkeypatch):
+    landing, quotes_t, late_t = (str(tmp_path / name) for name in ("landing", "quotes", "late"))
+    # Made-up ticks: some polled twice, late ones, and some that lack a code, price, update time or poll time.
+    land_ticks(spark, landing, [(code, s, wait, None if s == 50 else "5") for code in ("A", "B", None) for s in range(0, 500, 50) for wait in (1, 3)])
+    ticks = spark.read.schema(LANDED_SCHEMAS["quote_ticks"]).parquet(landing)
+    late = ticks.where("c = 'B'").limit(3).withColumn("received_at", F.expr("received_at + INTERVAL 1 HOUR"))
+    odd = ticks.limit(2).withColumn("tlong", F.lit("-")).union(ticks.limit(2).withColumn("polled_at", F.lit(None).cast("timestamp_ntz")))
+    ticks = ticks.union(late).union(odd).localCheckpoint()
+    copied, delete = [], stream_quotes._delete_own
+    monkeypatch.setattr(stream_quotes, "_delete_own", lambda spark, path: (
+        copied.append(spark.read.option("recursiveFileLookup", True).parquet(path).count()), delete(spark, path)))
+    expected = file_ingest.quotes(ticks.where(~stream_quotes.is_late()).where("c IS NOT NULL"))
+    for batch_id, batch in enumerate((ticks, ticks, ticks.where("false"), ticks)):
+        if batch_id == 3:  # repeated after a stop
+            batch_id = 1
+        stream_quotes.ingest_quote_batch(spark, batch, batch_id, quotes_t, late_t, str(tmp_path))
+    assert copied == [3, 3, 0, 3]
+    assert rows(stream_quotes.read_quotes(spark, quotes_t).where("security_code IS NOT NULL")) == rows(expected)
+    assert spark.read.parquet(late_t).groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 3), (1, 3)]
+
+
 def test_latest_state_upsert_ignores_arrival_order(spark):
     root = data_root(ROOT)
     quotes = file_ingest.quotes(read_landed(spark, root, "quote_ticks"))
